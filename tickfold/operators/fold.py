@@ -24,7 +24,7 @@ from tickfold.functions.bars import encode_bar, round6
 from tickfold.operators.joins import join_by_size
 from tickfold.operators.scan import Running, running_extremes
 
-_NAN = F.lit(float("nan"))
+
 
 
 def _not_nan(price: str) -> Column:
@@ -48,7 +48,7 @@ def fold_aggregates(price: str = "price", order: str = "seq") -> list[Column]:
 
 
 def _finish(open_: Column, extreme: Column, zero: Column) -> Column:
-    return F.when(F.isnan(open_), _NAN).when(extreme == F.lit(0.0), zero).otherwise(extreme)
+    return F.when(F.isnan(open_), F.lit(float("nan"))).when(extreme == F.lit(0.0), zero).otherwise(extreme)
 
 
 def finish_fold(df: DataFrame) -> DataFrame:

@@ -54,6 +54,7 @@ def running_extremes(
     exclusive: bool,
     order_bits: int = 64,
     block_bits: int = BLOCK_BITS,
+    top_bits: int = TOP_BITS,
 ) -> DataFrame:
     """Add running max/min columns over rows of each ``by`` group in ``order``.
 
@@ -65,12 +66,12 @@ def running_extremes(
     for s in specs:
         if s.kind not in _AGG:
             raise ValueError(f"unsupported running aggregate {s.kind!r}")
-    return _scan(df, list(by), order, list(specs), exclusive, order_bits, block_bits, 0)
+    return _scan(df, list(by), order, list(specs), exclusive, order_bits, block_bits, top_bits, 0)
 
 
-def _scan(df, by, pos, specs, exclusive, bits_left, block_bits, depth):
+def _scan(df, by, pos, specs, exclusive, bits_left, block_bits, top_bits, depth):
     end = -1 if exclusive else Window.currentRow
-    if bits_left <= TOP_BITS:
+    if bits_left <= top_bits:
         w = Window.partitionBy(*by).orderBy(pos).rowsBetween(Window.unboundedPreceding, end)
         return df.select("*", *[_AGG[s.kind](s.column).over(w).alias(s.out) for s in specs])
 
@@ -81,7 +82,7 @@ def _scan(df, by, pos, specs, exclusive, bits_left, block_bits, depth):
 
     totals = d.groupBy(*by, blk).agg(*[_AGG[s.kind](s.column).alias(f"_tot{depth}_{s.out}") for s in specs])
     up = [Running(f"_pre{depth}_{s.out}", s.kind, f"_tot{depth}_{s.out}") for s in specs]
-    earlier = _scan(totals, by, blk, up, True, bits_left - block_bits, block_bits, depth + 1)
+    earlier = _scan(totals, by, blk, up, True, bits_left - block_bits, block_bits, top_bits, depth + 1)
     earlier = earlier.select(*by, blk, *[u.out for u in up])
 
     joined = local.join(earlier, on=[*by, blk], how="left")
