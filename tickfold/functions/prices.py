@@ -51,13 +51,26 @@ def follows_price_grammar(value: Column | str) -> Column:
 def parse_price(value: Column | str) -> Column:
     """The nearest double for valid price text, else null.
 
-    The grammar check runs first; the conversion itself is Spark's string to
-    double cast, which rounds to nearest, overflows to signed infinity and
-    underflows to signed zero. The check rejects the spellings the cast
-    accepts beyond the grammar (``nan``, ``inf``, ``infinity`` in other cases).
+    Spark's string to double cast is ``Double.parseDouble`` (same grammar,
+    padding rule, rounding, overflow to signed infinity and underflow to
+    signed zero) plus, on failure, the case-insensitive literals ``nan``,
+    ``inf`` and ``infinity``. So a finite result is always right, and only a
+    NaN or infinite result needs the grammar check, to tell ``NaN``,
+    ``Infinity`` and overflowing numbers from the other spellings. The regular
+    expression therefore runs on the rare non-finite rows only.
     """
     v = _col(value)
-    return F.when(follows_price_grammar(v), v.try_cast("double"))
+    return price_from_cast(v, v.try_cast("double"))
+
+
+def price_from_cast(value: Column | str, cast: Column | str) -> Column:
+    """The price given the text and its string to double cast (see :func:`parse_price`).
+
+    ``abs(cast) < Infinity`` is false for NaN, infinities and null, so the
+    grammar check runs only for those.
+    """
+    v, d = _col(value), _col(cast)
+    return F.when(F.abs(d) < F.lit(float("inf")), d).when(follows_price_grammar(v), d)
 
 
 def is_non_positive(price: Column | str) -> Column:

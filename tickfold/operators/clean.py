@@ -16,7 +16,7 @@ from tickfold.functions.prices import (
     is_blank,
     is_non_positive,
     is_nonblank,
-    parse_price,
+    price_from_cast,
 )
 
 
@@ -31,8 +31,15 @@ def dead_letter_ticks(ticks: DataFrame) -> DataFrame:
 
 
 def with_price(ticks: DataFrame) -> DataFrame:
-    """Add ``price``: the parsed value, null when blank or unparseable."""
-    return ticks.withColumn("price", parse_price("value"))
+    """Add ``price``: the parsed value, null when blank or unparseable.
+
+    The cast is computed once per row by a one-element ``inline`` generator.
+    As a plain column, Catalyst would copy the parse expression into every
+    filter pushed below it, and the cast would run several times per row.
+    """
+    cols = ticks.columns
+    once = ticks.select("*", F.inline(F.array(F.struct(F.col("value").try_cast("double").alias("_cast")))))
+    return once.select(*cols, price_from_cast("value", "_cast").alias("price"))
 
 
 def parsed_prices(ticks: DataFrame) -> DataFrame:
@@ -41,8 +48,12 @@ def parsed_prices(ticks: DataFrame) -> DataFrame:
 
 
 def positive_prices(ticks: DataFrame) -> DataFrame:
-    """Parsed ticks whose price is not at or below zero (NaN and +Infinity stay)."""
-    return parsed_prices(ticks).where(~is_non_positive("price"))
+    """Parsed ticks whose price is not at or below zero (NaN and +Infinity stay).
+
+    ``price <= 0`` is null for a null price and false for NaN, so one
+    predicate keeps exactly the positive, NaN and +Infinity prices.
+    """
+    return with_price(ticks).where(~(F.col("price") <= F.lit(0.0)))
 
 
 def reject_reason(value: str = "value", price: str = "price"):

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.functions.bars import MINUTE, window_end, window_index, window_start
-from tickfold.operators.joins import join_by_size
+from tickfold.operators.joins import join_by_size, materialize
 from tickfold.operators.scan import Running, running_extremes
 
 # Non-null stand-ins for a nullable series key: the text (empty for null)
@@ -74,7 +74,9 @@ def closing_table(cand: DataFrame, seg: Sequence[str], size_seconds: int = MINUT
     per_window = cand.groupBy(*seg, WINDOW_START).agg(
         F.min("seq").alias("first_seq"), F.max("ts").alias("max_ts")
     )
-    per_window = per_window.withColumn("_desc", -window_index(WINDOW_START, size_seconds))
+    # The scan reads the per-window rows twice (within blocks and per block),
+    # so they are written once instead of aggregating the ticks twice.
+    per_window = materialize(per_window.withColumn("_desc", -window_index(WINDOW_START, size_seconds)))
     out = running_extremes(
         per_window,
         seg,
