@@ -36,6 +36,7 @@ JOBS = {
     "running_bars": catalog.running_bars,
     "new_extreme_ticks": catalog.new_extreme_ticks,
     "running_bars_by_symbol": catalog.running_bars_by_symbol,
+    "latest_running_bars": catalog.latest_running_bars,
     "decoded_bars": catalog.decoded_bars,
     "reencoded_bars": catalog.reencoded_bars,
     "compacted_bar_changelog": catalog.compacted_bar_changelog,

@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.functions.bars import HOUR
+from tickfold.functions.bars import HOUR, encode_bar, utc_date, window_label
 from tickfold.operators import clean
 from tickfold.operators.clean import parsed_prices, positive_prices
+from tickfold.operators.fold import fold_bars
+from tickfold.operators.lateness import WINDOW_START, with_window
 from tickfold.plans import barlog, monitoring, running, shipped
 from tickfold.plans.feed import feed_as_ticks
 from tickfold.plans.feed import feed_ticks as decode_feed
@@ -80,10 +82,6 @@ def reject_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def ohlc_bars(spark: SparkSession, base: str) -> DataFrame:
     """One-minute bars of all valid ticks in arrival order; no lateness rule, newest included."""
-    from tickfold.functions.bars import encode_bar, window_label
-    from tickfold.operators.fold import fold_bars
-    from tickfold.operators.lateness import WINDOW_START, with_window
-
     valid = with_window(positive_prices(_ticks(spark, base)))
     bars = fold_bars(valid, [WINDOW_START])
     return bars.select(
@@ -129,8 +127,6 @@ def retained_bars(spark: SparkSession, base: str) -> DataFrame:
     """Bars of the 24 hours before the newest kept tick, open window flagged."""
     out = scratch_path(spark, "retained_bars")
     bars = shipped.retained_bars(_ticks(spark, base))
-    from tickfold.functions.bars import utc_date
-
     write_partitioned(bars.withColumn("bar_date", utc_date("window_start")), out, "bar_date")
     return spark.read.parquet(out).select("window_start", "open", "high", "low", "close", "is_open")
 

@@ -320,6 +320,7 @@ def duckdb_checks() -> dict[str, str]:
         "running_bars": RUNNING_BARS_SQL,
         "new_extreme_ticks": NEW_EXTREME_TICKS_SQL,
         "running_bars_by_symbol": RUNNING_BARS_BY_SYMBOL_SQL,
+        "latest_running_bars": LATEST_RUNNING_BARS_SQL,
         "decoded_bars": DECODED_BARS_SQL,
         "reencoded_bars": REENCODED_BARS_SQL,
         "compacted_bar_changelog": COMPACTED_BAR_CHANGELOG_SQL,
