@@ -44,6 +44,7 @@ def fold_aggregates(price: str = "price", order: str = "seq") -> list[Column]:
         F.min_by(p, F.when(p == F.lit(0.0), F.col(order))).alias("_zero"),
         F.min(order).alias("open_seq"),
         F.max(order).alias("close_seq_in_window"),
+        F.max("ts").alias("max_ts"),
     ]
 
 

@@ -12,17 +12,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickfold.session import ensure_rdd_checkpoint_dir
+from tickfold.session import scratch_path
 
 # Rows of a per-window table that may be broadcast. Rows are a few longs wide,
 # so this keeps a broadcast under roughly 100 MB.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write a derived table to the checkpoint folder and read it back."""
-    ensure_rdd_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "derived") -> DataFrame:
+    """Write a derived table below the checkpoint folder and read it back.
+
+    A single write pass (``DataFrame.checkpoint`` would compute an unpersisted
+    input twice). The read-back table has no lineage, so a lost executor
+    never recomputes the input, and Spark sees its real size.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def join_by_size(

@@ -27,6 +27,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickfold.operators.joins import materialize
+
 BLOCK_BITS = 20
 # A level whose position range fits in this many bits is scanned directly,
 # one window partition per series.
@@ -80,7 +82,11 @@ def _scan(df, by, pos, specs, exclusive, bits_left, block_bits, top_bits, depth)
     w = Window.partitionBy(*by, blk).orderBy(pos).rowsBetween(Window.unboundedPreceding, end)
     local = d.select("*", *[_AGG[s.kind](s.column).over(w).alias(f"_in{depth}_{s.out}") for s in specs])
 
-    totals = d.groupBy(*by, blk).agg(*[_AGG[s.kind](s.column).alias(f"_tot{depth}_{s.out}") for s in specs])
+    # One row per block: tiny next to the rows. Written once, so the levels
+    # above read it instead of aggregating the input again in each branch.
+    totals = materialize(
+        d.groupBy(*by, blk).agg(*[_AGG[s.kind](s.column).alias(f"_tot{depth}_{s.out}") for s in specs])
+    )
     up = [Running(f"_pre{depth}_{s.out}", s.kind, f"_tot{depth}_{s.out}") for s in specs]
     earlier = _scan(totals, by, blk, up, True, bits_left - block_bits, block_bits, top_bits, depth + 1)
     earlier = earlier.select(*by, blk, *[u.out for u in up])

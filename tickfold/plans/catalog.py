@@ -16,6 +16,7 @@ from tickfold.functions.bars import HOUR, encode_bar, utc_date, window_label
 from tickfold.operators import clean
 from tickfold.operators.clean import parsed_prices, positive_prices
 from tickfold.operators.fold import fold_bars
+from tickfold.operators.joins import materialize
 from tickfold.operators.lateness import WINDOW_START, with_window
 from tickfold.plans import barlog, monitoring, running, shipped
 from tickfold.plans.feed import feed_as_ticks
@@ -210,8 +211,12 @@ def feed_ticks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feed_final_bars(spark: SparkSession, base: str) -> DataFrame:
-    """The shipped job over the captured records."""
-    ticks = feed_as_ticks(_feed(spark, base))
+    """The shipped job over the captured records.
+
+    The decoded, ordered records feed two outputs, so they are written once
+    (the arrival order needs a range sort) instead of being sorted twice.
+    """
+    ticks = materialize(feed_as_ticks(_feed(spark, base)), "feed_ticks")
     out = scratch_path(spark, "feed_final_bars")
     write_records(clean.dead_letter_ticks(ticks), f"{out}/dead_letters")
     write_records(shipped.final_bars(ticks), f"{out}/bars")

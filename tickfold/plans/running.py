@@ -17,7 +17,7 @@ from tickfold.functions.bars import MINUTE, encode_bar, window_label
 from tickfold.operators.clean import parsed_prices
 from tickfold.operators.fold import running_fold
 from tickfold.operators.lateness import WINDOW_START
-from tickfold.plans.shipped import _series_out, run_rules
+from tickfold.plans.shipped import series_output, run_rules
 
 
 def running_rules(ticks: DataFrame, by: Sequence[str] = (), size_seconds: int = MINUTE):
@@ -58,7 +58,7 @@ def latest_running_bars(ticks: DataFrame, by: Sequence[str] = (), size_seconds:
     """
     r = running_rules(ticks, by, size_seconds)
     return r.bars.select(
-        *_series_out(by),
+        *series_output(by),
         window_label(WINDOW_START).alias("key"),
         encode_bar("open", "high", "low", "close").alias("value"),
     )

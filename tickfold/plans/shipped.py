@@ -79,7 +79,7 @@ def run_rules(
     return FoldResult(marked=marked, closing=closing, bars=bars, seg=seg)
 
 
-def _series_out(by: Sequence[str]) -> list:
+def series_output(by: Sequence[str]) -> list:
     return [series_value().alias("series")] if by else []
 
 
@@ -87,7 +87,7 @@ def final_bars(ticks: DataFrame, by: Sequence[str] = (), size_seconds: int = MIN
     """Closed bars as key/value records: key is the window start label."""
     r = run_rules(ticks, by, size_seconds)
     return r.bars.where("closed").select(
-        *_series_out(by),
+        *series_output(by),
         window_label(WINDOW_START).alias("key"),
         encode_bar("open", "high", "low", "close").alias("value"),
     )
@@ -111,7 +111,7 @@ def pending_bars(ticks: DataFrame, by: Sequence[str] = ("key",), size_seconds: i
     """Per series, the bar of the newest window, which is not closed yet."""
     r = run_rules(ticks, by, size_seconds)
     return r.bars.where(~F.col("closed")).select(
-        *_series_out(by), F.col(WINDOW_START), "open", "high", "low", "close"
+        *series_output(by), F.col(WINDOW_START), "open", "high", "low", "close"
     )
 
 
@@ -120,12 +120,14 @@ def retained_bars(
 ) -> DataFrame:
     """Bars whose window starts within the retention period before the newest kept tick.
 
-    The newest kept tick time comes from a global aggregate, which has exactly
-    one row and is broadcast to the per-window bars.
+    The newest kept tick time is the largest per-window ``max_ts`` of the
+    bars: a global aggregate over the small bar table, exactly one row, which
+    is broadcast back to it.
     """
     r = run_rules(ticks, (), size_seconds)
-    kept_max = r.marked.where(~F.col("late")).agg(F.max("ts").alias("_newest")).withColumn("_one", F.lit(1))
-    bars = r.bars.withColumn("_one", F.lit(1)).join(F.broadcast(kept_max), on="_one")
+    bars = materialize(r.bars, "bars")
+    kept_max = bars.agg(F.max("max_ts").alias("_newest")).withColumn("_one", F.lit(1))
+    bars = bars.withColumn("_one", F.lit(1)).join(F.broadcast(kept_max), on="_one")
     cutoff = F.timestamp_micros(F.unix_micros("_newest") - F.lit(retention_seconds * 1_000_000))
     return bars.where(F.col(WINDOW_START) > cutoff).select(
         F.col(WINDOW_START), "open", "high", "low", "close", (~F.col("closed")).alias("is_open")

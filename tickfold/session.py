@@ -28,13 +28,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
-    """Make DataFrame.checkpoint() write below the session's checkpoint folder."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(spark))
-
-
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name below the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark)}/tickfold/{name}-{uuid.uuid4().hex[:12]}"

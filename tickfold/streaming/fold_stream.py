@@ -211,12 +211,16 @@ def start_bar_stream(
     size_seconds: int = MINUTE,
     trigger: dict | None = None,
     query_name: str | None = None,
+    publish=None,
 ) -> StreamingQuery:
     """Start the bar stream over a streaming DataFrame of raw ticks.
 
     Output rows (series, key, value, last_seq) go to ``output`` as Parquet,
     one folder per micro-batch. Read the result with :func:`read_final_bars`
-    or :func:`read_latest_bars`.
+    or :func:`read_latest_bars`. ``publish``, if given, is called with each
+    micro-batch's written bar records (for instance to send them to a Kafka
+    topic with :func:`tickfold.sources.sinks.write_kafka`); a replayed batch
+    publishes again, so that path is at least once.
     """
     if mode not in (FINAL, RUNNING):
         raise ValueError(f"mode must be {FINAL!r} or {RUNNING!r}")
@@ -230,6 +234,8 @@ def start_bar_stream(
             bars, new_state = fold_micro_batch(checked, state, mode=mode, by=by, size_seconds=size_seconds)
             bar_records(bars, by).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
             new_state.write.mode("overwrite").parquet(f"{state_root}/batch={batch_id}")
+            if publish is not None:
+                publish(spark.read.parquet(f"{output}/batch={batch_id}"))
         finally:
             checked.unpersist()
 
