@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickfold.functions.bars import encode_bar, round6
+from tickfold.functions.bars import round6
 from tickfold.operators.joins import join_by_size
 from tickfold.operators.scan import Running, running_extremes
 
@@ -117,7 +117,3 @@ def window_heads(ticks: DataFrame, window_keys: Sequence[str], price: str = "pri
         F.min_by(p, F.when(p == F.lit(0.0), F.col(order))).alias("_zero_w"),
     )
 
-
-def bar_text() -> Column:
-    """The encoded bar of the open, high, low and close columns."""
-    return encode_bar("open", "high", "low", "close")

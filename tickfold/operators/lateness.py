@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tickfold.functions.bars import MINUTE, window_end, window_index, window_start
 from tickfold.operators.joins import join_by_size, materialize
-from tickfold.operators.scan import Running, running_extremes
+from tickfold.operators.scan import Running, position_bits, running_extremes
 
 # Non-null stand-ins for a nullable series key: the text (empty for null)
 # and a null flag, so that a null key forms its own series in joins too.
@@ -36,9 +36,6 @@ SERIES_TEXT = "_series_text"
 SERIES_NULL = "_series_null"
 WINDOW_START = "window_start"
 
-# Window indexes of realistic times fit comfortably in 40 bits.
-_WINDOW_INDEX_BITS = 40
-
 
 def series_columns(by: Sequence[str]) -> list[str]:
     """Internal non-null segment columns for a series key (none when pooled)."""
@@ -83,7 +80,7 @@ def closing_table(cand: DataFrame, seg: Sequence[str], size_seconds: int = MINUT
         "_desc",
         [Running("close_seq", "min", "first_seq")],
         exclusive=True,
-        order_bits=_WINDOW_INDEX_BITS,
+        order_bits=position_bits(per_window, "_desc"),
     )
     return out.drop("_desc")
 

@@ -13,10 +13,11 @@ third of all rows. Instead positions are cut into blocks of at most
   the value of all earlier blocks of the series;
 * the two are combined with ``greatest`` / ``least``.
 
-Each level divides the position range by ``2**block_bits``, so a 64-bit
-position needs three levels and every window partition stays bounded. The
-per-block table is tiny next to the input, and the join back to the rows
-reuses the partitioning of the block-level window.
+Each level divides the position range by ``2**block_bits``. The per-block
+table is tiny next to the input; it is written once, and its actual position
+range decides whether another level is needed or whether one window
+partition per series (at most ``2**top_bits`` rows) finishes the scan. The
+join back to the rows reuses the partitioning of the block-level window.
 """
 
 from __future__ import annotations
@@ -71,6 +72,12 @@ def running_extremes(
     return _scan(df, list(by), order, list(specs), exclusive, order_bits, block_bits, top_bits, 0)
 
 
+def position_bits(df: DataFrame, pos: str) -> int:
+    """Bits spanned by the positions present in a (small, written) table."""
+    lo, hi = df.agg(F.min(pos), F.max(pos)).first()
+    return 0 if lo is None else int(hi - lo).bit_length()
+
+
 def _scan(df, by, pos, specs, exclusive, bits_left, block_bits, top_bits, depth):
     end = -1 if exclusive else Window.currentRow
     if bits_left <= top_bits:
@@ -88,7 +95,7 @@ def _scan(df, by, pos, specs, exclusive, bits_left, block_bits, top_bits, depth)
         d.groupBy(*by, blk).agg(*[_AGG[s.kind](s.column).alias(f"_tot{depth}_{s.out}") for s in specs])
     )
     up = [Running(f"_pre{depth}_{s.out}", s.kind, f"_tot{depth}_{s.out}") for s in specs]
-    earlier = _scan(totals, by, blk, up, True, bits_left - block_bits, block_bits, top_bits, depth + 1)
+    earlier = _scan(totals, by, blk, up, True, position_bits(totals, blk), block_bits, top_bits, depth + 1)
     earlier = earlier.select(*by, blk, *[u.out for u in up])
 
     joined = local.join(earlier, on=[*by, blk], how="left")

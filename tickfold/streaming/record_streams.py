@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickfold.functions.bars import MINUTE
 from tickfold.operators.clean import dead_letter_ticks
 from tickfold.plans.feed import ARRIVAL_ORDER, feed_as_ticks
-from tickfold.sources.ticks import BAR_RECORD_SCHEMA, FEED_RECORD_SCHEMA, RECORD_ID, feed_records
+from tickfold.sources.ticks import FEED_RECORD_SCHEMA, RECORD_ID, feed_records
 from tickfold.streaming.fold_stream import FINAL, _path_exists, _read_state, bar_records, fold_micro_batch
 
 _POSITION = T.StructType([T.StructField("position", T.StructType([FEED_RECORD_SCHEMA[c] for c in ARRIVAL_ORDER]))])
@@ -130,6 +130,3 @@ def record_stream(spark: SparkSession, folder: str, schema: T.StructType, max_fi
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.load(folder)
 
-
-FEED_SCHEMA = FEED_RECORD_SCHEMA
-BAR_LOG_SCHEMA = BAR_RECORD_SCHEMA
