@@ -267,3 +267,19 @@ def test_running_values_do_not_depend_on_partitioning(spark):
     a = {r.seq: r.value for r in running.running_bars(t).collect()}
     b = {r.seq: r.value for r in running.running_bars(t.repartition(7)).collect()}
     assert a == b
+
+
+def test_bar_table_appends_each_window_once(spark):
+    import tempfile
+
+    from tickfold.sources.sinks import append_new_rows
+
+    path = tempfile.mkdtemp(prefix="tickfold-table-", dir="/tmp") + "/bars"
+    first = ticks(spark, [(1, "5"), (61, "6"), (62, "7")])
+    assert append_new_rows(shipped.final_bar_table(first), path, ["window_start"], "bar_date") == 1
+    assert append_new_rows(shipped.final_bar_table(first), path, ["window_start"], "bar_date") == 0
+    more = ticks(spark, [(1, "5"), (61, "6"), (62, "7"), (121, "8"), (86_401, "9")])
+    assert append_new_rows(shipped.final_bar_table(more), path, ["window_start"], "bar_date") == 2
+    table = spark.read.parquet(path)
+    assert table.count() == 3
+    assert table.select("bar_date").distinct().count() == 1

@@ -22,7 +22,7 @@ from tickfold.plans import barlog, monitoring, running, shipped
 from tickfold.plans.feed import feed_as_ticks
 from tickfold.plans.feed import feed_ticks as decode_feed
 from tickfold.session import scratch_path
-from tickfold.sources.sinks import write_partitioned, write_records
+from tickfold.sources.sinks import append_new_rows, write_partitioned, write_records
 from tickfold.sources.ticks import read_bar_records, read_feed_records, read_tick_log
 
 
@@ -108,7 +108,7 @@ def final_bars(spark: SparkSession, base: str) -> DataFrame:
 def final_bar_table(spark: SparkSession, base: str) -> DataFrame:
     """Closed bars as a typed table partitioned by UTC date."""
     out = scratch_path(spark, "final_bar_table")
-    write_partitioned(shipped.final_bar_table(_ticks(spark, base)), out, "bar_date")
+    append_new_rows(shipped.final_bar_table(_ticks(spark, base)), out, ["window_start"], "bar_date")
     return spark.read.parquet(out).select(
         "window_start", "window_end", "open", "high", "low", "close", F.col("bar_date").cast("date")
     )

@@ -29,6 +29,35 @@ def write_partitioned(df: DataFrame, path: str, partition_column: str) -> None:
     )
 
 
+def _exists(spark, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def append_new_rows(df: DataFrame, path: str, keys: list[str], partition_column: str) -> int:
+    """Append to a partitioned table only the rows whose keys it does not hold yet.
+
+    A rerun on the same input appends nothing, and a run over more input adds
+    only the new rows (for bars: the windows that closed since). Only the key
+    columns of the existing table are read, for an anti-join. Returns the
+    number of rows appended.
+    """
+    spark = df.sparkSession
+    new = df
+    if _exists(spark, path):
+        held = spark.read.parquet(path).select(*keys)
+        new = df.join(held, on=keys, how="left_anti")
+    new = new.persist()
+    try:
+        n = new.count()
+        if n:
+            new.repartition(partition_column).write.mode("append").partitionBy(partition_column).parquet(path)
+        return n
+    finally:
+        new.unpersist()
+
+
 def write_kafka(df: DataFrame, servers: str, topic: str) -> None:
     """Publish key/value string records to a Kafka topic (needs the Kafka connector)."""
     (
