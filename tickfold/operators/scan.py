@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tickfold.operators.joins import materialize
 
-BLOCK_BITS = 20
+BLOCK_BITS = 12
 # A level whose position range fits in this many bits is scanned directly,
 # one window partition per series.
 TOP_BITS = 24
