@@ -213,8 +213,9 @@ def feed_ticks(spark: SparkSession, base: str) -> DataFrame:
 def feed_final_bars(spark: SparkSession, base: str) -> DataFrame:
     """The shipped job over the captured records.
 
-    The decoded, ordered records feed two outputs, so they are written once
-    (the arrival order needs a range sort) instead of being sorted twice.
+    The decoded, ordered records are written once: the arrival seq comes from
+    a range sort whose boundaries are sampled per Spark job, so every job of
+    the rules must read the same numbering, and the sort then runs once.
     """
     ticks = materialize(feed_as_ticks(_feed(spark, base)), "feed_ticks")
     out = scratch_path(spark, "feed_final_bars")
@@ -224,8 +225,14 @@ def feed_final_bars(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feed_running_bars(spark: SparkSession, base: str) -> DataFrame:
-    """The latest running bar per minute over the captured records."""
-    return running.latest_running_bars(feed_as_ticks(_feed(spark, base)))
+    """The latest running bar per minute over the captured records.
+
+    The arrival seq comes from a range sort whose boundaries are sampled per
+    Spark job, and the rules use it in several jobs (the per-window table, the
+    join back), so the ordered records are written once and read back.
+    """
+    ticks = materialize(feed_as_ticks(_feed(spark, base)), "feed_ticks")
+    return running.latest_running_bars(ticks)
 
 
 # -- the bar log --------------------------------------------------------------

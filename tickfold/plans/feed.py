@@ -26,6 +26,10 @@ def feed_ticks(records: DataFrame) -> DataFrame:
     within each partition, and ``monotonically_increasing_id`` (partition
     index in the high bits, position in the low bits) gives a seq that rises
     with the arrival order without a single-partition sort.
+
+    The range boundaries are sampled anew by each Spark job that runs this
+    plan, so the numbering is only stable within one job: a caller that uses
+    ``seq`` in several jobs writes the result once and reads it back.
     """
     ordered = records.repartitionByRange(*ARRIVAL_ORDER).dropDuplicates(list(ARRIVAL_ORDER))
     ordered = ordered.sortWithinPartitions(*ARRIVAL_ORDER)

@@ -58,7 +58,11 @@ def start_feed_bar_stream(
             )
         fresh = checked.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            ticks = feed_as_ticks(fresh)
+            # The arrival seq comes from a range sort sampled per Spark job;
+            # the fold runs several jobs, so the ordered batch is written once.
+            ordered = f"{checkpoint}/feed_ticks/batch={batch_id}"
+            feed_as_ticks(fresh).write.mode("overwrite").parquet(ordered)
+            ticks = spark.read.parquet(ordered)
             state = _read_state(spark, state_root, batch_id, ())
             bars, new_state = fold_micro_batch(ticks, state, mode=FINAL, size_seconds=size_seconds)
             bar_records(bars, ()).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
