@@ -21,12 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.functions.bars import round6
-from tickfold.operators.joins import join_by_size
 from tickfold.operators.scan import Running, running_extremes
 
 
-
-
 def _not_nan(price: str) -> Column:
     return F.when(~F.isnan(price), F.col(price))
 
@@ -69,51 +66,51 @@ def fold_bars(ticks: DataFrame, keys: Sequence[str], price: str = "price", order
 def running_fold(
     ticks: DataFrame,
     window_keys: Sequence[str],
-    heads: DataFrame | None = None,
     price: str = "price",
     order: str = "seq",
 ) -> DataFrame:
     """The bar of each tick's window right after folding that tick.
 
-    ``heads`` is :func:`window_heads` over the same ticks (computed when not
-    given). Adds ``open``, ``high``, ``low``, ``close`` (the tick's own price),
+    Adds ``open``, ``high``, ``low``, ``close`` (the tick's own price),
     ``new_high`` and ``new_low``. The flags compare the price with the high and
     low so far as the bar text holds them, rounded to six decimals; a window's
     first tick and a NaN price set neither, and after a NaN open no tick sets
-    one. The running high and low come from the blocked scan, so a hot window
-    is spread over many tasks.
+    one.
+
+    One blocked scan (so a hot window is spread over many tasks) carries four
+    running values: the high and low of the earlier ticks, and the smallest
+    (seq, price) pair of all ticks so far and of the zero prices so far, which
+    give the open and the first zero. When the high or low so far is zero,
+    that zero reached it first, so the first zero so far is the one to print.
     """
-    if heads is None:
-        heads = window_heads(ticks, window_keys, price, order)
-    t = ticks.withColumn("_p", _not_nan(price))
+    p = F.col(price)
+    t = ticks.withColumn("_p", _not_nan(price)).withColumn(
+        "_first", F.struct(F.col(order).alias("seq"), p.alias("price"))
+    ).withColumn("_first_zero", F.when(p == F.lit(0.0), F.col("_first")))
     scanned = running_extremes(
         t,
         window_keys,
         order,
-        [Running("_prev_hi", "max", "_p"), Running("_prev_lo", "min", "_p")],
+        [
+            Running("_prev_hi", "max", "_p"),
+            Running("_prev_lo", "min", "_p"),
+            Running("_prev_first", "min", "_first"),
+            Running("_prev_zero", "min", "_first_zero"),
+        ],
         exclusive=True,
     )
-    j = join_by_size(scanned, heads, on=list(window_keys))
+    first = F.least(F.col("_prev_first"), F.col("_first"))
+    zero = F.least(F.col("_prev_zero"), F.col("_first_zero"))
+    j = scanned.withColumn("open", first.getField("price")).withColumn("_zero_w", zero.getField("price"))
     hi_incl = F.greatest(F.col("_prev_hi"), F.col("_p"))
     lo_incl = F.least(F.col("_prev_lo"), F.col("_p"))
-    first = F.col(order) == F.col("open_seq")
-    can_flag = ~first & ~F.isnan("open") & ~F.isnan(price)
+    is_first = F.col("_prev_first").isNull()
+    can_flag = ~is_first & ~F.isnan("open") & ~F.isnan(price)
     return (
         j.withColumn("high", _finish(F.col("open"), hi_incl, F.col("_zero_w")))
         .withColumn("low", _finish(F.col("open"), lo_incl, F.col("_zero_w")))
         .withColumn("close", F.col(price))
         .withColumn("new_high", F.coalesce(can_flag & (F.col(price) > round6("_prev_hi")), F.lit(False)))
         .withColumn("new_low", F.coalesce(can_flag & (F.col(price) < round6("_prev_lo")), F.lit(False)))
-        .drop("_p", "_prev_hi", "_prev_lo", "open_seq", "_zero_w")
+        .drop("_p", "_first", "_first_zero", "_prev_hi", "_prev_lo", "_prev_first", "_prev_zero", "_zero_w")
     )
-
-
-def window_heads(ticks: DataFrame, window_keys: Sequence[str], price: str = "price", order: str = "seq") -> DataFrame:
-    """Per window: the open, its seq and the first zero price (for :func:`running_fold`)."""
-    p = F.col(price)
-    return ticks.groupBy(*window_keys).agg(
-        F.min_by(p, F.col(order)).alias("open"),
-        F.min(order).alias("open_seq"),
-        F.min_by(p, F.when(p == F.lit(0.0), F.col(order))).alias("_zero_w"),
-    )
-
