@@ -128,6 +128,33 @@ def test_running_bars(spark, case):
     assert latest == {model.label(w): model.encode(b.tuple()) for (_, w), b in m.bars.items()}
 
 
+def test_symbol_tick_outcomes(spark, case):
+    base, rows = case
+    m = model.run(rows, by_key=True)
+    keys = {s: k for s, k, v, t in rows}
+    want = {s: (keys[s], reason, None) for s, reason in m.reasons.items()}
+    want.update({s: (k, "late", w) for s, k, w, _ in m.late})
+    want.update({s: (k, "accepted", w) for s, k, w in m.kept})
+    got = {
+        r.seq: (r.series, r.outcome, r.window_start and _us(r.window_start))
+        for r in catalog.symbol_tick_outcomes(spark, base).collect()
+    }
+    assert got == want
+    counts = {(r.key, r.outcome): r.ticks for r in catalog.symbol_tick_outcome_counts(spark, base).collect()}
+    assert counts == dict(Counter((k, o) for k, o, _ in want.values()))
+    assert sum(counts.values()) == len(rows)
+
+
+def test_running_bars_hourly(spark, case):
+    base, rows = case
+    m = model.run(rows, running=True, size_s=3600)
+    want = {s: (model.label(w), model.encode(b), hi, lo) for s, _, w, b, hi, lo in m.updates}
+    got = {
+        r.seq: (r.key, r.value, r.new_high, r.new_low) for r in catalog.running_bars_hourly(spark, base).collect()
+    }
+    assert got == want
+
+
 def test_running_bars_by_symbol(spark, case):
     base, rows = case
     m = model.run(rows, running=True, by_key=True)

@@ -33,7 +33,10 @@ JOBS = {
     "late_tick_counts": catalog.late_tick_counts,
     "tick_outcomes": catalog.tick_outcomes,
     "tick_outcome_counts": catalog.tick_outcome_counts,
+    "symbol_tick_outcomes": catalog.symbol_tick_outcomes,
+    "symbol_tick_outcome_counts": catalog.symbol_tick_outcome_counts,
     "running_bars": catalog.running_bars,
+    "running_bars_hourly": catalog.running_bars_hourly,
     "new_extreme_ticks": catalog.new_extreme_ticks,
     "running_bars_by_symbol": catalog.running_bars_by_symbol,
     "latest_running_bars": catalog.latest_running_bars,

@@ -9,9 +9,18 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from tickfold.operators import clean
+from tickfold.operators.joins import materialize
 from tickfold.plans import running, shipped
 from tickfold.plans.barlog import compacted_bar_changelog
-from tickfold.sources.ticks import BAR_RECORD_SCHEMA, RAW_TICK_SCHEMA, read_bar_records, read_tick_log
+from tickfold.plans.feed import feed_as_ticks
+from tickfold.sources.ticks import (
+    BAR_RECORD_SCHEMA,
+    FEED_RECORD_SCHEMA,
+    RAW_TICK_SCHEMA,
+    read_bar_records,
+    read_feed_records,
+    read_tick_log,
+)
 from tickfold.streaming import fold_stream, record_streams, simple_streams
 
 T0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -130,3 +139,40 @@ def test_changelog_upsert_stream_ignores_replays(spark):
     got = {(r.key, r.value) for r in record_streams.read_upserted_bars(spark, out).collect()}
     want = {(r.key, r.value) for r in compacted_bar_changelog(read_bar_records(spark, f"{base}/bar_records.parquet")).collect()}
     assert got == want
+
+
+def _feed_stream(spark, chunks, mode):
+    root = _folder()
+    landing, out, dead = f"{root}/landing", f"{root}/bars", f"{root}/dead"
+
+    def start():
+        src = record_streams.record_stream(spark, landing, FEED_RECORD_SCHEMA, max_files=1)
+        return record_streams.start_feed_bar_stream(
+            src, checkpoint=f"{root}/ck", output=out, mode=mode,
+            dead_letters=dead if mode == fold_stream.FINAL else None,
+        )
+
+    _run(spark, chunks, start, landing)
+    return out, dead
+
+
+def test_feed_streams_match_tables(spark):
+    base = data_dir("sf0.001")
+    raw = spark.read.parquet(f"{base}/feed_records.parquet").select(*[f.name for f in FEED_RECORD_SCHEMA])
+    lo, hi = raw.agg(F.min("timestamp"), F.max("timestamp")).first()
+    cut = lo + (hi - lo) / 2
+    first, second = raw.where(F.col("timestamp") <= cut), raw.where(F.col("timestamp") > cut)
+    # Records of the first chunk are captured again and arrive with the second.
+    chunks = [first, second.unionByName(first)]
+    ticks = materialize(feed_as_ticks(read_feed_records(spark, f"{base}/feed_records.parquet")), "feed_ticks")
+
+    out, dead = _feed_stream(spark, chunks, fold_stream.FINAL)
+    got = [(r.key, r.value) for r in fold_stream.read_final_bars(spark, out).collect()]
+    assert sorted(got) == sorted((r.key, r.value) for r in shipped.final_bars(ticks).collect())
+    got_dead = sorted(((r.key, r.value, r.ts) for r in spark.read.parquet(dead).collect()), key=repr)
+    want_dead = sorted(((r.key, r.value, r.ts) for r in clean.dead_letter_ticks(ticks).collect()), key=repr)
+    assert got_dead == want_dead
+
+    out, _ = _feed_stream(spark, chunks, fold_stream.RUNNING)
+    got = {(r.key, r.value) for r in fold_stream.read_latest_bars(spark, out).collect()}
+    assert got == {(r.key, r.value) for r in running.latest_running_bars(ticks).collect()}

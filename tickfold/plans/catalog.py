@@ -176,6 +176,17 @@ def tick_outcome_counts(spark: SparkSession, base: str) -> DataFrame:
     return shipped.tick_outcome_counts(_ticks(spark, base))
 
 
+def symbol_tick_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """The fate of every tick when each key is its own series (the per-instrument job)."""
+    outcomes = shipped.tick_outcomes(_ticks(spark, base), by=("key",))
+    return outcomes.select("seq", F.col("key").alias("series"), "outcome", "window_start")
+
+
+def symbol_tick_outcome_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Ticks per key and outcome, lateness judged per key as in the per-instrument job."""
+    return shipped.tick_outcome_counts(_ticks(spark, base), by=("key",))
+
+
 # -- the running job ----------------------------------------------------------
 
 
@@ -187,6 +198,14 @@ def running_bars(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def running_bars_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """The running job with one-hour windows: every kept tick's updated hourly bar."""
+    ticks = _ticks(spark, base)
+    out = scratch_path(spark, "running_bars_hourly")
+    write_records(running.running_bars(ticks, size_seconds=HOUR), out)
+    return spark.read.parquet(out)
+
+
 def new_extreme_ticks(spark: SparkSession, base: str) -> DataFrame:
     """Ticks that set a new high or low within their minute."""
     return running.new_extreme_ticks(_ticks(spark, base))

@@ -192,6 +192,16 @@ TICK_OUTCOME_COUNTS_SQL = (
     + "\nSELECT key, outcome, count(*) AS ticks FROM outcomes GROUP BY key, outcome"
 )
 
+SYMBOL_TICK_OUTCOMES_SQL = (
+    "WITH " + _classified().strip() + "," + _judged(_POSITIVE, partition="key") + "," + _OUTCOMES
+    + "\nSELECT seq, key AS series, outcome, window_start FROM outcomes"
+)
+
+SYMBOL_TICK_OUTCOME_COUNTS_SQL = (
+    "WITH " + _classified().strip() + "," + _judged(_POSITIVE, partition="key") + "," + _OUTCOMES
+    + "\nSELECT key, outcome, count(*) AS ticks FROM outcomes GROUP BY key, outcome"
+)
+
 _RUNNING_LATEST = _final(60_000_000, candidates=_PARSED)
 LATEST_RUNNING_BARS_SQL = _RUNNING_LATEST + f"\nSELECT {_label('ws_us')} AS key, {_bar_value()} AS value FROM bars"
 
@@ -203,8 +213,10 @@ def _round6(x: str) -> str:
     return f"CAST({_enc6(x)} AS DOUBLE)"
 
 
-_RUNNING_TICKS = (
-    "WITH " + _classified().strip() + "," + _judged(_PARSED) + """,
+def _running_ticks(size_us: int = 60_000_000) -> str:
+    """Per kept tick of the running job: the bar so far and the flag inputs."""
+    return (
+        "WITH " + _classified(size_us=size_us).strip() + "," + _judged(_PARSED, size_us=size_us) + """,
 kept AS (SELECT * FROM judged WHERE NOT coalesce(late, false)),
 rolled AS (
   SELECT seq, price, ws_us,
@@ -225,14 +237,21 @@ updates AS (
          seq <> open_seq AND NOT isnan(open) AND NOT isnan(price) AS can_flag, prev_hi, prev_lo
   FROM rolled
 )"""
-)
+    )
+
 
-RUNNING_BARS_SQL = _RUNNING_TICKS + f"""
+_RUNNING_TICKS = _running_ticks()
+
+_RUNNING_UPDATES = f"""
 SELECT seq, {_label('ws_us')} AS key, {_bar_value()} AS value,
        coalesce(can_flag AND price > {_round6('prev_hi')}, false) AS new_high,
        coalesce(can_flag AND price < {_round6('prev_lo')}, false) AS new_low
 FROM updates"""
 
+RUNNING_BARS_SQL = _RUNNING_TICKS + _RUNNING_UPDATES
+
+RUNNING_BARS_HOURLY_SQL = _running_ticks(3_600_000_000) + _RUNNING_UPDATES
+
 NEW_EXTREME_TICKS_SQL = f"""
 SELECT seq, key, price, new_high, new_low FROM (
 {_RUNNING_TICKS}
@@ -336,4 +355,8 @@ def duckdb_checks() -> dict[str, str]:
         "dead_letter_stream": DEAD_LETTER_TICKS_SQL,
         "bar_changelog_upsert_stream": _COMPACTED_KV,
         "feed_final_bars_stream": FEED_FINAL_BARS_SQL,
+        "feed_running_bars_stream": FEED_RUNNING_BARS_SQL,
+        "running_bars_hourly": RUNNING_BARS_HOURLY_SQL,
+        "symbol_tick_outcomes": SYMBOL_TICK_OUTCOMES_SQL,
+        "symbol_tick_outcome_counts": SYMBOL_TICK_OUTCOME_COUNTS_SQL,
     }

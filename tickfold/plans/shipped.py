@@ -152,15 +152,18 @@ OUTCOME_LATE = "late"
 OUTCOME_ACCEPTED = "accepted"
 
 
-def tick_outcomes(ticks: DataFrame, size_seconds: int = MINUTE) -> DataFrame:
+def tick_outcomes(ticks: DataFrame, by: Sequence[str] = (), size_seconds: int = MINUTE) -> DataFrame:
     """The fate of every tick: its reject reason, 'late' or 'accepted'.
 
     Columns: seq, key, outcome, window_start (null for rejected ticks).
+    Lateness is judged on the pooled series by default; with ``by=("key",)``
+    each key is its own series with its own clock, as in the per-instrument
+    bar job.
     """
     rejected = rejected_ticks(ticks).select(
         "seq", "key", F.col("reason").alias("outcome"), F.lit(None).cast("timestamp").alias(WINDOW_START)
     )
-    r = run_rules(ticks, (), size_seconds)
+    r = run_rules(ticks, by, size_seconds)
     judged = r.marked.select(
         "seq",
         "key",
@@ -170,10 +173,15 @@ def tick_outcomes(ticks: DataFrame, size_seconds: int = MINUTE) -> DataFrame:
     return rejected.unionByName(judged)
 
 
-def tick_outcome_counts(ticks: DataFrame, size_seconds: int = MINUTE) -> DataFrame:
-    """Ticks per key and outcome (lateness judged on the pooled series)."""
+def tick_outcome_counts(ticks: DataFrame, by: Sequence[str] = (), size_seconds: int = MINUTE) -> DataFrame:
+    """Ticks per key and outcome (lateness judged on the pooled series unless ``by`` is given).
+
+    A partial aggregation: each task counts its own rows per (key, outcome)
+    first, so a key holding a large share of the ticks adds one row per task
+    to the shuffle, not one per tick.
+    """
     return (
-        tick_outcomes(ticks, size_seconds)
+        tick_outcomes(ticks, by, size_seconds)
         .groupBy("key", "outcome")
         .agg(F.count(F.lit(1)).alias("ticks"))
     )

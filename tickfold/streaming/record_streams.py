@@ -16,7 +16,7 @@ from tickfold.functions.bars import MINUTE
 from tickfold.operators.clean import dead_letter_ticks
 from tickfold.plans.feed import ARRIVAL_ORDER, feed_as_ticks
 from tickfold.sources.ticks import FEED_RECORD_SCHEMA, RECORD_ID, feed_records
-from tickfold.streaming.fold_stream import FINAL, _path_exists, _read_state, bar_records, fold_micro_batch
+from tickfold.streaming.fold_stream import FINAL, RUNNING, _path_exists, _read_state, bar_records, fold_micro_batch
 
 _POSITION = T.StructType([T.StructField("position", T.StructType([FEED_RECORD_SCHEMA[c] for c in ARRIVAL_ORDER]))])
 
@@ -30,17 +30,30 @@ def start_feed_bar_stream(
     *,
     checkpoint: str,
     output: str,
-    dead_letters: str,
+    dead_letters: str | None = None,
+    mode: str = FINAL,
     size_seconds: int = MINUTE,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """The shipped bar job over a stream of Kafka-shaped records.
+    """A bar job over a stream of Kafka-shaped records.
+
+    ``mode`` is ``FINAL`` for the shipped job (closed bars, blank records to
+    ``dead_letters``) or ``RUNNING`` for the running job (every window that
+    received a kept tick is upserted; read with
+    :func:`tickfold.streaming.fold_stream.read_latest_bars`; blank records
+    are dropped, so ``dead_letters`` must not be given).
 
     Records must arrive in ascending (timestamp, partition, offset). A record
     is new when its position is beyond the largest position of earlier
     batches, so a repeated capture arriving in a later batch is dropped with a
     one-row state; copies inside a batch are dropped by the batch plan.
     """
+    if mode not in (FINAL, RUNNING):
+        raise ValueError(f"mode must be {FINAL!r} or {RUNNING!r}")
+    if mode == FINAL and dead_letters is None:
+        raise ValueError("the shipped job needs a dead-letter destination")
+    if mode == RUNNING and dead_letters is not None:
+        raise ValueError("the running job drops blank records; it has no dead-letter destination")
     state_root = f"{checkpoint}/fold_state"
     position_root = f"{checkpoint}/feed_position"
 
@@ -64,9 +77,10 @@ def start_feed_bar_stream(
             feed_as_ticks(fresh).write.mode("overwrite").parquet(ordered)
             ticks = spark.read.parquet(ordered)
             state = _read_state(spark, state_root, batch_id, ())
-            bars, new_state = fold_micro_batch(ticks, state, mode=FINAL, size_seconds=size_seconds)
+            bars, new_state = fold_micro_batch(ticks, state, mode=mode, size_seconds=size_seconds)
             bar_records(bars, ()).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
-            dead_letter_ticks(ticks).write.mode("overwrite").parquet(f"{dead_letters}/batch={batch_id}")
+            if dead_letters is not None:
+                dead_letter_ticks(ticks).write.mode("overwrite").parquet(f"{dead_letters}/batch={batch_id}")
             new_state.write.mode("overwrite").parquet(f"{state_root}/batch={batch_id}")
             newest = fresh.agg(F.max(_position()).alias("position"))
             if batch_id > 0 and _path_exists(spark, prev):
