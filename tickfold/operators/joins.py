@@ -38,15 +38,18 @@ def join_by_size(
     on,
     how: str = "inner",
     max_rows: int = BROADCAST_ROW_LIMIT,
-    materialized: bool = False,
+    rows: int | None = None,
 ) -> DataFrame:
     """Join ``small`` to ``big``, broadcasting it only when its row count is bounded.
 
-    Pass ``materialized=True`` when ``small`` was already written by
-    :func:`materialize`, so it is not written twice.
+    Pass ``rows`` when the row count of ``small`` is already known (for a
+    table derived from written rows); otherwise ``small`` is written by
+    :func:`materialize` and counted. Beyond the limit the join is a shuffle
+    join, where adaptive execution splits skewed partitions.
     """
-    if not materialized:
+    if rows is None:
         small = materialize(small)
-    if small.count() <= max_rows:
+        rows = small.count()
+    if rows <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on=on, how=how)

@@ -22,13 +22,14 @@ Two plans compute it, both without a global sort:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.functions.bars import MINUTE, window_end, window_index, window_start
 from tickfold.operators.joins import join_by_size, materialize
-from tickfold.operators.scan import Running, position_bits, running_extremes
+from tickfold.operators.scan import Running, running_extremes
 
 # Non-null stand-ins for a nullable series key: the text (empty for null)
 # and a null flag, so that a null key forms its own series in joins too.
@@ -59,7 +60,15 @@ def with_window(df: DataFrame, size_seconds: int = MINUTE) -> DataFrame:
     return df.withColumn(WINDOW_START, window_start("ts", size_seconds))
 
 
-def closing_table(cand: DataFrame, seg: Sequence[str], size_seconds: int = MINUTE) -> DataFrame:
+@dataclass(frozen=True)
+class ClosingTable:
+    """The per-window closing table and its row count (known without another job)."""
+
+    table: DataFrame
+    rows: int
+
+
+def closing_table(cand: DataFrame, seg: Sequence[str], size_seconds: int = MINUTE) -> ClosingTable:
     """One row per series and window holding a candidate.
 
     Columns: the segment columns, ``window_start``, ``first_seq`` (lowest seq
@@ -67,22 +76,27 @@ def closing_table(cand: DataFrame, seg: Sequence[str], size_seconds: int = MINUT
     ``close_seq`` (lowest first_seq of the series' later windows, null for the
     newest window). Built by a partial aggregation and a suffix minimum over
     windows in descending order.
+
+    The per-window rows are written once (the only pass over the ticks); one
+    aggregate over them gives both the row count, which decides the join
+    strategy, and the window range, which decides the scan depth. The suffix
+    minimum is left as a plan over the written rows: it is cheap to rerun
+    where the table is used more than once.
     """
     per_window = cand.groupBy(*seg, WINDOW_START).agg(
         F.min("seq").alias("first_seq"), F.max("ts").alias("max_ts")
     )
-    # The scan reads the per-window rows twice (within blocks and per block),
-    # so they are written once instead of aggregating the ticks twice.
     per_window = materialize(per_window.withColumn("_desc", -window_index(WINDOW_START, size_seconds)))
+    rows, lo, hi = per_window.agg(F.count(F.lit(1)), F.min("_desc"), F.max("_desc")).first()
     out = running_extremes(
         per_window,
         seg,
         "_desc",
         [Running("close_seq", "min", "first_seq")],
         exclusive=True,
-        order_bits=position_bits(per_window, "_desc"),
+        order_bits=0 if lo is None else int(hi - lo).bit_length(),
     )
-    return out.drop("_desc")
+    return ClosingTable(out.drop("_desc"), int(rows))
 
 
 def late_condition(seq: Column | str = "seq", close_seq: Column | str = "close_seq") -> Column:
@@ -92,19 +106,19 @@ def late_condition(seq: Column | str = "seq", close_seq: Column | str = "close_s
 
 
 def mark_late(
-    cand: DataFrame, seg: Sequence[str], size_seconds: int = MINUTE, closing: DataFrame | None = None
+    cand: DataFrame, seg: Sequence[str], size_seconds: int = MINUTE, closing: ClosingTable | None = None
 ) -> DataFrame:
     """Add ``window_start``, ``first_seq``, ``close_seq``, ``late`` and ``closed``.
 
     ``cand`` holds the candidate ticks (seq, ts, the segment columns); the
-    result has one row per candidate. A given ``closing`` table must already
-    be materialised.
+    result has one row per candidate. ``closing`` is :func:`closing_table`
+    over the same candidates, computed when not given.
     """
     cand = cand if WINDOW_START in cand.columns else with_window(cand, size_seconds)
-    given = closing is not None
-    table = closing if given else closing_table(cand, seg, size_seconds)
-    table = table.select(*seg, WINDOW_START, "first_seq", "close_seq")
-    joined = join_by_size(cand, table, on=[*seg, WINDOW_START], materialized=given)
+    if closing is None:
+        closing = closing_table(cand, seg, size_seconds)
+    table = closing.table.select(*seg, WINDOW_START, "first_seq", "close_seq")
+    joined = join_by_size(cand, table, on=[*seg, WINDOW_START], rows=closing.rows)
     return joined.withColumn("late", late_condition()).withColumn("closed", F.col("close_seq").isNotNull())
 
 

@@ -50,7 +50,7 @@ class FoldResult:
     """Intermediate tables of one run of the bar rules."""
 
     marked: DataFrame  # candidate ticks with window_start, late, closed
-    closing: DataFrame  # one row per series and window (materialised)
+    closing: DataFrame  # one row per series and window, over written per-window rows
     bars: DataFrame  # one row per series and window with a kept tick
     seg: list[str]
 
@@ -72,11 +72,11 @@ def run_rules(
     """
     seg = series_columns(by)
     cand = candidates(ticks, by, size_seconds, candidate_rule)
-    closing = materialize(closing_table(cand, seg, size_seconds))
+    closing = closing_table(cand, seg, size_seconds)
     marked = mark_late(cand, seg, size_seconds, closing=closing)
     kept = marked.where(~F.col("late"))
     bars = fold_bars(kept, [*seg, WINDOW_START, "closed"])
-    return FoldResult(marked=marked, closing=closing, bars=bars, seg=seg)
+    return FoldResult(marked=marked, closing=closing.table, bars=bars, seg=seg)
 
 
 def series_output(by: Sequence[str]) -> list:

@@ -144,8 +144,9 @@ def fold_micro_batch(
         window_start("clock", size_seconds).alias(WINDOW_START),
     )
     everything = cand.withColumn("_fresh", F.lit(True)).unionByName(clocks.withColumn("_fresh", F.lit(False)))
-    closing = materialize(closing_table(everything, seg, size_seconds))
-    marked = mark_late(everything, seg, size_seconds, closing=closing)
+    closing_rows = closing_table(everything, seg, size_seconds)
+    marked = mark_late(everything, seg, size_seconds, closing=closing_rows)
+    closing = closing_rows.table
     kept = marked.where(~F.col("late") & F.col("_fresh"))
 
     fresh = kept.groupBy(*seg, WINDOW_START).agg(*_partial_aggregates())
