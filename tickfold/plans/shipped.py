@@ -23,14 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.functions.bars import MINUTE, encode_bar, utc_date, window_end, window_label
-from tickfold.operators.clean import positive_prices, rejected_ticks
+from tickfold.operators.clean import positive_prices, reject_reason, with_price
 from tickfold.operators.fold import fold_bars
-from tickfold.operators.joins import materialize
+from tickfold.operators.joins import join_by_size, materialize
 from tickfold.operators.lateness import (
     SERIES_NULL,
     SERIES_TEXT,
     WINDOW_START,
     closing_table,
+    late_condition,
     mark_late,
     series_columns,
     with_series,
@@ -159,18 +160,24 @@ def tick_outcomes(ticks: DataFrame, by: Sequence[str] = (), size_seconds: int =
     Lateness is judged on the pooled series by default; with ``by=("key",)``
     each key is its own series with its own clock, as in the per-instrument
     bar job.
+
+    Each tick is parsed once. The valid ticks (no reject reason) build the
+    per-window closing table; then every tick is left-joined to it, so one
+    more pass gives all outcomes.
     """
-    rejected = rejected_ticks(ticks).select(
-        "seq", "key", F.col("reason").alias("outcome"), F.lit(None).cast("timestamp").alias(WINDOW_START)
-    )
-    r = run_rules(ticks, by, size_seconds)
-    judged = r.marked.select(
+    seg = series_columns(by)
+    priced = with_window(with_series(with_price(ticks), by), size_seconds).withColumn("reason", reject_reason())
+    closing = closing_table(priced.where(F.col("reason").isNull()), seg, size_seconds)
+    table = closing.table.select(*seg, WINDOW_START, "close_seq")
+    joined = join_by_size(priced, table, on=[*seg, WINDOW_START], how="left", rows=closing.rows)
+    valid = F.col("reason").isNull()
+    judged = F.when(late_condition(), F.lit(OUTCOME_LATE)).otherwise(F.lit(OUTCOME_ACCEPTED))
+    return joined.select(
         "seq",
         "key",
-        F.when(F.col("late"), F.lit(OUTCOME_LATE)).otherwise(F.lit(OUTCOME_ACCEPTED)).alias("outcome"),
-        F.col(WINDOW_START),
+        F.coalesce(F.col("reason"), judged).alias("outcome"),
+        F.when(valid, F.col(WINDOW_START)).alias(WINDOW_START),
     )
-    return rejected.unionByName(judged)
 
 
 def tick_outcome_counts(ticks: DataFrame, by: Sequence[str] = (), size_seconds: int = MINUTE) -> DataFrame:
