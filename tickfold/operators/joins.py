@@ -2,9 +2,10 @@
 
 Per-window tables (one row per series and window) grow with the time span and
 the number of series, not with the tick count, so they are usually small.
-They are materialised in the shared checkpoint folder (which also cuts their
-lineage), counted, and broadcast only when the count is within a limit;
-beyond it the join falls back to a shuffle join.
+They are written to the shared checkpoint folder (which also cuts their
+lineage), their rows are counted (or the count is taken from the aggregate
+that built them), and they are broadcast only when the count is within a
+limit; beyond it the join falls back to a shuffle join.
 """
 
 from __future__ import annotations
