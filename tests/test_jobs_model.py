@@ -155,6 +155,17 @@ def test_running_bars_hourly(spark, case):
     assert got == want
 
 
+def test_symbol_running_bars(spark, case):
+    base, rows = case
+    m = model.run(rows, running=True, by_key=True)
+    want = {s: (k, model.label(w), model.encode(b), hi, lo) for s, k, w, b, hi, lo in m.updates}
+    got = {
+        r.seq: (r.series, r.key, r.value, r.new_high, r.new_low)
+        for r in catalog.symbol_running_bars(spark, base).collect()
+    }
+    assert got == want
+
+
 def test_running_bars_by_symbol(spark, case):
     base, rows = case
     m = model.run(rows, running=True, by_key=True)

@@ -42,6 +42,7 @@ PLANS = {
     "symbol_late_ticks": lambda s, b: monitoring.late_ticks(_ticks(s, b), positive_prices, by=("key",)),
     "running_late_ticks": lambda s, b: monitoring.late_ticks(_ticks(s, b), parsed_prices),
     "running_bars": lambda s, b: running.running_bars(_ticks(s, b)),
+    "symbol_running_bars": lambda s, b: running.running_bars(_ticks(s, b), by=("key",)),
     "new_extreme_ticks": lambda s, b: running.new_extreme_ticks(_ticks(s, b)),
     "latest_running_bars": lambda s, b: running.latest_running_bars(_ticks(s, b), by=("key",)),
     "feed_ticks": lambda s, b: feed_ticks(read_feed_records(s, f"{b}/feed_records.parquet")),

@@ -37,6 +37,7 @@ JOBS = {
     "symbol_tick_outcome_counts": catalog.symbol_tick_outcome_counts,
     "running_bars": catalog.running_bars,
     "running_bars_hourly": catalog.running_bars_hourly,
+    "symbol_running_bars": catalog.symbol_running_bars,
     "new_extreme_ticks": catalog.new_extreme_ticks,
     "running_bars_by_symbol": catalog.running_bars_by_symbol,
     "latest_running_bars": catalog.latest_running_bars,
@@ -47,6 +48,7 @@ JOBS = {
     "published_bar_audit": catalog.published_bar_audit,
     "feed_final_bars": catalog.feed_final_bars,
     "feed_running_bars": catalog.feed_running_bars,
+    "feed_late_ticks": catalog.feed_late_ticks,
 }
 
 

@@ -206,6 +206,14 @@ def running_bars_hourly(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def symbol_running_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Every kept tick's updated bar when each key is its own series, with the flags."""
+    ticks = _ticks(spark, base)
+    out = scratch_path(spark, "symbol_running_bars")
+    write_records(running.running_bars(ticks, by=("key",)), out)
+    return spark.read.parquet(out)
+
+
 def new_extreme_ticks(spark: SparkSession, base: str) -> DataFrame:
     """Ticks that set a new high or low within their minute."""
     return running.new_extreme_ticks(_ticks(spark, base))
@@ -243,6 +251,20 @@ def feed_final_bars(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{out}/bars")
 
 
+def feed_late_ticks(spark: SparkSession, base: str) -> DataFrame:
+    """Valid captured records the shipped job drops as late, in the merged arrival order.
+
+    Records are identified by (topic, partition, offset); the stream time is
+    the largest record time of the earlier valid records. The ordered records
+    are written once, since the arrival seq is used by several Spark jobs.
+    """
+    ticks = materialize(decode_feed(_feed(spark, base)), "feed_ticks")
+    late = monitoring.late_ticks(ticks, positive_prices)
+    return late.select(
+        "topic", "partition", "offset", "key", "value", "ts", "price", "window_start", "stream_time"
+    )
+
+
 def feed_running_bars(spark: SparkSession, base: str) -> DataFrame:
     """The latest running bar per minute over the captured records.
 

@@ -213,25 +213,26 @@ def _round6(x: str) -> str:
     return f"CAST({_enc6(x)} AS DOUBLE)"
 
 
-def _running_ticks(size_us: int = 60_000_000) -> str:
+def _running_ticks(size_us: int = 60_000_000, partition: str = "") -> str:
     """Per kept tick of the running job: the bar so far and the flag inputs."""
+    series = f"{partition}, " if partition else ""
     return (
-        "WITH " + _classified(size_us=size_us).strip() + "," + _judged(_PARSED, size_us=size_us) + """,
+        "WITH " + _classified(size_us=size_us).strip() + "," + _judged(_PARSED, partition, size_us) + """,
 kept AS (SELECT * FROM judged WHERE NOT coalesce(late, false)),
 rolled AS (
-  SELECT seq, price, ws_us,
-         first_value(price) OVER w AS open, min(seq) OVER (PARTITION BY ws_us) AS open_seq,
+  SELECT seq, key, price, ws_us,
+         first_value(price) OVER w AS open, min(seq) OVER (PARTITION BY """ + series + """ws_us) AS open_seq,
          max(price) FILTER (WHERE NOT isnan(price)) OVER w AS hi,
          min(price) FILTER (WHERE NOT isnan(price)) OVER w AS lo,
          max(price) FILTER (WHERE NOT isnan(price)) OVER wp AS prev_hi,
          min(price) FILTER (WHERE NOT isnan(price)) OVER wp AS prev_lo,
-         arg_min(price, seq) FILTER (WHERE price = 0) OVER (PARTITION BY ws_us) AS zero
+         arg_min(price, seq) FILTER (WHERE price = 0) OVER (PARTITION BY """ + series + """ws_us) AS zero
   FROM kept
-  WINDOW w AS (PARTITION BY ws_us ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
-         wp AS (PARTITION BY ws_us ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+  WINDOW w AS (PARTITION BY """ + series + """ws_us ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         wp AS (PARTITION BY """ + series + """ws_us ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ),
 updates AS (
-  SELECT seq, ws_us, price, open, price AS close,
+  SELECT seq, key, ws_us, price, open, price AS close,
          CASE WHEN isnan(open) THEN 'NaN'::DOUBLE WHEN hi = 0 THEN zero ELSE hi END AS high,
          CASE WHEN isnan(open) THEN 'NaN'::DOUBLE WHEN lo = 0 THEN zero ELSE lo END AS low,
          seq <> open_seq AND NOT isnan(open) AND NOT isnan(price) AS can_flag, prev_hi, prev_lo
@@ -252,6 +253,12 @@ RUNNING_BARS_SQL = _RUNNING_TICKS + _RUNNING_UPDATES
 
 RUNNING_BARS_HOURLY_SQL = _running_ticks(3_600_000_000) + _RUNNING_UPDATES
 
+SYMBOL_RUNNING_BARS_SQL = _running_ticks(partition="key") + f"""
+SELECT key AS series, seq, {_label('ws_us')} AS key, {_bar_value()} AS value,
+       coalesce(can_flag AND price > {_round6('prev_hi')}, false) AS new_high,
+       coalesce(can_flag AND price < {_round6('prev_lo')}, false) AS new_low
+FROM updates"""
+
 NEW_EXTREME_TICKS_SQL = f"""
 SELECT seq, key, price, new_high, new_low FROM (
 {_RUNNING_TICKS}
@@ -310,6 +317,19 @@ _FEED_TICKS = """(
 )"""
 
 FEED_FINAL_BARS_SQL = FINAL_BARS_SQL.replace("FROM tick_log)", f"FROM {_FEED_TICKS})", 1)
+
+_FEED_RECORDS = """feed AS (
+  SELECT row_number() OVER (ORDER BY "timestamp", "partition", "offset", topic) AS seq,
+         topic, "partition", "offset", decode(key) AS key, decode(value) AS value, "timestamp" AS ts
+  FROM (SELECT DISTINCT * FROM feed_records)
+)"""
+
+FEED_LATE_TICKS_SQL = (
+    "WITH " + _FEED_RECORDS + "," + _classified(source="feed").strip() + "," + _judged(_POSITIVE) + """
+SELECT f.topic, f."partition", f."offset", j.key, j.value, j.ts, j.price,
+       to_timestamp(j.ws_us // 1000000) AS window_start, j.stream_time
+FROM judged j JOIN feed f ON f.seq = j.seq WHERE j.late"""
+)
 FEED_RUNNING_BARS_SQL = LATEST_RUNNING_BARS_SQL.replace("FROM tick_log)", f"FROM {_FEED_TICKS})", 1)
 
 
@@ -359,4 +379,6 @@ def duckdb_checks() -> dict[str, str]:
         "running_bars_hourly": RUNNING_BARS_HOURLY_SQL,
         "symbol_tick_outcomes": SYMBOL_TICK_OUTCOMES_SQL,
         "symbol_tick_outcome_counts": SYMBOL_TICK_OUTCOME_COUNTS_SQL,
+        "symbol_running_bars": SYMBOL_RUNNING_BARS_SQL,
+        "feed_late_ticks": FEED_LATE_TICKS_SQL,
     }

@@ -25,12 +25,17 @@ def running_rules(ticks: DataFrame, by: Sequence[str] = (), size_seconds: int =
     return run_rules(ticks, by, size_seconds, candidate_rule=parsed_prices)
 
 
-def running_bars(ticks: DataFrame, size_seconds: int = MINUTE) -> DataFrame:
-    """One row per kept tick: seq, key, value, new_high, new_low (pooled series)."""
-    r = running_rules(ticks, (), size_seconds)
+def running_bars(ticks: DataFrame, size_seconds: int = MINUTE, by: Sequence[str] = ()) -> DataFrame:
+    """One row per kept tick: seq, key, value, new_high, new_low.
+
+    Pooled series by default; with ``by=("key",)`` each key is its own series
+    (its own clock and its own bars) and a ``series`` column comes first.
+    """
+    r = running_rules(ticks, by, size_seconds)
     kept = r.marked.where(~F.col("late"))
-    rolled = running_fold(kept, [WINDOW_START])
+    rolled = running_fold(kept, [*r.seg, WINDOW_START])
     return rolled.select(
+        *series_output(by),
         "seq",
         window_label(WINDOW_START).alias("key"),
         encode_bar("open", "high", "low", "close").alias("value"),
