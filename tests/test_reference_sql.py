@@ -47,6 +47,7 @@ JOBS = {
     "bar_store_upsert": catalog.bar_store_upsert,
     "published_bar_audit": catalog.published_bar_audit,
     "feed_final_bars": catalog.feed_final_bars,
+    "feed_final_bars_by_symbol": catalog.feed_final_bars_by_symbol,
     "feed_running_bars": catalog.feed_running_bars,
     "feed_late_ticks": catalog.feed_late_ticks,
 }

@@ -251,6 +251,19 @@ def feed_final_bars(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{out}/bars")
 
 
+def feed_final_bars_by_symbol(spark: SparkSession, base: str) -> DataFrame:
+    """The per-instrument shipped job over the captured records, in the merged arrival order.
+
+    Each key is its own series with its own clock; blank records go to the
+    dead-letter output as in the pooled job.
+    """
+    ticks = materialize(feed_as_ticks(_feed(spark, base)), "feed_ticks")
+    out = scratch_path(spark, "feed_final_bars_by_symbol")
+    write_records(clean.dead_letter_ticks(ticks), f"{out}/dead_letters")
+    write_records(shipped.final_bars(ticks, by=("key",)), f"{out}/bars")
+    return spark.read.parquet(f"{out}/bars")
+
+
 def feed_late_ticks(spark: SparkSession, base: str) -> DataFrame:
     """Valid captured records the shipped job drops as late, in the merged arrival order.
 

@@ -331,6 +331,7 @@ SELECT f.topic, f."partition", f."offset", j.key, j.value, j.ts, j.price,
 FROM judged j JOIN feed f ON f.seq = j.seq WHERE j.late"""
 )
 FEED_RUNNING_BARS_SQL = LATEST_RUNNING_BARS_SQL.replace("FROM tick_log)", f"FROM {_FEED_TICKS})", 1)
+FEED_FINAL_BARS_BY_SYMBOL_SQL = FINAL_BARS_BY_SYMBOL_SQL.replace("FROM tick_log)", f"FROM {_FEED_TICKS})", 1)
 
 
 def duckdb_checks() -> dict[str, str]:
@@ -381,4 +382,5 @@ def duckdb_checks() -> dict[str, str]:
         "symbol_tick_outcome_counts": SYMBOL_TICK_OUTCOME_COUNTS_SQL,
         "symbol_running_bars": SYMBOL_RUNNING_BARS_SQL,
         "feed_late_ticks": FEED_LATE_TICKS_SQL,
+        "feed_final_bars_by_symbol": FEED_FINAL_BARS_BY_SYMBOL_SQL,
     }
