@@ -32,8 +32,9 @@ from tickfold.operators.joins import materialize
 
 BLOCK_BITS = 12
 # A level whose position range fits in this many bits is scanned directly,
-# one window partition per series.
-TOP_BITS = 24
+# one window partition per series: at most about a million rows per task
+# (for per-window tables, two years of one-minute windows).
+TOP_BITS = 20
 
 _AGG = {"max": F.max, "min": F.min}
 _COMBINE = {"max": F.greatest, "min": F.least}
