@@ -84,3 +84,18 @@ def test_job_matches_reference_sql(spark, db, name):
     got = [tuple(r) for r in df.collect()]
     assert len(got) == len(want)
     assert _rows(got) == _rows(want)
+
+
+def test_feed_ticks_one_row_per_record_in_arrival_order(spark, db):
+    base, con = db
+    rows = catalog.feed_ticks(spark, base).collect()
+    want = con.execute(
+        'SELECT DISTINCT topic, "partition", "offset", decode(key), decode(value), "timestamp" FROM feed_records'
+    ).fetchall()
+    got = [(r.topic, r.partition, r.offset, r.key, r.value, r.ts) for r in rows]
+    assert _rows(got) == _rows(want)
+    seqs = [r.seq for r in rows]
+    assert len(set(seqs)) == len(seqs)
+    by_seq = [(r.topic, r.partition, r.offset) for r in sorted(rows, key=lambda r: r.seq)]
+    by_arrival = [(r.topic, r.partition, r.offset) for r in sorted(rows, key=lambda r: (r.ts, r.partition, r.offset, r.topic))]
+    assert by_seq == by_arrival

@@ -20,19 +20,22 @@ ARRIVAL_ORDER = ("timestamp", "partition", "offset", "topic")
 def feed_ticks(records: DataFrame) -> DataFrame:
     """Distinct records decoded to text, with a unique ascending ``seq``.
 
-    Plan: one range shuffle on the arrival order. Copies of a record share
-    every column, so they land in the same range partition and are dropped
-    there (the de-duplication needs no second shuffle). Rows are then sorted
-    within each partition, and ``monotonically_increasing_id`` (partition
-    index in the high bits, position in the low bits) gives a seq that rises
-    with the arrival order without a single-partition sort.
+    Plan: copies are dropped first, by an aggregation that also drops them
+    on the map side, so a record captured very many times reaches the
+    shuffle once per task rather than once per copy; then one range shuffle
+    on the arrival order over the distinct records. Rows are sorted within
+    each partition, and ``monotonically_increasing_id`` (partition index in
+    the high bits, position in the low bits) gives a seq that rises with the
+    arrival order without a single-partition sort.
 
     The range boundaries are sampled anew by each Spark job that runs this
     plan, so the numbering is only stable within one job: a caller that uses
     ``seq`` in several jobs writes the result once and reads it back.
     """
-    ordered = records.repartitionByRange(*ARRIVAL_ORDER).dropDuplicates(list(ARRIVAL_ORDER))
-    ordered = ordered.sortWithinPartitions(*ARRIVAL_ORDER)
+    # Copies are identical in every column, so distinct rows are distinct
+    # records; grouping on the whole row keeps this a hash aggregation.
+    distinct = records.distinct()
+    ordered = distinct.repartitionByRange(*ARRIVAL_ORDER).sortWithinPartitions(*ARRIVAL_ORDER)
     return ordered.select(
         "topic",
         "partition",
