@@ -43,9 +43,6 @@ BAR_RECORD_SCHEMA = T.StructType(
     ]
 )
 
-RECORD_ID = ("topic", "partition", "offset")
-
-
 def check_schema(df: DataFrame, schema: T.StructType, what: str) -> DataFrame:
     """Select the schema's columns, failing when one is missing or mistyped."""
     have = {f.name: f.dataType for f in df.schema.fields}
@@ -93,8 +90,11 @@ def read_feed_records(spark: SparkSession, path: str) -> DataFrame:
 def read_bar_records(spark: SparkSession, path: str) -> DataFrame:
     """Read the encoded-bar log; each (topic, partition, offset) counts once.
 
-    Repeated captures of a record are identical, so one copy per record id
-    is kept; the de-duplication pre-aggregates on the map side.
+    Repeated captures of a record are identical in every column, so distinct
+    rows are distinct records. Grouping on the whole row keeps the
+    de-duplication a hash aggregation, and it drops copies on the map side
+    first, so a record captured very many times reaches the shuffle once per
+    task.
     """
     df = check_schema(spark.read.parquet(path), BAR_RECORD_SCHEMA, "bar records")
-    return df.dropDuplicates(list(RECORD_ID))
+    return df.distinct()

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickfold.functions.bars import MINUTE
 from tickfold.operators.clean import dead_letter_ticks
 from tickfold.plans.feed import ARRIVAL_ORDER, feed_as_ticks
-from tickfold.sources.ticks import FEED_RECORD_SCHEMA, RECORD_ID, feed_records
+from tickfold.sources.ticks import FEED_RECORD_SCHEMA, feed_records
 from tickfold.streaming.fold_stream import FINAL, RUNNING, _path_exists, _read_state, bar_records, fold_micro_batch
 
 _POSITION = T.StructType([T.StructField("position", T.StructType([FEED_RECORD_SCHEMA[c] for c in ARRIVAL_ORDER]))])
@@ -112,7 +112,7 @@ def start_changelog_upsert_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         latest = (
             batch.where(F.col("key").isNotNull())
-            .dropDuplicates(list(RECORD_ID))
+            .distinct()
             .groupBy("key")
             .agg(
                 F.max("offset").alias("offset"),
