@@ -283,3 +283,23 @@ def test_bar_table_appends_each_window_once(spark):
     table = spark.read.parquet(path)
     assert table.count() == 3
     assert table.select("bar_date").distinct().count() == 1
+
+
+def test_jobs_that_write_their_result_remove_their_derived_tables(spark):
+    import os
+
+    from conftest import data_dir
+
+    from tickfold.plans import catalog
+    from tickfold.session import checkpoint_root
+
+    root = f"{checkpoint_root(spark)}/tickfold".removeprefix("file:")
+    # A folder this library did not make in this block must be left alone.
+    keep = f"{root}/kept-by-someone-else"
+    os.makedirs(keep, exist_ok=True)
+    before = set(os.listdir(root))
+    rows = catalog.final_bars(spark, data_dir("sf0.001")).count()
+    added = set(os.listdir(root)) - before
+    assert rows > 0
+    assert len(added) == 1 and next(iter(added)).startswith("final_bars-")
+    assert os.path.isdir(keep)

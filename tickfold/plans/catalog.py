@@ -21,7 +21,7 @@ from tickfold.operators.lateness import WINDOW_START, with_window
 from tickfold.plans import barlog, monitoring, running, shipped
 from tickfold.plans.feed import feed_as_ticks
 from tickfold.plans.feed import feed_ticks as decode_feed
-from tickfold.session import scratch_path
+from tickfold.session import scratch_path, temporary_tables
 from tickfold.sources.sinks import append_new_rows, write_partitioned, write_records
 from tickfold.sources.ticks import read_bar_records, read_feed_records, read_tick_log
 
@@ -100,15 +100,17 @@ def final_bars(spark: SparkSession, base: str) -> DataFrame:
     """The shipped job: final one-minute bars as key/value records, blank ticks dead-lettered."""
     ticks = _ticks(spark, base)
     out = scratch_path(spark, "final_bars")
-    write_records(clean.dead_letter_ticks(ticks), f"{out}/dead_letters")
-    write_records(shipped.final_bars(ticks), f"{out}/bars")
+    with temporary_tables(spark):
+        write_records(clean.dead_letter_ticks(ticks), f"{out}/dead_letters")
+        write_records(shipped.final_bars(ticks), f"{out}/bars")
     return spark.read.parquet(f"{out}/bars")
 
 
 def final_bar_table(spark: SparkSession, base: str) -> DataFrame:
     """Closed bars as a typed table partitioned by UTC date."""
     out = scratch_path(spark, "final_bar_table")
-    append_new_rows(shipped.final_bar_table(_ticks(spark, base)), out, ["window_start"], "bar_date")
+    with temporary_tables(spark):
+        append_new_rows(shipped.final_bar_table(_ticks(spark, base)), out, ["window_start"], "bar_date")
     return spark.read.parquet(out).select(
         "window_start", "window_end", "open", "high", "low", "close", F.col("bar_date").cast("date")
     )
@@ -127,8 +129,9 @@ def pending_bars(spark: SparkSession, base: str) -> DataFrame:
 def retained_bars(spark: SparkSession, base: str) -> DataFrame:
     """Bars of the 24 hours before the newest kept tick, open window flagged."""
     out = scratch_path(spark, "retained_bars")
-    bars = shipped.retained_bars(_ticks(spark, base))
-    write_partitioned(bars.withColumn("bar_date", utc_date("window_start")), out, "bar_date")
+    with temporary_tables(spark):
+        bars = shipped.retained_bars(_ticks(spark, base))
+        write_partitioned(bars.withColumn("bar_date", utc_date("window_start")), out, "bar_date")
     return spark.read.parquet(out).select("window_start", "open", "high", "low", "close", "is_open")
 
 
@@ -136,8 +139,9 @@ def final_bars_by_symbol(spark: SparkSession, base: str) -> DataFrame:
     """Final bars per instrument key, each key its own series and clock."""
     ticks = _ticks(spark, base)
     out = scratch_path(spark, "final_bars_by_symbol")
-    write_records(clean.dead_letter_ticks(ticks), f"{out}/dead_letters")
-    write_records(shipped.final_bars(ticks, by=("key",)), f"{out}/bars")
+    with temporary_tables(spark):
+        write_records(clean.dead_letter_ticks(ticks), f"{out}/dead_letters")
+        write_records(shipped.final_bars(ticks, by=("key",)), f"{out}/bars")
     return spark.read.parquet(f"{out}/bars")
 
 
@@ -194,7 +198,8 @@ def running_bars(spark: SparkSession, base: str) -> DataFrame:
     """Every kept tick's updated bar with new-high and new-low flags."""
     ticks = _ticks(spark, base)
     out = scratch_path(spark, "running_bars")
-    write_records(running.running_bars(ticks), out)
+    with temporary_tables(spark):
+        write_records(running.running_bars(ticks), out)
     return spark.read.parquet(out)
 
 
@@ -202,7 +207,8 @@ def running_bars_hourly(spark: SparkSession, base: str) -> DataFrame:
     """The running job with one-hour windows: every kept tick's updated hourly bar."""
     ticks = _ticks(spark, base)
     out = scratch_path(spark, "running_bars_hourly")
-    write_records(running.running_bars(ticks, size_seconds=HOUR), out)
+    with temporary_tables(spark):
+        write_records(running.running_bars(ticks, size_seconds=HOUR), out)
     return spark.read.parquet(out)
 
 
@@ -210,7 +216,8 @@ def symbol_running_bars(spark: SparkSession, base: str) -> DataFrame:
     """Every kept tick's updated bar when each key is its own series, with the flags."""
     ticks = _ticks(spark, base)
     out = scratch_path(spark, "symbol_running_bars")
-    write_records(running.running_bars(ticks, by=("key",)), out)
+    with temporary_tables(spark):
+        write_records(running.running_bars(ticks, by=("key",)), out)
     return spark.read.parquet(out)
 
 
@@ -244,10 +251,11 @@ def feed_final_bars(spark: SparkSession, base: str) -> DataFrame:
     a range sort whose boundaries are sampled per Spark job, so every job of
     the rules must read the same numbering, and the sort then runs once.
     """
-    ticks = materialize(feed_as_ticks(_feed(spark, base)), "feed_ticks")
     out = scratch_path(spark, "feed_final_bars")
-    write_records(clean.dead_letter_ticks(ticks), f"{out}/dead_letters")
-    write_records(shipped.final_bars(ticks), f"{out}/bars")
+    with temporary_tables(spark):
+        ticks = materialize(feed_as_ticks(_feed(spark, base)), "feed_ticks")
+        write_records(clean.dead_letter_ticks(ticks), f"{out}/dead_letters")
+        write_records(shipped.final_bars(ticks), f"{out}/bars")
     return spark.read.parquet(f"{out}/bars")
 
 
@@ -257,10 +265,11 @@ def feed_final_bars_by_symbol(spark: SparkSession, base: str) -> DataFrame:
     Each key is its own series with its own clock; blank records go to the
     dead-letter output as in the pooled job.
     """
-    ticks = materialize(feed_as_ticks(_feed(spark, base)), "feed_ticks")
     out = scratch_path(spark, "feed_final_bars_by_symbol")
-    write_records(clean.dead_letter_ticks(ticks), f"{out}/dead_letters")
-    write_records(shipped.final_bars(ticks, by=("key",)), f"{out}/bars")
+    with temporary_tables(spark):
+        ticks = materialize(feed_as_ticks(_feed(spark, base)), "feed_ticks")
+        write_records(clean.dead_letter_ticks(ticks), f"{out}/dead_letters")
+        write_records(shipped.final_bars(ticks, by=("key",)), f"{out}/bars")
     return spark.read.parquet(f"{out}/bars")
 
 
@@ -314,10 +323,11 @@ def compacted_bar_changelog(spark: SparkSession, base: str) -> DataFrame:
 
 def bar_store_upsert(spark: SparkSession, base: str) -> DataFrame:
     """The published bar store with recomputed bars merged in, written as a table."""
-    store = barlog.compacted_bar_changelog(_bar_log(spark, base)).select("key", "value")
-    updates = running.latest_running_bars(_ticks(spark, base))
     out = scratch_path(spark, "bar_store")
-    write_records(barlog.upsert_bars(store, updates), out)
+    with temporary_tables(spark):
+        store = barlog.compacted_bar_changelog(_bar_log(spark, base)).select("key", "value")
+        updates = running.latest_running_bars(_ticks(spark, base))
+        write_records(barlog.upsert_bars(store, updates), out)
     return spark.read.parquet(out)
 
 

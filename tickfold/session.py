@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +30,37 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_SCOPES = threading.local()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name below the checkpoint root for one run's output."""
-    return f"{checkpoint_root(spark)}/tickfold/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/tickfold/{name}-{uuid.uuid4().hex[:12]}"
+    for made in getattr(_SCOPES, "open", []):
+        made.append(path)
+    return path
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession):
+    """Remove, when the block ends, the folders this thread named inside it.
+
+    For jobs that write their result: the derived tables made on the way
+    (per-window rows, block totals, ordered records) are not needed once the
+    result is written. Only folders handed out by :func:`scratch_path` inside
+    the block are removed; name the output folder before entering it.
+    """
+    made: list[str] = []
+    scopes = _SCOPES.__dict__.setdefault("open", [])
+    scopes.append(made)
+    try:
+        yield
+    finally:
+        scopes.pop()
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            fs = hpath.getFileSystem(conf)
+            if fs.exists(hpath):
+                fs.delete(hpath, True)
