@@ -1,11 +1,10 @@
-"""Joining a derived per-window table back to the ticks.
-
-Per-window tables (one row per series and window) grow with the time span and
-the number of series, not with the tick count, so they are usually small.
-They are written to the shared checkpoint folder (which also cuts their
-lineage), their rows are counted (or the count is taken from the aggregate
-that built them), and they are broadcast only when the count is within a
-limit; beyond it the join falls back to a shuffle join.
+"""Joining a derived table back to the rows it came from.
+
+Derived tables (per-window bars, for instance) are usually small, but nothing
+guarantees it: a table per series grows with the series, and its keys are text
+of any width. So each one is written to the shared checkpoint folder, which
+also cuts its lineage, its size in bytes is measured there, and it is broadcast
+only within a limit. Beyond it the join is a shuffle join.
 """
 
 from __future__ import annotations
@@ -15,9 +14,11 @@ from pyspark.sql import functions as F
 
 from tickfold.session import scratch_path
 
-# Rows of a per-window table that may be broadcast. Rows are a few longs wide,
-# so this keeps a broadcast under roughly 100 MB.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest derived table that is broadcast. Each executor and the driver hold one copy.
+BROADCAST_BYTE_LIMIT = 64 << 20
+
+# What a row's fixed-width value takes at most in a broadcast hash table, with its share of the row's header.
+VALUE_BYTES = 24
 
 
 def materialize(df: DataFrame, name: str = "derived") -> DataFrame:
@@ -33,24 +34,36 @@ def materialize(df: DataFrame, name: str = "derived") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def table_bytes(df: DataFrame) -> int:
+    """An upper estimate of a table's size in memory, from one pass over it."""
+    fixed, measured = VALUE_BYTES, []
+    for field in df.schema.fields:
+        column, kind = F.col(f"`{field.name}`"), field.dataType.typeName()
+        fixed += VALUE_BYTES
+        if kind in ("string", "binary"):
+            measured.append(F.octet_length(column))
+        elif kind in ("array", "map", "struct"):
+            # Text of a nested value has at least one character for each value in it.
+            measured.append(F.length(F.to_json(F.struct(column))) * F.lit(8))
+    width = sum((F.coalesce(m, F.lit(0)) for m in measured), F.lit(fixed))
+    return df.agg(F.sum(width.cast("long"))).first()[0] or 0
+
+
 def join_by_size(
     big: DataFrame,
     small: DataFrame,
     on,
     how: str = "inner",
-    max_rows: int = BROADCAST_ROW_LIMIT,
-    rows: int | None = None,
+    max_bytes: int = BROADCAST_BYTE_LIMIT,
+    written: bool = False,
 ) -> DataFrame:
-    """Join ``small`` to ``big``, broadcasting it only when its row count is bounded.
+    """Join ``small`` to ``big``, broadcasting it only when its measured size is within ``max_bytes``.
 
-    Pass ``rows`` when the row count of ``small`` is already known (for a
-    table derived from written rows); otherwise ``small`` is written by
-    :func:`materialize` and counted. Beyond the limit the join is a shuffle
-    join, where adaptive execution splits skewed partitions.
+    ``small`` is written by :func:`materialize` first, unless it was
+    ``written`` before, so measuring it costs one pass over a small table.
     """
-    if rows is None:
+    if not written:
         small = materialize(small)
-        rows = small.count()
-    if rows <= max_rows:
+    if table_bytes(small) <= max_bytes:
         small = F.broadcast(small)
     return big.join(small, on=on, how=how)
