@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from tickfold.llm import similar
 from tickfold.llm.similar import similar_documents
 
 
@@ -24,8 +25,9 @@ def brute(rows):
     return sorted(((i, len(s), label[i]) for i, s in sets), key=str)
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_equals_comparison_of_all_pairs(spark, seed):
+@pytest.mark.parametrize(("seed", "few"), [(1, 40), (2, 1)])
+def test_equals_comparison_of_all_pairs(spark, monkeypatch, seed, few):
+    monkeypatch.setattr(similar, "FEW", few)
     random.seed(seed)
     vocabulary = [f"w{i}" for i in range(60)] + ["É", "ß,"]
     texts = [None, "", " \n", "one", "ONE", "one two three four", "One two  three\tfour", "a b c d e f"]

@@ -16,7 +16,10 @@ found are exactly those with the similarity asked for.
 
 Equal sets are one class from the start, and within a signature every set is
 compared to the smallest id first. Only sets that are still unconnected after
-that meet in pairs, so large groups of copies cost as much as they have members.
+that meet in pairs, and only under signatures that few sets have. Sets under
+the others are often copies of one text, each changed so much that hardly two
+are similar. What they share tells nothing, so they meet by their rarest
+shingles instead: two similar sets must share one of those.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ from math import exp, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickfold.llm.graph import components
@@ -49,6 +52,9 @@ LEVELS = 3
 COMMON_SHINGLES = 0.05
 COMMON_DOCUMENTS = 0.0005
 
+# Sets that are still unconnected meet in pairs under signatures that at most so many have.
+FEW = 40
+
 
 @dataclass(frozen=True)
 class Band:
@@ -228,6 +234,42 @@ def similar_pairs(pairs: DataFrame, documents: DataFrame, size: int, percent: in
     return joined.mapInArrow(check, "a long, b long")
 
 
+def _rare_shingle_pairs(documents: DataFrame, labels: DataFrame, size: int, percent: int) -> DataFrame:
+    """All pairs (a, b) of ``documents`` with different labels that may be similar, by their rarest shingles.
+
+    Of ``n`` shingles, a similar set holds all but a few. So it holds one of the
+    rarest few, whatever they are; the smaller set of a pair needs fewer of them.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in slices(batches):
+            sets = list(shingle_sets(split_words(piece.column("text"), NOT_SPACE), size))
+            held = [len(own) for own in sets]
+            columns = [np.concatenate(sets).view(np.int64), np.repeat(_ids(piece), held), np.repeat(held, held)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["shingle", "doc_id", "n"])
+
+    rows = documents.select("doc_id", "text").mapInArrow(read, "shingle long, doc_id long, n long")
+    rows = materialize(rows.distinct(), "open-shingles")
+    shared = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    # Shingles of one document come first and are only counted; the others follow by how many hold them.
+    alone = rows.groupBy("doc_id", "n").agg(F.count(F.lit(1)).alias("all"))
+    rows = rows.join(shared, "shingle")
+    place = F.row_number().over(Window.partitionBy("doc_id", "n").orderBy("holders", "shingle"))
+    rows = rows.withColumn("place", place)
+    common = rows.groupBy("doc_id", "n").agg(F.count(F.lit(1)).alias("common"))
+    alone = alone.join(common, ["doc_id", "n"]).select("doc_id", "n", (F.col("all") - F.col("common")).alias("alone"))
+    rows = rows.join(alone, ["doc_id", "n"]).withColumn("place", F.col("place") + F.col("alone"))
+    rows = rows.where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100 - 1e-9) + 1)
+    rows = materialize(rows.join(labels, "doc_id").select("shingle", "doc_id", "n", "place", "label"), "rare-shingles")
+    other = rows.toDF("shingle", "other", "n_other", "place_other", "label_other")
+    # From the first shingle that two sets share, enough of each must be left for what they have to share.
+    left = "least(n - place, n_other - place_other) + 1"
+    met = rows.join(other, "shingle").where(
+        F.expr(f"label < label_other and {left} >= (n + n_other) * {percent / (100 + percent)} - 1e-9")
+    )
+    return met.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+
+
 def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row.
 
@@ -261,13 +303,20 @@ def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
     labels = components(links)
     placed = shared.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     placed = placed.withColumn("label", F.coalesce("component_id", "doc_id")).select("signature", "doc_id", "need", "label")
-    mixed = placed.groupBy("signature").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
-    placed = materialize(placed.join(mixed.select("signature"), "signature"), "open-signatures")
-    other = placed.toDF("signature", "b", "need_b", "label_b")
-    open_pairs = placed.join(other, "signature").where("label <> label_b and doc_id < b")
+    mixed = placed.groupBy("signature").agg(
+        F.min("label").alias("least"), F.max("label").alias("most"), (F.count(F.lit(1)) > FEW).alias("crowded")
+    )
+    placed = materialize(placed.join(mixed.where("least < most").select("signature", "crowded"), "signature"), "open-signatures")
+    crowd = materialize(placed.where("crowded").select("doc_id", "label").distinct(), "crowded-documents")
+    few = placed.where("not crowded").drop("crowded").join(crowd.select("doc_id", F.lit(True).alias("in_crowd")), "doc_id", "left")
+    few = few.select("signature", "doc_id", "need", "label", F.coalesce("in_crowd", F.lit(False)).alias("in_crowd"))
+    other = few.toDF("signature", "b", "need_b", "label_b", "in_crowd_b")
+    met = few.join(other, "signature").where("label <> label_b and doc_id < b and not (in_crowd and in_crowd_b)")
     enough = F.count(F.lit(1)) >= F.min(F.greatest("need", "need_b"))
-    open_pairs = open_pairs.groupBy(F.col("doc_id").alias("a"), "b").agg(enough.alias("enough")).where("enough").select("a", "b")
-    open_pairs = materialize(open_pairs.join(stars, ["a", "b"], "left_anti"), "open-pairs")
+    met = met.groupBy(F.col("doc_id").alias("a"), "b").agg(enough.alias("enough")).where("enough").select("a", "b")
+    crowded = join_by_size(single, crowd.select("doc_id"), "doc_id", how="left_semi")
+    met = met.unionByName(_rare_shingle_pairs(crowded, crowd, size, percent))
+    open_pairs = materialize(met.join(stars, ["a", "b"], "left_anti"), "open-pairs")
     more = similar_pairs(open_pairs, single, size, percent)
 
     same = members.where("class_id < doc_id").select(F.col("class_id").alias("a"), F.col("doc_id").alias("b"))
