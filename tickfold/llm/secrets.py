@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickfold.llm.spans import merged_spans
 from tickfold.operators.joins import join_by_size, materialize
 
 # Two parts belong together when at most so many characters lie between them.
@@ -121,14 +122,7 @@ def without_secrets(documents: DataFrame, scope: int = SCOPE, mask: str = "<secr
     No row is dropped, and texts without secrets stay as they are.
     """
     key = ["key_a", "key_b"]
-    spans = find_secrets(documents, scope)
-    order = Window.partitionBy(*key).orderBy("start", "end")
-    reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    islands = spans.withColumn("new", F.coalesce(F.col("start") > reach, F.lit(True)).cast("int"))
-    islands = islands.withColumn("island", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    islands = islands.groupBy(*key, "island").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    spans = islands.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-
+    spans = merged_spans(find_secrets(documents, scope), key)
     rows = documents.select(F.struct("*").alias("row"), *_key())
     joined = join_by_size(rows, spans, key, how="left")
     text = F.col("row.text")
