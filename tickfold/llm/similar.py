@@ -303,10 +303,14 @@ def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
     labels = components(links)
     placed = shared.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     placed = placed.withColumn("label", F.coalesce("component_id", "doc_id")).select("signature", "doc_id", "need", "label")
-    mixed = placed.groupBy("signature").agg(
-        F.min("label").alias("least"), F.max("label").alias("most"), (F.count(F.lit(1)) > FEW).alias("crowded")
-    )
-    placed = materialize(placed.join(mixed.where("least < most").select("signature", "crowded"), "signature"), "open-signatures")
+    labelled = [F.min("label").alias("least"), F.max("label").alias("most")]
+    mixed = placed.groupBy("signature").agg(*labelled).where("least < most").select("signature")
+    placed = placed.join(mixed, "signature")
+    # A set that meets others under fewer signatures than similar sets share has no partner left.
+    able = placed.groupBy("doc_id").agg(F.count(F.lit(1)).alias("met"), F.min("need").alias("least")).where("met >= least")
+    placed = materialize(placed.join(able.select("doc_id"), "doc_id"), "open-signatures")
+    mixed = placed.groupBy("signature").agg(*labelled, (F.count(F.lit(1)) > FEW).alias("crowded")).where("least < most")
+    placed = materialize(placed.join(mixed.select("signature", "crowded"), "signature"), "open-signatures")
     crowd = materialize(placed.where("crowded").select("doc_id", "label").distinct(), "crowded-documents")
     few = placed.where("not crowded").drop("crowded").join(crowd.select("doc_id", F.lit(True).alias("in_crowd")), "doc_id", "left")
     few = few.select("signature", "doc_id", "need", "label", F.coalesce("in_crowd", F.lit(False)).alias("in_crowd"))
