@@ -9,7 +9,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 import model
-from tickfold.functions.bars import decode_bar, decode_bar_strict, encode_bar, window_label
+from tickfold.functions.bars import decode_bar, encode_bar, leading_bar, readable_bar, window_label
 from tickfold.functions.prices import is_blank, parse_price
 from tickfold.operators import clean
 from tickfold.operators.scan import Running, running_extremes
@@ -220,14 +220,14 @@ DECODE_CASES = [
 def test_decoding(spark):
     df = spark.createDataFrame([(v,) for v, _, _ in DECODE_CASES], "v string")
     lenient = [r.b for r in df.select(decode_bar("v").alias("b")).collect()]
-    strict = [r.b for r in df.select(decode_bar_strict("v").alias("b")).collect()]
+    strict = [r.b for r in df.where(readable_bar("v")).select(leading_bar("v").alias("b")).collect()]
     for (v, want_l, want_s), got_l, got_s in zip(DECODE_CASES, lenient, strict):
         assert (None if got_l is None else tuple(got_l)) == want_l, v
         assert (None if got_s is None else tuple(got_s)) == want_s, v
         assert model.decode(v) == (None if want_l is None else tuple(float(x) for x in want_l))
     for bad in ["1,4,0.5", "1,x,0.5,2", ""]:
         with pytest.raises(Exception, match="undecodable bar record"):
-            spark.createDataFrame([(bad,)], "v string").select(decode_bar_strict("v").alias("b")).collect()
+            spark.createDataFrame([(bad,)], "v string").where(readable_bar("v")).count()
     assert spark.createDataFrame([("1,x,0.5,2",)], "v string").select(decode_bar("v").alias("b")).first().b is None
 
 

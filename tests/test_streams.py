@@ -169,7 +169,8 @@ def test_feed_streams_match_tables(spark):
     out, dead = _feed_stream(spark, chunks, fold_stream.FINAL)
     got = [(r.key, r.value) for r in fold_stream.read_final_bars(spark, out).collect()]
     assert sorted(got) == sorted((r.key, r.value) for r in shipped.final_bars(ticks).collect())
-    got_dead = sorted(((r.key, r.value, r.ts) for r in spark.read.parquet(dead).collect()), key=repr)
+    blank = spark.read.parquet(dead).selectExpr("string(key) as key", "string(value) as value", "timestamp as ts")
+    got_dead = sorted(((r.key, r.value, r.ts) for r in blank.collect()), key=repr)
     want_dead = sorted(((r.key, r.value, r.ts) for r in clean.dead_letter_ticks(ticks).collect()), key=repr)
     assert got_dead == want_dead
 

@@ -95,18 +95,23 @@ def decode_bar(value: Column | str) -> Column:
     return F.when(ok, F.struct(*[_field(fields, i).try_cast("double").alias(n) for i, n in enumerate(BAR_COLUMNS)]))
 
 
-def decode_bar_strict(value: Column | str) -> Column:
-    """Struct(open, high, low, close) of bar text, failing the job on bad text.
+def readable_bar(value: Column | str) -> Column:
+    """True, or an error that fails the job: for a filter, which runs whatever columns are read.
 
     Fields after the fourth are ignored; fewer than four fields, or a first-four
-    field that is not a number, raises an error. A null value gives a null bar.
+    field that is not a number, raises the error. A null value is fine.
     """
     v = _col(value)
     fields = bar_fields(v)
     bad = F.size(fields) < 4
     for i in range(4):
         bad = bad | ~F.coalesce(follows_price_grammar(_field(fields, i)), F.lit(False))
+    message = F.concat(F.lit("undecodable bar record: "), F.substring(v, 1, 200))
+    return F.when(v.isNotNull() & bad, F.raise_error(message).cast("boolean")).otherwise(F.lit(True))
+
+
+def leading_bar(value: Column | str) -> Column:
+    """Struct(open, high, low, close) of the first four fields of readable bar text; null for a null value."""
+    fields = bar_fields(value)
     parsed = F.struct(*[_field(fields, i).try_cast("double").alias(n) for i, n in enumerate(BAR_COLUMNS)])
-    return F.when(v.isNull(), F.lit(None)).when(
-        bad, F.raise_error(F.concat(F.lit("undecodable bar record: "), F.substring(v, 1, 200)))
-    ).otherwise(parsed)
+    return F.when(_col(value).isNotNull(), parsed)

@@ -4,7 +4,8 @@ Derived tables (per-window bars, for instance) are usually small, but nothing
 guarantees it: a table per series grows with the series, and its keys are text
 of any width. So each one is written to the shared checkpoint folder, which
 also cuts its lineage, its size in bytes is measured there, and it is broadcast
-only within a limit. Beyond it the join is a shuffle join.
+only within a limit. Beyond it the join is a shuffle join, whose keys can be spread
+over several tasks each, so that one busy window does not land in one task.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ BROADCAST_BYTE_LIMIT = 64 << 20
 # What a row's fixed-width value takes at most in a broadcast hash table, with its share of the row's header.
 VALUE_BYTES = 24
 
+# Tasks over which a shuffle join spreads the rows of one key.
+SPREAD = 16
+
 
 def materialize(df: DataFrame, name: str = "derived") -> DataFrame:
     """Write a derived table below the checkpoint folder and read it back.
@@ -56,14 +60,25 @@ def join_by_size(
     how: str = "inner",
     max_bytes: int = BROADCAST_BYTE_LIMIT,
     written: bool = False,
+    spread: str | None = None,
 ) -> DataFrame:
     """Join ``small`` to ``big``, broadcasting it only when its measured size is within ``max_bytes``.
 
     ``small`` is written by :func:`materialize` first, unless it was
     ``written`` before, so measuring it costs one pass over a small table.
+
+    ``spread`` names a column of ``big`` by which a shuffle join deals out the
+    rows of one key. Each part meets its own copy of the key's row, and an
+    aggregation by key that follows sums the parts first. (Adaptive execution
+    does not split a key whose aggregation reuses the join's partitioning.)
     """
     if not written:
         small = materialize(small)
     if table_bytes(small) <= max_bytes:
-        small = F.broadcast(small)
-    return big.join(small, on=on, how=how)
+        return big.join(F.broadcast(small), on=on, how=how)
+    if spread is None:
+        return big.join(small, on=on, how=how)
+    keys = [on] if isinstance(on, str) else list(on)
+    big = big.withColumn("_part", F.pmod(F.xxhash64(spread), F.lit(SPREAD)).cast("int"))
+    small = small.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return big.join(small, on=[*keys, "_part"], how=how).drop("_part")

@@ -118,7 +118,7 @@ def mark_late(
     if closing is None:
         closing = closing_table(cand, seg, size_seconds)
     table = closing.table.select(*seg, WINDOW_START, "first_seq", "close_seq")
-    joined = join_by_size(cand, table, on=[*seg, WINDOW_START], written=True)
+    joined = join_by_size(cand, table, on=[*seg, WINDOW_START], written=True, spread="seq")
     return joined.withColumn("late", late_condition()).withColumn("closed", F.col("close_seq").isNotNull())
 
 

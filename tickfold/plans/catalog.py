@@ -3,8 +3,9 @@
 Each function takes a SparkSession and the folder that holds the input tables
 (``tick_log.parquet``, ``feed_records.parquet``, ``bar_records.parquet``) and
 returns a DataFrame. Jobs whose output is a destination (bar records, dead
-letters, partitioned tables) write it below the session's checkpoint folder
-and return what was written, read back.
+letters, partitioned tables) write it to the folders that the caller names, or
+to new ones below the session's checkpoint folder, and return what was written,
+read back.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.functions.bars import HOUR, encode_bar, utc_date, window_label
+from tickfold.functions.prices import is_blank
 from tickfold.operators import clean
 from tickfold.operators.clean import parsed_prices, positive_prices
 from tickfold.operators.fold import fold_bars
@@ -23,7 +25,7 @@ from tickfold.plans.feed import feed_as_ticks
 from tickfold.plans.feed import feed_ticks as decode_feed
 from tickfold.session import scratch_path, temporary_tables
 from tickfold.sources.sinks import append_new_rows, write_partitioned, write_records
-from tickfold.sources.ticks import read_bar_records, read_feed_records, read_tick_log
+from tickfold.sources.ticks import read_bar_records, read_bar_updates, read_feed_records, read_tick_log
 
 
 def _ticks(spark: SparkSession, base: str) -> DataFrame:
@@ -96,19 +98,30 @@ def ohlc_bars(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def final_bars(spark: SparkSession, base: str) -> DataFrame:
+def _destinations(spark: SparkSession, name: str, output: str | None, dead_letters: str | None) -> tuple[str, str]:
+    """The folders that a job writes bars and dead letters to: those named by the caller, or new ones."""
+    new = scratch_path(spark, name)
+    return output or f"{new}/bars", dead_letters or f"{new}/dead_letters"
+
+
+def final_bars(
+    spark: SparkSession, base: str, output: str | None = None, dead_letters: str | None = None
+) -> DataFrame:
     """The shipped job: final one-minute bars as key/value records, blank ticks dead-lettered."""
     ticks = _ticks(spark, base)
-    out = scratch_path(spark, "final_bars")
+    output, dead_letters = _destinations(spark, "final_bars", output, dead_letters)
     with temporary_tables(spark):
-        write_records(clean.dead_letter_ticks(ticks), f"{out}/dead_letters")
-        write_records(shipped.final_bars(ticks), f"{out}/bars")
-    return spark.read.parquet(f"{out}/bars")
+        write_records(clean.dead_letter_ticks(ticks), dead_letters)
+        write_records(shipped.final_bars(ticks), output)
+    return spark.read.parquet(output)
 
 
-def final_bar_table(spark: SparkSession, base: str) -> DataFrame:
-    """Closed bars as a typed table partitioned by UTC date."""
-    out = scratch_path(spark, "final_bar_table")
+def final_bar_table(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Closed bars as a typed table partitioned by UTC date.
+
+    Where ``output`` holds the table already, only windows it lacks are added.
+    """
+    out = output or scratch_path(spark, "final_bar_table")
     with temporary_tables(spark):
         append_new_rows(shipped.final_bar_table(_ticks(spark, base)), out, ["window_start"], "bar_date")
     return spark.read.parquet(out).select(
@@ -135,14 +148,16 @@ def retained_bars(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out).select("window_start", "open", "high", "low", "close", "is_open")
 
 
-def final_bars_by_symbol(spark: SparkSession, base: str) -> DataFrame:
+def final_bars_by_symbol(
+    spark: SparkSession, base: str, output: str | None = None, dead_letters: str | None = None
+) -> DataFrame:
     """Final bars per instrument key, each key its own series and clock."""
     ticks = _ticks(spark, base)
-    out = scratch_path(spark, "final_bars_by_symbol")
+    output, dead_letters = _destinations(spark, "final_bars_by_symbol", output, dead_letters)
     with temporary_tables(spark):
-        write_records(clean.dead_letter_ticks(ticks), f"{out}/dead_letters")
-        write_records(shipped.final_bars(ticks, by=("key",)), f"{out}/bars")
-    return spark.read.parquet(f"{out}/bars")
+        write_records(clean.dead_letter_ticks(ticks), dead_letters)
+        write_records(shipped.final_bars(ticks, by=("key",)), output)
+    return spark.read.parquet(output)
 
 
 def late_ticks(spark: SparkSession, base: str) -> DataFrame:
@@ -244,33 +259,37 @@ def feed_ticks(spark: SparkSession, base: str) -> DataFrame:
     return decode_feed(_feed(spark, base))
 
 
-def feed_final_bars(spark: SparkSession, base: str) -> DataFrame:
+def feed_final_bars(
+    spark: SparkSession, base: str, output: str | None = None, dead_letters: str | None = None
+) -> DataFrame:
     """The shipped job over the captured records.
 
     The decoded, ordered records are written once: the arrival seq comes from
     a range sort whose boundaries are sampled per Spark job, so every job of
     the rules must read the same numbering, and the sort then runs once.
     """
-    out = scratch_path(spark, "feed_final_bars")
+    output, dead_letters = _destinations(spark, "feed_final_bars", output, dead_letters)
     with temporary_tables(spark):
         ticks = materialize(feed_as_ticks(_feed(spark, base)), "feed_ticks")
-        write_records(clean.dead_letter_ticks(ticks), f"{out}/dead_letters")
-        write_records(shipped.final_bars(ticks), f"{out}/bars")
-    return spark.read.parquet(f"{out}/bars")
+        write_records(_feed(spark, base).distinct().where(is_blank(F.col("value").cast("string"))), dead_letters)
+        write_records(shipped.final_bars(ticks), output)
+    return spark.read.parquet(output)
 
 
-def feed_final_bars_by_symbol(spark: SparkSession, base: str) -> DataFrame:
+def feed_final_bars_by_symbol(
+    spark: SparkSession, base: str, output: str | None = None, dead_letters: str | None = None
+) -> DataFrame:
     """The per-instrument shipped job over the captured records, in the merged arrival order.
 
     Each key is its own series with its own clock; blank records go to the
     dead-letter output as in the pooled job.
     """
-    out = scratch_path(spark, "feed_final_bars_by_symbol")
+    output, dead_letters = _destinations(spark, "feed_final_bars_by_symbol", output, dead_letters)
     with temporary_tables(spark):
         ticks = materialize(feed_as_ticks(_feed(spark, base)), "feed_ticks")
-        write_records(clean.dead_letter_ticks(ticks), f"{out}/dead_letters")
-        write_records(shipped.final_bars(ticks, by=("key",)), f"{out}/bars")
-    return spark.read.parquet(f"{out}/bars")
+        write_records(_feed(spark, base).distinct().where(is_blank(F.col("value").cast("string"))), dead_letters)
+        write_records(shipped.final_bars(ticks, by=("key",)), output)
+    return spark.read.parquet(output)
 
 
 def feed_late_ticks(spark: SparkSession, base: str) -> DataFrame:
@@ -318,14 +337,14 @@ def reencoded_bars(spark: SparkSession, base: str) -> DataFrame:
 
 def compacted_bar_changelog(spark: SparkSession, base: str) -> DataFrame:
     """The latest bar per window of the update log, deletions applied."""
-    return barlog.compacted_bar_changelog(_bar_log(spark, base))
+    return barlog.compacted_bar_changelog(read_bar_updates(spark, f"{base}/bar_records.parquet"))
 
 
 def bar_store_upsert(spark: SparkSession, base: str) -> DataFrame:
     """The published bar store with recomputed bars merged in, written as a table."""
     out = scratch_path(spark, "bar_store")
     with temporary_tables(spark):
-        store = barlog.compacted_bar_changelog(_bar_log(spark, base)).select("key", "value")
+        store = barlog.compacted_bar_changelog(read_bar_updates(spark, f"{base}/bar_records.parquet")).select("key", "value")
         updates = running.latest_running_bars(_ticks(spark, base))
         write_records(barlog.upsert_bars(store, updates), out)
     return spark.read.parquet(out)
@@ -333,6 +352,6 @@ def bar_store_upsert(spark: SparkSession, base: str) -> DataFrame:
 
 def published_bar_audit(spark: SparkSession, base: str) -> DataFrame:
     """Published bars compared with bars recomputed from the tick log."""
-    published = barlog.compacted_bar_changelog(_bar_log(spark, base)).select("key", "value")
+    published = barlog.compacted_bar_changelog(read_bar_updates(spark, f"{base}/bar_records.parquet")).select("key", "value")
     recomputed = running.latest_running_bars(_ticks(spark, base))
     return barlog.audit_bars(published, recomputed)

@@ -169,7 +169,7 @@ def tick_outcomes(ticks: DataFrame, by: Sequence[str] = (), size_seconds: int =
     priced = with_window(with_series(with_price(ticks), by), size_seconds).withColumn("reason", reject_reason())
     closing = closing_table(priced.where(F.col("reason").isNull()), seg, size_seconds)
     table = closing.table.select(*seg, WINDOW_START, "close_seq")
-    joined = join_by_size(priced, table, on=[*seg, WINDOW_START], how="left", written=True)
+    joined = join_by_size(priced, table, on=[*seg, WINDOW_START], how="left", written=True, spread="seq")
     valid = F.col("reason").isNull()
     judged = F.when(late_condition(), F.lit(OUTCOME_LATE)).otherwise(F.lit(OUTCOME_ACCEPTED))
     return joined.select(

@@ -41,6 +41,25 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return path
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
+def keep_newest(spark: SparkSession, made: list[str], path: str, keep: int = 2) -> None:
+    """Note a folder that this run has just written, and remove its older ones beyond ``keep``.
+
+    A stream replays at most its last micro-batch, which needs the state of the
+    one before. ``made`` starts empty with each run, so folders of other runs stay.
+    """
+    if path not in made:
+        made.append(path)
+    while len(made) > keep:
+        _delete(spark, made.pop(0))
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession):
     """Remove, when the block ends, the folders this thread named inside it.
@@ -57,10 +76,5 @@ def temporary_tables(spark: SparkSession):
         yield
     finally:
         scopes.pop()
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
         for path in made:
-            hpath = jvm.org.apache.hadoop.fs.Path(path)
-            fs = hpath.getFileSystem(conf)
-            if fs.exists(hpath):
-                fs.delete(hpath, True)
+            _delete(spark, path)

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 
 def write_records(df: DataFrame, path: str) -> None:
-    """Write key/value records (bars or dead letters) as Parquet, replacing the folder."""
-    df.write.mode("overwrite").parquet(path)
+    """Write key/value records (bars or dead letters) as Parquet to a new folder; one that exists is an error."""
+    df.write.mode("errorifexists").parquet(path)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_column: str) -> None:

@@ -87,6 +87,11 @@ def read_feed_records(spark: SparkSession, path: str) -> DataFrame:
     return feed_records(spark.read.parquet(path))
 
 
+def read_bar_updates(spark: SparkSession, path: str) -> DataFrame:
+    """Read the encoded-bar log as captured, copies included: enough where only the latest update counts."""
+    return check_schema(spark.read.parquet(path), BAR_RECORD_SCHEMA, "bar records")
+
+
 def read_bar_records(spark: SparkSession, path: str) -> DataFrame:
     """Read the encoded-bar log; each (topic, partition, offset) counts once.
 
@@ -96,5 +101,4 @@ def read_bar_records(spark: SparkSession, path: str) -> DataFrame:
     first, so a record captured very many times reaches the shuffle once per
     task.
     """
-    df = check_schema(spark.read.parquet(path), BAR_RECORD_SCHEMA, "bar records")
-    return df.distinct()
+    return read_bar_updates(spark, path).distinct()

@@ -45,6 +45,7 @@ from tickfold.operators.lateness import (
     with_series,
     with_window,
 )
+from tickfold.session import keep_newest, temporary_tables
 from tickfold.sources.ticks import RAW_TICK_SCHEMA, raw_ticks
 
 FINAL = "final"
@@ -107,12 +108,18 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _read_state(spark: SparkSession, state_root: str, batch_id: int, by) -> DataFrame:
-    schema = state_schema(by)
-    prev = f"{state_root}/batch={batch_id - 1}"
-    if batch_id > 0 and _path_exists(spark, prev):
-        return spark.read.schema(schema).parquet(prev)
-    return spark.createDataFrame([], schema)
+def read_batch_state(spark: SparkSession, state_root: str, batch_id: int, schema: T.StructType | str) -> DataFrame:
+    """What the batch before left for this one; empty for the first batch only.
+
+    A stream whose state is gone must not go on as if it were new: its bars
+    would be wrong without a sign. So missing state is an error.
+    """
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    path = f"{state_root}/batch={batch_id - 1}"
+    if not _path_exists(spark, path):
+        raise FileNotFoundError(f"the stream's state is missing: {path}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def fold_micro_batch(
@@ -226,15 +233,18 @@ def start_bar_stream(
     if mode not in (FINAL, RUNNING):
         raise ValueError(f"mode must be {FINAL!r} or {RUNNING!r}")
     state_root = f"{checkpoint}/fold_state"
+    made: list[str] = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         checked = raw_ticks(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            state = _read_state(spark, state_root, batch_id, by)
-            bars, new_state = fold_micro_batch(checked, state, mode=mode, by=by, size_seconds=size_seconds)
-            bar_records(bars, by).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
-            new_state.write.mode("overwrite").parquet(f"{state_root}/batch={batch_id}")
+            with temporary_tables(spark):
+                state = read_batch_state(spark, state_root, batch_id, state_schema(by))
+                bars, new_state = fold_micro_batch(checked, state, mode=mode, by=by, size_seconds=size_seconds)
+                bar_records(bars, by).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+                new_state.write.mode("overwrite").parquet(f"{state_root}/batch={batch_id}")
+            keep_newest(spark, made, f"{state_root}/batch={batch_id}")
             if publish is not None:
                 publish(spark.read.parquet(f"{output}/batch={batch_id}"))
         finally:

@@ -6,23 +6,58 @@ overwrite, so a replayed batch replaces its own output and nothing repeats.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickfold.functions.bars import MINUTE
-from tickfold.operators.clean import dead_letter_ticks
-from tickfold.plans.feed import ARRIVAL_ORDER, feed_as_ticks
-from tickfold.sources.ticks import FEED_RECORD_SCHEMA, feed_records
-from tickfold.streaming.fold_stream import FINAL, RUNNING, _path_exists, _read_state, bar_records, fold_micro_batch
-
-_POSITION = T.StructType([T.StructField("position", T.StructType([FEED_RECORD_SCHEMA[c] for c in ARRIVAL_ORDER]))])
-
-
-def _position() -> F.Column:
-    return F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
+from tickfold.functions.prices import is_blank
+from tickfold.operators.joins import materialize
+from tickfold.plans.feed import feed_as_ticks
+from tickfold.session import keep_newest, temporary_tables
+from tickfold.sources.ticks import feed_records
+from tickfold.streaming.fold_stream import (
+    FINAL,
+    RUNNING,
+    bar_records,
+    fold_micro_batch,
+    read_batch_state,
+    state_schema,
+)
+
+# Offsets of one topic partition that are looked up together.
+OFFSET_STRETCH = 1 << 16
+
+SEEN_OFFSETS = "topic string, partition int, stretch long, first long, last long"
+
+
+def _offsets(records: DataFrame) -> DataFrame:
+    """Each record's offset as a range of one."""
+    stretch = F.floor(F.col("offset") / OFFSET_STRETCH).alias("stretch")
+    return records.select("topic", "partition", stretch, F.col("offset").alias("first"), F.col("offset").alias("last"))
+
+
+def merge_offsets(ranges: DataFrame) -> DataFrame:
+    """Join offset ranges that overlap or follow each other, within each stretch of a topic partition."""
+    keys = ["topic", "partition", "stretch"]
+    order = Window.partitionBy(*keys).orderBy("first", "last")
+    reach = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.col("first") > reach + 1, F.lit(True)).cast("int")
+    groups = ranges.withColumn("_starts", starts).withColumn("_group", F.sum("_starts").over(order))
+    merged = groups.groupBy(*keys, "_group").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return merged.drop("_group")
+
+
+def unseen_records(records: DataFrame, seen: DataFrame) -> DataFrame:
+    """Records whose offset lies in none of the ``seen`` ranges of their topic partition."""
+    r = records.withColumn("stretch", F.floor(F.col("offset") / OFFSET_STRETCH)).alias("r")
+    s = seen.alias("s")
+    same = [F.col(f"r.{c}") == F.col(f"s.{c}") for c in ("topic", "partition", "stretch")]
+    inside = F.col("r.offset").between(F.col("s.first"), F.col("s.last"))
+    return r.join(s, [*same, inside], "left_anti").drop("stretch")
 
 
 def start_feed_bar_stream(
@@ -32,8 +67,11 @@ def start_feed_bar_stream(
     output: str,
     dead_letters: str | None = None,
     mode: str = FINAL,
+    by: Sequence[str] = (),
     size_seconds: int = MINUTE,
     trigger: dict | None = None,
+    publish: Callable[[DataFrame], None] | None = None,
+    publish_dead_letters: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
     """A bar job over a stream of Kafka-shaped records.
 
@@ -43,10 +81,17 @@ def start_feed_bar_stream(
     :func:`tickfold.streaming.fold_stream.read_latest_bars`; blank records
     are dropped, so ``dead_letters`` must not be given).
 
-    Records must arrive in ascending (timestamp, partition, offset). A record
-    is new when its position is beyond the largest position of earlier
-    batches, so a repeated capture arriving in a later batch is dropped with a
-    one-row state; copies inside a batch are dropped by the batch plan.
+    A record is new unless its (topic, partition, offset) was read before;
+    the offsets seen are kept as merged ranges. So a repeated capture is
+    dropped whenever it arrives, and a record of a slow partition is kept even
+    if its time lies before those of earlier batches. Within a batch, records
+    count in ascending (timestamp, partition, offset).
+
+    Dead letters are the blank records with all their columns unchanged.
+    ``by`` makes each key a series of its own. ``publish`` and
+    ``publish_dead_letters``, if given, are called with each micro-batch's
+    written bars and dead letters, for instance to send them to topics with
+    :func:`tickfold.sources.sinks.write_kafka`; a replayed batch publishes again.
     """
     if mode not in (FINAL, RUNNING):
         raise ValueError(f"mode must be {FINAL!r} or {RUNNING!r}")
@@ -55,40 +100,32 @@ def start_feed_bar_stream(
     if mode == RUNNING and dead_letters is not None:
         raise ValueError("the running job drops blank records; it has no dead-letter destination")
     state_root = f"{checkpoint}/fold_state"
-    position_root = f"{checkpoint}/feed_position"
+    seen_root = f"{checkpoint}/seen_offsets"
+    states: list[str] = []
+    offsets: list[str] = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = f"{position_root}/batch={batch_id - 1}"
-        checked = feed_records(batch)
-        if batch_id > 0 and _path_exists(spark, prev):
-            seen = spark.read.schema(_POSITION).parquet(prev).withColumn("_one", F.lit(1))
-            checked = (
-                checked.withColumn("_one", F.lit(1))
-                .join(F.broadcast(seen), on="_one", how="left")
-                .where(F.col("position").isNull() | (_position() > F.col("position")))
-                .drop("_one", "position")
-            )
-        fresh = checked.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            # The arrival seq comes from a range sort sampled per Spark job;
-            # the fold runs several jobs, so the ordered batch is written once.
-            ordered = f"{checkpoint}/feed_ticks/batch={batch_id}"
-            feed_as_ticks(fresh).write.mode("overwrite").parquet(ordered)
-            ticks = spark.read.parquet(ordered)
-            state = _read_state(spark, state_root, batch_id, ())
-            bars, new_state = fold_micro_batch(ticks, state, mode=mode, size_seconds=size_seconds)
-            bar_records(bars, ()).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        with temporary_tables(spark):
+            seen = read_batch_state(spark, seen_root, batch_id, SEEN_OFFSETS)
+            # Read by several jobs below, and the arrival seq is numbered anew by each: both are written once.
+            fresh = materialize(unseen_records(feed_records(batch), seen).distinct(), "feed_records")
+            ticks = materialize(feed_as_ticks(fresh), "feed_ticks")
+            state = read_batch_state(spark, state_root, batch_id, state_schema(by))
+            bars, new_state = fold_micro_batch(ticks, state, mode=mode, by=by, size_seconds=size_seconds)
+            bar_records(bars, by).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
             if dead_letters is not None:
-                dead_letter_ticks(ticks).write.mode("overwrite").parquet(f"{dead_letters}/batch={batch_id}")
+                blank = fresh.where(is_blank(F.col("value").cast("string")))
+                blank.write.mode("overwrite").parquet(f"{dead_letters}/batch={batch_id}")
             new_state.write.mode("overwrite").parquet(f"{state_root}/batch={batch_id}")
-            newest = fresh.agg(F.max(_position()).alias("position"))
-            if batch_id > 0 and _path_exists(spark, prev):
-                old = spark.read.schema(_POSITION).parquet(prev)
-                newest = newest.unionByName(old).agg(F.max("position").alias("position"))
-            newest.write.mode("overwrite").parquet(f"{position_root}/batch={batch_id}")
-        finally:
-            fresh.unpersist()
+            merged = merge_offsets(seen.unionByName(_offsets(fresh)))
+            merged.write.mode("overwrite").parquet(f"{seen_root}/batch={batch_id}")
+            keep_newest(spark, states, f"{state_root}/batch={batch_id}")
+            keep_newest(spark, offsets, f"{seen_root}/batch={batch_id}")
+            if publish is not None:
+                publish(spark.read.parquet(f"{output}/batch={batch_id}"))
+            if publish_dead_letters is not None and dead_letters is not None:
+                publish_dead_letters(spark.read.parquet(f"{dead_letters}/batch={batch_id}"))
 
     return (
         records.writeStream.foreachBatch(handle)
@@ -112,7 +149,6 @@ def start_changelog_upsert_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         latest = (
             batch.where(F.col("key").isNotNull())
-            .distinct()
             .groupBy("key")
             .agg(
                 F.max("offset").alias("offset"),
