@@ -55,6 +55,12 @@ COMMON_DOCUMENTS = 0.0005
 # Sets that are still unconnected meet in pairs under signatures that at most so many have.
 FEW = 40
 
+# 64-bit words in the parity map of a shingle set.
+PARITY_WORDS = 8
+
+# Cells in which shingles are counted to tell rare from common ones.
+LOAD_CELLS = 1 << 20
+
 
 @dataclass(frozen=True)
 class Band:
@@ -234,39 +240,68 @@ def similar_pairs(pairs: DataFrame, documents: DataFrame, size: int, percent: in
     return joined.mapInArrow(check, "a long, b long")
 
 
+def _shingle_loads(documents: DataFrame, size: int) -> np.ndarray:
+    """How many shingles of all ``documents`` fall into each of ``LOAD_CELLS`` cells."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loads = np.zeros(LOAD_CELLS, dtype=np.int64)
+        for piece in slices(batches):
+            for own in shingle_sets(split_words(piece.column("text"), NOT_SPACE), size):
+                np.add.at(loads, own % LOAD_CELLS, 1)
+        cells = np.flatnonzero(loads)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(loads[cells])], names=["cell", "held"])
+
+    cells = documents.select("text").mapInArrow(count, "cell long, held long").groupBy("cell").agg(F.sum("held").alias("held"))
+    found = cells.toArrow()
+    loads = np.zeros(LOAD_CELLS, dtype=np.int64)
+    loads[found.column("cell").to_numpy()] = found.column("held").to_numpy()
+    return loads
+
+
 def _rare_shingle_pairs(documents: DataFrame, labels: DataFrame, size: int, percent: int) -> DataFrame:
     """All pairs (a, b) of ``documents`` with different labels that may be similar, by their rarest shingles.
 
-    Of ``n`` shingles, a similar set holds all but a few. So it holds one of the
-    rarest few, whatever they are; the smaller set of a pair needs fewer of them.
+    Of ``n`` shingles, a similar set holds all but a few. So the first few of
+    both sets, in any order that is the same for all sets, have one in common.
+    Shingles of little used cells come first, so few unrelated sets meet. The
+    table of cells has a fixed size; where many shingles share each cell, more
+    sets meet, but none is missed.
+
+    Each set also has a parity map: a shingle flips one of its bits. Every bit in
+    which two maps differ stands for at least one shingle that only one set
+    holds, so pairs whose maps differ in too many bits are not similar.
     """
+    loads = documents.sparkSession.sparkContext.broadcast(_shingle_loads(documents, size))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches):
-            sets = list(shingle_sets(split_words(piece.column("text"), NOT_SPACE), size))
-            held = [len(own) for own in sets]
-            columns = [np.concatenate(sets).view(np.int64), np.repeat(_ids(piece), held), np.repeat(held, held)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["shingle", "doc_id", "n"])
-
-    rows = documents.select("doc_id", "text").mapInArrow(read, "shingle long, doc_id long, n long")
-    rows = materialize(rows.distinct(), "open-shingles")
-    shared = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    # Shingles of one document come first and are only counted; the others follow by how many hold them.
-    alone = rows.groupBy("doc_id", "n").agg(F.count(F.lit(1)).alias("all"))
-    rows = rows.join(shared, "shingle")
-    place = F.row_number().over(Window.partitionBy("doc_id", "n").orderBy("holders", "shingle"))
-    rows = rows.withColumn("place", place)
-    common = rows.groupBy("doc_id", "n").agg(F.count(F.lit(1)).alias("common"))
-    alone = alone.join(common, ["doc_id", "n"]).select("doc_id", "n", (F.col("all") - F.col("common")).alias("alone"))
-    rows = rows.join(alone, ["doc_id", "n"]).withColumn("place", F.col("place") + F.col("alone"))
-    rows = rows.where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100 - 1e-9) + 1)
-    rows = materialize(rows.join(labels, "doc_id").select("shingle", "doc_id", "n", "place", "label"), "rare-shingles")
-    other = rows.toDF("shingle", "other", "n_other", "place_other", "label_other")
+            first, places, held, maps = [], [], [], []
+            for own in shingle_sets(split_words(piece.column("text"), NOT_SPACE), size):
+                n = len(own)
+                order = np.lexsort((own, loads.value[own % LOAD_CELLS]))
+                first.append(own[order[: n + n * -percent // 100 + 1]])
+                places.append(np.arange(1, len(first[-1]) + 1))
+                held.append(n)
+                odd = np.bincount((own >> np.uint64(32)) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS) % 2
+                maps.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+            kept = [len(some) for some in first]
+            numbers = [np.concatenate(first).view(np.int64), np.repeat(_ids(piece), kept), np.repeat(held, kept), np.concatenate(places)]
+            words = pa.array(np.repeat(np.array(maps), kept, axis=0).ravel(), pa.int64())
+            starts = pa.array(np.arange(sum(kept) + 1) * PARITY_WORDS, pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(c, pa.int64()) for c in numbers), pa.ListArray.from_arrays(starts, words)],
+                names=["shingle", "doc_id", "n", "place", "map"],
+            )
+
+    rows = documents.select("doc_id", "text").mapInArrow(read, "shingle long, doc_id long, n long, place long, map array<long>")
+    rows = materialize(rows.join(labels, "doc_id").select("shingle", "doc_id", "n", "place", "label", "map"), "rare-shingles")
+    other = rows.toDF("shingle", "other", "n_other", "place_other", "label_other", "map_other")
     # From the first shingle that two sets share, enough of each must be left for what they have to share.
     left = "least(n - place, n_other - place_other) + 1"
-    met = rows.join(other, "shingle").where(
-        F.expr(f"label < label_other and {left} >= (n + n_other) * {percent / (100 + percent)} - 1e-9")
-    )
+    share = f"(n + n_other) * {percent / (100 + percent)} - 1e-9"
+    differ = " + ".join(f"bit_count(map[{i}] ^ map_other[{i}])" for i in range(PARITY_WORDS))
+    similar = F.expr(f"label < label_other and {left} >= {share} and n + n_other - ({differ}) >= 2 * ({share})")
+    met = rows.join(other, "shingle").where(similar)
     return met.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
 
 
