@@ -77,40 +77,30 @@ def running_fold(
     first tick and a NaN price set neither, and after a NaN open no tick sets
     one.
 
-    One blocked scan (so a hot window is spread over many tasks) carries four
-    running values: the high and low of the earlier ticks, and the smallest
-    (seq, price) pair of all ticks so far and of the zero prices so far, which
-    give the open and the first zero. When the high or low so far is zero,
-    that zero reached it first, so the first zero so far is the one to print.
+    Each tick comes with its window's ``first_seq``, ``first_price`` and
+    ``first_zero`` (:func:`tickfold.operators.lateness.closing_table`), which give
+    the open and the sign of a zero: when the high or low so far is zero, the
+    window's first zero is the one that reached it. What is left is one blocked
+    scan of two numbers, the high and low of the earlier ticks. It counts
+    positions from the window's start, so a quiet window is a single block and
+    a hot one is spread over many tasks.
     """
-    p = F.col(price)
-    t = ticks.withColumn("_p", _not_nan(price)).withColumn(
-        "_first", F.struct(F.col(order).alias("seq"), p.alias("price"))
-    ).withColumn("_first_zero", F.when(p == F.lit(0.0), F.col("_first")))
-    scanned = running_extremes(
-        t,
+    counted = ticks.withColumn("_p", _not_nan(price)).withColumn("_position", F.col(order) - F.col("first_seq"))
+    j = running_extremes(
+        counted,
         window_keys,
-        order,
-        [
-            Running("_prev_hi", "max", "_p"),
-            Running("_prev_lo", "min", "_p"),
-            Running("_prev_first", "min", "_first"),
-            Running("_prev_zero", "min", "_first_zero"),
-        ],
+        "_position",
+        [Running("_prev_hi", "max", "_p"), Running("_prev_lo", "min", "_p")],
         exclusive=True,
-    )
-    first = F.least(F.col("_prev_first"), F.col("_first"))
-    zero = F.least(F.col("_prev_zero"), F.col("_first_zero"))
-    j = scanned.withColumn("open", first.getField("price")).withColumn("_zero_w", zero.getField("price"))
+    ).withColumn("open", F.col("first_price"))
     hi_incl = F.greatest(F.col("_prev_hi"), F.col("_p"))
     lo_incl = F.least(F.col("_prev_lo"), F.col("_p"))
-    is_first = F.col("_prev_first").isNull()
-    can_flag = ~is_first & ~F.isnan("open") & ~F.isnan(price)
+    can_flag = (F.col("_position") > 0) & ~F.isnan("open") & ~F.isnan(price)
     return (
-        j.withColumn("high", _finish(F.col("open"), hi_incl, F.col("_zero_w")))
-        .withColumn("low", _finish(F.col("open"), lo_incl, F.col("_zero_w")))
+        j.withColumn("high", _finish(F.col("open"), hi_incl, F.col("first_zero")))
+        .withColumn("low", _finish(F.col("open"), lo_incl, F.col("first_zero")))
         .withColumn("close", F.col(price))
         .withColumn("new_high", F.coalesce(can_flag & (F.col(price) > round6("_prev_hi")), F.lit(False)))
         .withColumn("new_low", F.coalesce(can_flag & (F.col(price) < round6("_prev_lo")), F.lit(False)))
-        .drop("_p", "_first", "_first_zero", "_prev_hi", "_prev_lo", "_prev_first", "_prev_zero", "_zero_w")
+        .drop("_p", "_position", "_prev_hi", "_prev_lo")
     )

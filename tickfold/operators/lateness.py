@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tickfold.functions.bars import MINUTE, window_end, window_index, window_start
 from tickfold.operators.joins import join_by_size, materialize
-from tickfold.operators.scan import Running, running_extremes
+from tickfold.operators.scan import BLOCK_BITS, SERIES_BLOCK_BITS, Running, running_extremes
 
 # Non-null stand-ins for a nullable series key: the text (empty for null)
 # and a null flag, so that a null key forms its own series in joins too.
@@ -68,14 +68,21 @@ class ClosingTable:
     rows: int
 
 
-def closing_table(cand: DataFrame, seg: Sequence[str], size_seconds: int = MINUTE) -> ClosingTable:
+# What a running fold needs of a window before its first tick is read (see operators.fold.running_fold).
+OPENING_PRICES = ("first_price", "first_zero")
+
+
+def closing_table(
+    cand: DataFrame, seg: Sequence[str], size_seconds: int = MINUTE, opening_prices: bool = False
+) -> ClosingTable:
     """One row per series and window holding a candidate.
 
     Columns: the segment columns, ``window_start``, ``first_seq`` (lowest seq
     of the window's candidates), ``max_ts`` (largest candidate ts) and
     ``close_seq`` (lowest first_seq of the series' later windows, null for the
     newest window). Built by a partial aggregation and a suffix minimum over
-    windows in descending order.
+    windows in descending order. With ``opening_prices`` it also has the price of
+    the window's first candidate, and of the first one that equals zero.
 
     The per-window rows are written once (the only pass over the ticks); one
     aggregate over them gives both the row count, which decides the join
@@ -83,8 +90,12 @@ def closing_table(cand: DataFrame, seg: Sequence[str], size_seconds: int = MINUT
     minimum is left as a plan over the written rows: it is cheap to rerun
     where the table is used more than once.
     """
+    zero_seq = F.when(F.col("price") == F.lit(0.0), F.col("seq")) if opening_prices else None
+    prices = [F.min_by("price", "seq"), F.min_by("price", zero_seq)] if opening_prices else []
     per_window = cand.groupBy(*seg, WINDOW_START).agg(
-        F.min("seq").alias("first_seq"), F.max("ts").alias("max_ts")
+        F.min("seq").alias("first_seq"),
+        F.max("ts").alias("max_ts"),
+        *[price.alias(name) for price, name in zip(prices, OPENING_PRICES)],
     )
     per_window = materialize(per_window.withColumn("_desc", -window_index(WINDOW_START, size_seconds)))
     rows, lo, hi = per_window.agg(F.count(F.lit(1)), F.min("_desc"), F.max("_desc")).first()
@@ -117,7 +128,8 @@ def mark_late(
     cand = cand if WINDOW_START in cand.columns else with_window(cand, size_seconds)
     if closing is None:
         closing = closing_table(cand, seg, size_seconds)
-    table = closing.table.select(*seg, WINDOW_START, "first_seq", "close_seq")
+    prices = [c for c in OPENING_PRICES if c in closing.table.columns]
+    table = closing.table.select(*seg, WINDOW_START, "first_seq", "close_seq", *prices)
     joined = join_by_size(cand, table, on=[*seg, WINDOW_START], written=True, spread="seq")
     return joined.withColumn("late", late_condition()).withColumn("closed", F.col("close_seq").isNotNull())
 
@@ -125,7 +137,8 @@ def mark_late(
 def with_stream_time(cand: DataFrame, seg: Sequence[str], size_seconds: int = MINUTE) -> DataFrame:
     """Add ``window_start``, ``stream_time`` (largest ts of earlier candidates) and ``late``."""
     cand = cand if WINDOW_START in cand.columns else with_window(cand, size_seconds)
-    out = running_extremes(cand, seg, "seq", [Running("stream_time", "max", "ts")], exclusive=True)
+    bits = SERIES_BLOCK_BITS if seg else BLOCK_BITS
+    out = running_extremes(cand, seg, "seq", [Running("stream_time", "max", "ts")], exclusive=True, block_bits=bits)
     return out.withColumn(
         "late",
         F.coalesce(window_end(WINDOW_START, size_seconds) <= F.col("stream_time"), F.lit(False)),

@@ -31,6 +31,9 @@ from pyspark.sql import functions as F
 from tickfold.operators.joins import materialize
 
 BLOCK_BITS = 12
+# One series among many has few of any 4,096 positions of a log, so its blocks are
+# longer; else there would be nearly as many blocks as rows. A block still holds at most 2^18 rows.
+SERIES_BLOCK_BITS = 18
 # A level whose position range fits in this many bits is scanned directly,
 # one window partition per series: at most about a million rows per task
 # (for per-window tables, two years of one-minute windows).

@@ -31,7 +31,7 @@ def running_bars(ticks: DataFrame, size_seconds: int = MINUTE, by: Sequence[str]
     Pooled series by default; with ``by=("key",)`` each key is its own series
     (its own clock and its own bars) and a ``series`` column comes first.
     """
-    r = running_rules(ticks, by, size_seconds)
+    r = run_rules(ticks, by, size_seconds, parsed_prices, opening_prices=True)
     kept = r.marked.where(~F.col("late"))
     rolled = running_fold(kept, [*r.seg, WINDOW_START])
     return rolled.select(
@@ -46,7 +46,7 @@ def running_bars(ticks: DataFrame, size_seconds: int = MINUTE, by: Sequence[str]
 
 def new_extreme_ticks(ticks: DataFrame, size_seconds: int = MINUTE) -> DataFrame:
     """Ticks that set a new high or a new low within their window."""
-    r = running_rules(ticks, (), size_seconds)
+    r = run_rules(ticks, (), size_seconds, parsed_prices, opening_prices=True)
     kept = r.marked.where(~F.col("late"))
     rolled = running_fold(kept, [WINDOW_START])
     return rolled.where(F.col("new_high") | F.col("new_low")).select(

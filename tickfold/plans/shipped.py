@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tickfold.functions.bars import MINUTE, encode_bar, utc_date, window_end, window_label
 from tickfold.operators.clean import positive_prices, reject_reason, with_price
 from tickfold.operators.fold import fold_bars
-from tickfold.operators.joins import join_by_size, materialize
+from tickfold.operators.joins import join_by_size
 from tickfold.operators.lateness import (
     SERIES_NULL,
     SERIES_TEXT,
@@ -65,15 +65,17 @@ def run_rules(
     by: Sequence[str] = (),
     size_seconds: int = MINUTE,
     candidate_rule=positive_prices,
+    opening_prices: bool = False,
 ) -> FoldResult:
     """Apply lateness and closing to the candidates and fold the kept ticks.
 
     ``candidate_rule`` picks the ticks that take part in the clock: the shipped
     job uses :func:`positive_prices`, the running job all parsed prices.
+    ``opening_prices`` adds what a running fold needs to ``marked``.
     """
     seg = series_columns(by)
     cand = candidates(ticks, by, size_seconds, candidate_rule)
-    closing = closing_table(cand, seg, size_seconds)
+    closing = closing_table(cand, seg, size_seconds, opening_prices)
     marked = mark_late(cand, seg, size_seconds, closing=closing)
     kept = marked.where(~F.col("late"))
     bars = fold_bars(kept, [*seg, WINDOW_START, "closed"])
@@ -121,15 +123,16 @@ def retained_bars(
 ) -> DataFrame:
     """Bars whose window starts within the retention period before the newest kept tick.
 
-    The newest kept tick time is the largest per-window ``max_ts`` of the
-    bars: a global aggregate over the small bar table, exactly one row, which
-    is broadcast back to it.
+    The newest candidate is never late, so its time is known from the per-window
+    table. Only ticks after the cutoff are then read again and folded: the
+    cutoff is a plain value, which the scan uses to skip older row groups.
     """
-    r = run_rules(ticks, (), size_seconds)
-    bars = materialize(r.bars, "bars")
-    kept_max = bars.agg(F.max("max_ts").alias("_newest")).withColumn("_one", F.lit(1))
-    bars = bars.withColumn("_one", F.lit(1)).join(F.broadcast(kept_max), on="_one")
-    cutoff = F.timestamp_micros(F.unix_micros("_newest") - F.lit(retention_seconds * 1_000_000))
+    closing = closing_table(candidates(ticks, (), size_seconds, positive_prices), [], size_seconds)
+    newest = closing.table.agg(F.unix_micros(F.max("max_ts"))).first()[0]
+    cutoff = F.timestamp_micros(F.lit((newest or 0) - retention_seconds * 1_000_000))
+    recent = candidates(ticks.where(F.col("ts") > cutoff), (), size_seconds, positive_prices)
+    kept = mark_late(recent, [], size_seconds, closing=closing).where(~F.col("late"))
+    bars = fold_bars(kept, [WINDOW_START, "closed"])
     return bars.where(F.col(WINDOW_START) > cutoff).select(
         F.col(WINDOW_START), "open", "high", "low", "close", (~F.col("closed")).alias("is_open")
     )
