@@ -28,20 +28,39 @@ def _not_nan(price: str) -> Column:
     return F.when(~F.isnan(price), F.col(price))
 
 
-def fold_aggregates(price: str = "price", order: str = "seq") -> list[Column]:
-    """Aggregate expressions of the fold; finish with :func:`finish_fold`."""
+def fold_aggregates(price: str = "price", order: str = "seq", prefix: str = "") -> list[Column]:
+    """Aggregate expressions of the fold; finish with :func:`finish_fold`.
+
+    The parts of a window, however its ticks are dealt out, merge by :func:`merge_folds`.
+    """
     p = F.col(price)
+    # The first tick equal to zero, so that a zero high or low keeps the sign
+    # of the zero that reached it first.
+    zero_seq = F.when(p == F.lit(0.0), F.col(order))
+    columns = {
+        "open": F.min_by(p, F.col(order)),
+        "close": F.max_by(p, F.col(order)),
+        "_hi": F.max(_not_nan(price)),
+        "_lo": F.min(_not_nan(price)),
+        "_zero": F.min_by(p, zero_seq),
+        "open_seq": F.min(order),
+        "close_seq_in_window": F.max(order),
+        "zero_seq": F.min(zero_seq),
+    }
+    return [column.alias(f"{prefix}{name}") for name, column in columns.items()]
+
+
+def merge_folds() -> list[Column]:
+    """Aggregate expressions that fold the parts of a window, made by :func:`fold_aggregates`, into one."""
     return [
-        F.min_by(p, F.col(order)).alias("open"),
-        F.max_by(p, F.col(order)).alias("close"),
-        F.max(_not_nan(price)).alias("_hi"),
-        F.min(_not_nan(price)).alias("_lo"),
-        # Price of the first tick equal to zero, so that a zero high or low
-        # keeps the sign of the zero that reached it first.
-        F.min_by(p, F.when(p == F.lit(0.0), F.col(order))).alias("_zero"),
-        F.min(order).alias("open_seq"),
-        F.max(order).alias("close_seq_in_window"),
-        F.max("ts").alias("max_ts"),
+        F.min_by("open", "open_seq").alias("open"),
+        F.max_by("close", "close_seq_in_window").alias("close"),
+        F.max("_hi").alias("_hi"),
+        F.min("_lo").alias("_lo"),
+        F.min_by("_zero", "zero_seq").alias("_zero"),
+        F.min("open_seq").alias("open_seq"),
+        F.max("close_seq_in_window").alias("close_seq_in_window"),
+        F.min("zero_seq").alias("zero_seq"),
     ]
 
 
@@ -49,12 +68,13 @@ def _finish(open_: Column, extreme: Column, zero: Column) -> Column:
     return F.when(F.isnan(open_), F.lit(float("nan"))).when(extreme == F.lit(0.0), zero).otherwise(extreme)
 
 
-def finish_fold(df: DataFrame) -> DataFrame:
+def finish_fold(df: DataFrame, prefix: str = "") -> DataFrame:
     """Turn the raw aggregate columns into open, high, low, close."""
+    open_, hi, lo, zero = (F.col(f"{prefix}{c}") for c in ("open", "_hi", "_lo", "_zero"))
     return (
-        df.withColumn("high", _finish(F.col("open"), F.col("_hi"), F.col("_zero")))
-        .withColumn("low", _finish(F.col("open"), F.col("_lo"), F.col("_zero")))
-        .drop("_hi", "_lo", "_zero")
+        df.withColumn(f"{prefix}high", _finish(open_, hi, zero))
+        .withColumn(f"{prefix}low", _finish(open_, lo, zero))
+        .drop(*[f"{prefix}{c}" for c in ("_hi", "_lo", "_zero")])
     )
 
 

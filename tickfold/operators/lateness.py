@@ -39,18 +39,17 @@ WINDOW_START = "window_start"
 
 
 def series_columns(by: Sequence[str]) -> list[str]:
-    """Internal non-null segment columns for a series key (none when pooled)."""
-    if not by:
-        return []
-    if len(by) != 1:
-        raise ValueError("a series is chosen by one key column")
-    return [SERIES_TEXT, SERIES_NULL]
+    """Internal non-null segment columns for a series key (none when pooled).
+
+    Only the last column of ``by`` may hold nulls.
+    """
+    return [*by[:-1], SERIES_TEXT, SERIES_NULL] if by else []
 
 
 def with_series(df: DataFrame, by: Sequence[str]) -> DataFrame:
     if not by:
         return df
-    (key,) = by
+    key = by[-1]
     return df.withColumn(SERIES_TEXT, F.coalesce(F.col(key), F.lit(""))).withColumn(
         SERIES_NULL, F.col(key).isNull()
     )

@@ -20,7 +20,7 @@ from tickfold.operators.clean import parsed_prices, positive_prices
 from tickfold.operators.fold import fold_bars
 from tickfold.operators.joins import materialize
 from tickfold.operators.lateness import WINDOW_START, with_window
-from tickfold.plans import barlog, monitoring, running, shipped
+from tickfold.plans import barlog, charts, monitoring, running, shipped
 from tickfold.plans.feed import feed_as_ticks
 from tickfold.plans.feed import feed_ticks as decode_feed
 from tickfold.session import scratch_path, temporary_tables
@@ -206,6 +206,37 @@ def symbol_tick_outcome_counts(spark: SparkSession, base: str) -> DataFrame:
     return shipped.tick_outcome_counts(_ticks(spark, base), by=("key",))
 
 
+# -- charts and reviews -------------------------------------------------------
+
+
+def continuous_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Closed one-minute bars per instrument without gaps: the last close is carried forward."""
+    return charts.continuous_bars(charts.closed_bars(_ticks(spark, base)))
+
+
+def timeframe_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Five-minute, hourly and daily bars per instrument, from its closed one-minute bars."""
+    return charts.timeframe_bars(charts.closed_bars(_ticks(spark, base)))
+
+
+def restated_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Bars per instrument in order of time with late ticks, beside those published first."""
+    return charts.restated_bars(_ticks(spark, base))
+
+
+def grace_periods(spark: SparkSession, base: str) -> DataFrame:
+    """Late ticks and wrong bars that would remain under each of several grace periods."""
+    return monitoring.grace_periods(_ticks(spark, base))
+
+
+def price_spikes(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
+    """Ticks far off their instrument's usual price, written to a quarantine folder."""
+    out = quarantine or scratch_path(spark, "price_spikes")
+    with temporary_tables(spark):
+        write_records(monitoring.price_spikes(_ticks(spark, base)), out)
+    return spark.read.parquet(out)
+
+
 # -- the running job ----------------------------------------------------------
 
 
@@ -355,3 +386,12 @@ def published_bar_audit(spark: SparkSession, base: str) -> DataFrame:
     published = barlog.compacted_bar_changelog(read_bar_updates(spark, f"{base}/bar_records.parquet")).select("key", "value")
     recomputed = running.latest_running_bars(_ticks(spark, base))
     return barlog.audit_bars(published, recomputed)
+
+
+def takeover_bar_store(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """The bars saved in another application's update log, continued with new ticks, written as a table."""
+    out = output or scratch_path(spark, "takeover_bar_store")
+    with temporary_tables(spark):
+        saved = barlog.compacted_bar_changelog(read_bar_updates(spark, f"{base}/bar_records.parquet"))
+        write_records(barlog.continued_bars(saved, _ticks(spark, base)), out)
+    return spark.read.parquet(out)

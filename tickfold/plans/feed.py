@@ -50,3 +50,15 @@ def feed_ticks(records: DataFrame) -> DataFrame:
 def feed_as_ticks(records: DataFrame) -> DataFrame:
     """Feed ticks in the raw tick shape (seq, key, value, ts) for the bar jobs."""
     return feed_ticks(records).select(*RAW_TICK_COLUMNS)
+
+
+def partition_ticks(records: DataFrame) -> DataFrame:
+    """Distinct records as ticks of their topic partition, whose offsets are their arrival order."""
+    return records.select(
+        "topic",
+        "partition",
+        F.col("offset").alias("seq"),
+        F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"),
+        F.col("timestamp").alias("ts"),
+    )

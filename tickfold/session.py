@@ -60,6 +60,12 @@ def keep_newest(spark: SparkSession, made: list[str], path: str, keep: int = 2)
         _delete(spark, made.pop(0))
 
 
+def remove_older(spark: SparkSession, made: dict[int, str], before: int) -> None:
+    """Remove the folders in ``made``, which this run has written, of batches earlier than ``before``."""
+    for batch in [b for b in made if b < before]:
+        _delete(spark, made.pop(batch))
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession):
     """Remove, when the block ends, the folders this thread named inside it.

@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickfold.functions.bars import MINUTE, encode_bar, window_label, window_start
 from tickfold.operators.clean import parsed_prices, positive_prices
-from tickfold.operators.fold import finish_fold
+from tickfold.operators.fold import finish_fold, fold_aggregates, merge_folds
 from tickfold.operators.joins import materialize
 from tickfold.operators.lateness import (
     SERIES_NULL,
@@ -46,7 +46,8 @@ from tickfold.operators.lateness import (
     with_window,
 )
 from tickfold.session import keep_newest, temporary_tables
-from tickfold.sources.ticks import RAW_TICK_SCHEMA, raw_ticks
+from tickfold.sources.ticks import FEED_RECORD_SCHEMA, RAW_TICK_SCHEMA, raw_ticks
+from tickfold.streaming.upserts import write_upserts
 
 FINAL = "final"
 RUNNING = "running"
@@ -55,35 +56,10 @@ _EARLIEST = -(2**63)  # sorts before every seq of the current micro-batch
 _PARTIAL = ("open", "close", "_hi", "_lo", "_zero", "open_seq", "close_seq_in_window", "zero_seq")
 
 
-def _partial_aggregates() -> list:
-    p = F.col("price")
-    return [
-        F.min_by(p, F.col("seq")).alias("open"),
-        F.max_by(p, F.col("seq")).alias("close"),
-        F.max(F.when(~F.isnan(p), p)).alias("_hi"),
-        F.min(F.when(~F.isnan(p), p)).alias("_lo"),
-        F.min_by(p, F.when(p == F.lit(0.0), F.col("seq"))).alias("_zero"),
-        F.min("seq").alias("open_seq"),
-        F.max("seq").alias("close_seq_in_window"),
-        F.min(F.when(p == F.lit(0.0), F.col("seq"))).alias("zero_seq"),
-    ]
-
-
-def _merge_aggregates() -> list:
-    return [
-        F.min_by("open", "open_seq").alias("open"),
-        F.max_by("close", "close_seq_in_window").alias("close"),
-        F.max("_hi").alias("_hi"),
-        F.min("_lo").alias("_lo"),
-        F.min_by("_zero", "zero_seq").alias("_zero"),
-        F.min("open_seq").alias("open_seq"),
-        F.max("close_seq_in_window").alias("close_seq_in_window"),
-        F.min("zero_seq").alias("zero_seq"),
-    ]
-
-
 def state_schema(by: Sequence[str]) -> T.StructType:
-    seg = [T.StructField(SERIES_TEXT, T.StringType()), T.StructField(SERIES_NULL, T.BooleanType())] if by else []
+    seg = [FEED_RECORD_SCHEMA[name] for name in by[:-1]]
+    if by:
+        seg += [T.StructField(SERIES_TEXT, T.StringType()), T.StructField(SERIES_NULL, T.BooleanType())]
     return T.StructType(
         seg
         + [
@@ -156,7 +132,7 @@ def fold_micro_batch(
     closing = closing_rows.table
     kept = marked.where(~F.col("late") & F.col("_fresh"))
 
-    fresh = kept.groupBy(*seg, WINDOW_START).agg(*_partial_aggregates())
+    fresh = kept.groupBy(*seg, WINDOW_START).agg(*fold_aggregates())
     carried = state.select(
         *seg,
         WINDOW_START,
@@ -173,7 +149,7 @@ def fold_micro_batch(
         fresh.withColumn("_touched", F.lit(True))
         .unionByName(carried.withColumn("_touched", F.lit(False)))
         .groupBy(*seg, WINDOW_START)
-        .agg(*_merge_aggregates(), F.max("_touched").alias("_touched"))
+        .agg(*merge_folds(), F.max("_touched").alias("_touched"))
     )
     flags = closing.select(*seg, WINDOW_START, F.col("close_seq").isNotNull().alias("closed"))
     merged = merged.join(flags, on=[*seg, WINDOW_START], how="left")
@@ -200,7 +176,7 @@ def fold_micro_batch(
 
 def bar_records(bars: DataFrame, by: Sequence[str]) -> DataFrame:
     """Emitted bars as key/value records (series first when keyed by series)."""
-    series = [F.when(~F.col(SERIES_NULL), F.col(SERIES_TEXT)).alias("series")] if by else []
+    series = [*by[:-1], F.when(~F.col(SERIES_NULL), F.col(SERIES_TEXT)).alias("series")] if by else []
     return bars.select(
         *series,
         window_label(WINDOW_START).alias("key"),
@@ -209,6 +185,23 @@ def bar_records(bars: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def series_names(by: Sequence[str]) -> list[str]:
+    """The columns that name a series in bar records."""
+    return [*by[:-1], "series"] if by else []
+
+
+def write_bars(
+    records: DataFrame, output: str, batch_id: int, mode: str, by: Sequence[str], made: dict[int, str]
+) -> DataFrame:
+    """Append a micro-batch's bars (final mode) or upsert them (running mode); returns just these bars."""
+    if mode == RUNNING:
+        records = materialize(records, "bars")
+        write_upserts(records, output, batch_id, [*series_names(by), "key"], "batch", made)
+        return records
+    records.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+    return records.sparkSession.read.schema(records.schema).parquet(f"{output}/batch={batch_id}")
+
+
 def start_bar_stream(
     ticks: DataFrame,
     *,
@@ -234,6 +227,7 @@ def start_bar_stream(
         raise ValueError(f"mode must be {FINAL!r} or {RUNNING!r}")
     state_root = f"{checkpoint}/fold_state"
     made: list[str] = []
+    tables: dict[int, str] = {}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -242,11 +236,11 @@ def start_bar_stream(
             with temporary_tables(spark):
                 state = read_batch_state(spark, state_root, batch_id, state_schema(by))
                 bars, new_state = fold_micro_batch(checked, state, mode=mode, by=by, size_seconds=size_seconds)
-                bar_records(bars, by).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+                written = write_bars(bar_records(bars, by), output, batch_id, mode, by, tables)
                 new_state.write.mode("overwrite").parquet(f"{state_root}/batch={batch_id}")
+                if publish is not None:
+                    publish(written)
             keep_newest(spark, made, f"{state_root}/batch={batch_id}")
-            if publish is not None:
-                publish(spark.read.parquet(f"{output}/batch={batch_id}"))
         finally:
             checked.unpersist()
 
@@ -258,8 +252,7 @@ def start_bar_stream(
 
 def read_final_bars(spark: SparkSession, output: str, by: Sequence[str] = ()) -> DataFrame:
     """All bars a final-mode stream has emitted (each closed window once)."""
-    cols = (["series"] if by else []) + ["key", "value"]
-    return spark.read.parquet(output).select(*cols)
+    return spark.read.parquet(output).select(*series_names(by), "key", "value")
 
 
 def read_latest_bars(spark: SparkSession, output: str, by: Sequence[str] = ()) -> DataFrame:
@@ -268,7 +261,7 @@ def read_latest_bars(spark: SparkSession, output: str, by: Sequence[str] = ()) -
     A micro-batch writes at most one row per window, so the row of the
     latest batch is the latest update.
     """
-    keys = (["series"] if by else []) + ["key"]
+    keys = [*series_names(by), "key"]
     updates = spark.read.parquet(output)
     return updates.groupBy(*keys).agg(F.max_by("value", "batch").alias("value"))
 

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickfold.functions.bars import MINUTE
 from tickfold.functions.prices import is_blank
 from tickfold.operators.joins import materialize
-from tickfold.plans.feed import feed_as_ticks
+from tickfold.plans.feed import feed_as_ticks, partition_ticks
 from tickfold.session import keep_newest, temporary_tables
 from tickfold.sources.ticks import feed_records
 from tickfold.streaming.fold_stream import (
@@ -25,8 +25,14 @@ from tickfold.streaming.fold_stream import (
     bar_records,
     fold_micro_batch,
     read_batch_state,
+    read_final_bars,
     state_schema,
+    write_bars,
 )
+from tickfold.streaming.upserts import write_upserts
+
+# Series that keep their partition's own order.
+BY_PARTITION = ("topic", "partition", "key")
 
 # Offsets of one topic partition that are looked up together.
 OFFSET_STRETCH = 1 << 16
@@ -88,7 +94,10 @@ def start_feed_bar_stream(
     count in ascending (timestamp, partition, offset).
 
     Dead letters are the blank records with all their columns unchanged.
-    ``by`` makes each key a series of its own. ``publish`` and
+    ``by=("key",)`` makes each key a series of its own. With ``by=BY_PARTITION`` a
+    series is a key within its partition, and its records count in ascending
+    offset: then the result does not depend on how partitions interleave, as
+    long as each arrives in its own order. ``publish`` and
     ``publish_dead_letters``, if given, are called with each micro-batch's
     written bars and dead letters, for instance to send them to topics with
     :func:`tickfold.sources.sinks.write_kafka`; a replayed batch publishes again.
@@ -103,6 +112,7 @@ def start_feed_bar_stream(
     seen_root = f"{checkpoint}/seen_offsets"
     states: list[str] = []
     offsets: list[str] = []
+    tables: dict[int, str] = {}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -110,10 +120,10 @@ def start_feed_bar_stream(
             seen = read_batch_state(spark, seen_root, batch_id, SEEN_OFFSETS)
             # Read by several jobs below, and the arrival seq is numbered anew by each: both are written once.
             fresh = materialize(unseen_records(feed_records(batch), seen).distinct(), "feed_records")
-            ticks = materialize(feed_as_ticks(fresh), "feed_ticks")
+            ordered = partition_ticks(fresh) if "partition" in by else materialize(feed_as_ticks(fresh), "feed_ticks")
             state = read_batch_state(spark, state_root, batch_id, state_schema(by))
-            bars, new_state = fold_micro_batch(ticks, state, mode=mode, by=by, size_seconds=size_seconds)
-            bar_records(bars, by).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+            bars, new_state = fold_micro_batch(ordered, state, mode=mode, by=by, size_seconds=size_seconds)
+            written = write_bars(bar_records(bars, by), output, batch_id, mode, by, tables)
             if dead_letters is not None:
                 blank = fresh.where(is_blank(F.col("value").cast("string")))
                 blank.write.mode("overwrite").parquet(f"{dead_letters}/batch={batch_id}")
@@ -123,7 +133,7 @@ def start_feed_bar_stream(
             keep_newest(spark, states, f"{state_root}/batch={batch_id}")
             keep_newest(spark, offsets, f"{seen_root}/batch={batch_id}")
             if publish is not None:
-                publish(spark.read.parquet(f"{output}/batch={batch_id}"))
+                publish(written)
             if publish_dead_letters is not None and dead_letters is not None:
                 publish_dead_letters(spark.read.parquet(f"{dead_letters}/batch={batch_id}"))
 
@@ -135,6 +145,21 @@ def start_feed_bar_stream(
     )
 
 
+def read_topic_records(
+    spark: SparkSession, bars: str, dead_letters: str, bar_topic: str, dead_letter_topic: str
+) -> DataFrame:
+    """What a final bar stream has written, as (topic, key, value) records for the two topics named.
+
+    Bars have their text as UTF-8 bytes, dead letters the bytes of their source
+    record. This is the shape that the Kafka sink takes.
+    """
+    encoded = read_final_bars(spark, bars).select(
+        F.lit(bar_topic).alias("topic"), F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value")
+    )
+    blank = spark.read.parquet(dead_letters).select(F.lit(dead_letter_topic).alias("topic"), "key", "value")
+    return encoded.unionByName(blank)
+
+
 def start_changelog_upsert_stream(
     records: DataFrame, *, checkpoint: str, output: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -145,6 +170,7 @@ def start_changelog_upsert_stream(
     (:func:`read_upserted_bars`); replays and repeated captures carry the
     same offsets, so they cannot change it.
     """
+    tables: dict[int, str] = {}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         latest = (
@@ -156,7 +182,7 @@ def start_changelog_upsert_stream(
                 F.max_by(F.col("value").isNull(), F.col("offset")).alias("deleted"),
             )
         )
-        latest.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        write_upserts(latest, output, batch_id, ["key"], "offset", tables)
 
     return (
         records.writeStream.foreachBatch(handle)
