@@ -50,6 +50,11 @@ PLANS = {
         read_bar_records(s, f"{b}/bar_records.parquet")
     ),
     "published_bar_audit": catalog.published_bar_audit,
+    "continuous_bars": catalog.continuous_bars,
+    "timeframe_bars": catalog.timeframe_bars,
+    "restated_bars": catalog.restated_bars,
+    "grace_periods": catalog.grace_periods,
+    "price_spikes": lambda s, b: monitoring.price_spikes(_ticks(s, b)),
 }
 
 
@@ -109,6 +114,17 @@ def test_plan_stays_distributed_and_on_the_jvm(spark, name):
         assert df.count() >= 0
 
 
+@pytest.mark.parametrize("name", ["running_bars", "restated_bars", "timeframe_bars", "grace_periods"])
+def test_ticks_are_aggregated_by_hash(spark, name):
+    """No sort aggregation over an input table: it would sort every tick."""
+    with _static_plans(spark):
+        stack = [PLANS[name](spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan()]
+        while stack:
+            n = stack.pop()
+            assert n.getClass().getSimpleName() != "SortAggregateExec" or not _reads_raw_table(n)
+            stack.extend(_children(n))
+
+
 def test_check_sees_an_unpartitioned_window(spark):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
