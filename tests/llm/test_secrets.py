@@ -57,3 +57,21 @@ def test_weak_parts_need_their_counterpart(spark):
     assert texts == {**{i: t for i, t, _ in rows}, 2: "<secret> <secret> at <secret>"}
     assert without_secrets(documents).columns == documents.columns
     assert without_secrets(documents.limit(0)).count() == 0
+
+
+def test_long_parts_are_near_at_both_ends(spark):
+    rows, expected = [], {}
+    for length in (150, 400, 599, 2000):
+        for gap in (1, 199, 200, 201):
+            token, words = ("Zq3" * length)[:length], ("w " * gap)[: gap - 2]
+            for text, masked in (
+                (f"{token} {words} login: maria", f"<secret> {words} <secret>"),
+                (f"login: maria {words} {token}", f"<secret> {words} <secret>"),
+                (f"https://host.example/{token} {words} token: abcdefg", f"<secret> {words} <secret>"),
+            ):
+                between = len(masked) - 2 * len("<secret>")
+                kept = text if "token:" not in text else text.replace("token: abcdefg", "<secret>")
+                expected[len(rows)] = masked if between <= 200 else kept
+                rows.append((len(rows), text))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in without_secrets(documents).collect()} == expected

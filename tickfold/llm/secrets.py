@@ -84,8 +84,10 @@ def find_secrets(documents: DataFrame, scope: int = SCOPE) -> DataFrame:
     roles = F.element_at(F.array(*(F.lit(role) for _, role, _, _ in KINDS)), F.col("kind") + 1)
     strong = F.col("kind") < len(STRONG)
     placed = parts.withColumn("role", roles)
-    weak = placed.where(~strong).withColumn("stretch", F.floor(F.col("start") / scope))
-    # A part stands in each stretch that its scope touches, so equal stretches find all near parts.
+    # A part stands in each stretch that its scope touches. What lies near a weak part is near its
+    # start or its end, so the stretches of these two find all near parts, however long it is.
+    ends = F.array_distinct(F.array(F.floor(F.col("start") / scope), F.floor(F.col("end") / scope)))
+    weak = placed.where(~strong).withColumn("stretch", F.explode(ends))
     near = placed.select(
         *key,
         F.col("role").alias("other"),
@@ -105,7 +107,7 @@ def find_secrets(documents: DataFrame, scope: int = SCOPE) -> DataFrame:
     weak, near = weak.alias("w"), near.alias("n")
     same = [F.col(f"w.{c}") == F.col(f"n.{c}") for c in (*key, "stretch")]
     linked = weak.join(near, [*same, complementary, close, apart], "left_semi")
-    return parts.where(strong).unionByName(linked.select(*parts.columns))
+    return parts.where(strong).unionByName(linked.select(*parts.columns).distinct())
 
 
 def _text_of(spans: Column) -> Column:
