@@ -45,6 +45,30 @@ def test_filter_returns_count_levels(spark):
     times = (2.0 ** random.uniform(0, 20, 5000)).astype(int)
     model = build_filter(spark.createDataFrame(list(zip(grams.tolist(), times.tolist(), strict=True)), "gram long, times long"))
     found = model.counts(grams.view(np.uint64))
-    assert (found[times == 1] == 0).all()
+    assert (found[times == 1] == 1).mean() > 0.999
     assert np.allclose(found[times > 1], 1.5 * 2.0 ** np.floor(np.log2(times[times > 1])))
     assert (model.counts(random.integers(0, 2**63, 10000).view(np.uint64)) == 0).mean() > 0.999
+
+
+def test_many_frequent_ngrams_leave_room_for_rare_ones(spark):
+    times = F.when(F.col("id") < 1000, 1 + F.col("id") % 2).otherwise(2**40)
+    counts = spark.range(701_000).select(F.xxhash64("id").alias("gram"), times.alias("times"), "id")
+    rare = np.array([r.gram for r in counts.where("id < 1000").collect()])
+    assert (build_filter(counts).counts(rare.view(np.uint64)) > 0).all()
+
+
+def test_same_scores_where_the_filter_stays_a_table(spark, monkeypatch):
+    random.seed(4)
+    vocabulary = [f"w{i}" for i in range(300_000)] + ["w1", "w2"] * 50_000
+    texts = [" ".join(random.choices(vocabulary, k=random.randint(0, 4000))) for _ in range(200)] + [None, "unseen words"]
+    rows = [*enumerate(texts), (0, texts[0]), (None, "w1 w2")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    learn_from = F.coalesce(F.col("doc_id") < 150, F.lit(False))
+    monkeypatch.setattr(language_model, "SLICE_BYTES", 200_000)
+    shared = sorted(map(tuple, score_texts(documents, learn_from).collect()), key=str)
+    monkeypatch.setattr(language_model, "SHARED_FILTER_BYTES", 0)
+    by_slice = sorted(map(tuple, score_texts(documents, learn_from).collect()), key=str)
+    assert len(shared) == len(rows)
+    for one, other in zip(shared, by_slice, strict=True):
+        assert one[:4] == other[:4]
+        assert np.allclose(one[4:], other[4:])

@@ -5,10 +5,10 @@ of a count is its level, the number of its binary digits. The filter holds each
 n-gram once per level, so repeated membership probes, level by level, give the
 level back; n-grams it does not hold are almost always answered with none.
 
-The filter has a fixed size, which bounds what travels to the workers. N-grams
-seen once are never held, and where the corpus has more frequent ones than fit,
-the least frequent levels are left out. It is built in slices on the executors,
-each n-gram's bits lying in one slice.
+The filter grows with the corpus and holds every n-gram, those seen once
+included. It is built in slices on the executors, each n-gram's bits lying in
+one slice. A filter of moderate size travels to the workers. A larger one stays
+a table of slices, and the texts' n-grams are sent to their slices instead.
 
 Beside the model's score, every text gets an exact base score from smoothed
 word counts. The most frequent words' counts travel to the workers; all others
@@ -26,13 +26,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.llm.words import NOT_SPACE, codes, mix, slices, split_words
+from tickfold.llm.words import NOT_SPACE, SLICE_BYTES, codes, mix, slices, split_words
 from tickfold.operators.joins import materialize
 
-FILTER_BITS = 2**28
+# Each slice of the filter has 2 to this power bits.
 SLICE_BITS = 22
 PROBES = 4
-BITS_PER_ENTRY = 10
+BITS_PER_ENTRY = 16
+
+# The largest filter that travels to the workers, each of which holds a copy.
+SHARED_FILTER_BYTES = 128 << 20
 
 # How much of a probability comes from the word before, where the model knows it.
 PAIR_SHARE = 0.6
@@ -91,64 +94,130 @@ def ngram_counts(texts: DataFrame) -> DataFrame:
 
 @dataclass
 class CountFilter:
-    """Quantised n-gram counts; ``lowest`` is the least frequent level held."""
+    """Quantised n-gram counts in ``bits``, all slices one after the other."""
 
     bits: np.ndarray
-    lowest: int
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
         """The middle of each n-gram's count level, 0 for those not held."""
-        level = np.zeros(len(grams), dtype=np.int64)
-        left = np.arange(len(grams))
-        for step in range(64 - self.lowest):
-            held = np.ones(len(left), dtype=bool)
-            for place in _places(grams[left], step):
-                held &= (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            left = left[held]
-            if not len(left):
-                break
-            level[left] += 1
-        return np.where(level > 0, 1.5 * 2.0 ** (level + self.lowest - 2), 0.0)
+        number = _slice_of(grams, len(self.bits) * 8 >> SLICE_BITS)
+        return level_counts(self.bits, grams, number << np.uint64(SLICE_BITS))
+
+
+def level_counts(bits: np.ndarray, grams: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The middle of each n-gram's count level, whose slice begins at bit ``first`` of ``bits``."""
+    level = np.zeros(len(grams), dtype=np.int64)
+    left = np.arange(len(grams))
+    for step in range(64):
+        held = np.ones(len(left), dtype=bool)
+        for place in _places(grams[left], step):
+            place |= first[left]
+            held &= (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        left = left[held]
+        if not len(left):
+            break
+        level[left] += 1
+    return np.where(level > 1, 1.5 * 2.0 ** (level - 1), level)
+
+
+def _slice_of(grams: np.ndarray, count: int) -> np.ndarray:
+    """The number of each n-gram's slice in a filter of ``count`` slices."""
+    return (grams >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
 
 
 def _places(grams: np.ndarray, step: int) -> Iterator[np.ndarray]:
-    """The bit positions of n-grams' entries for one level, all within the n-gram's slice."""
-    first = grams >> np.uint64(64 - (FILTER_BITS.bit_length() - 1 - SLICE_BITS)) << np.uint64(SLICE_BITS)
+    """The bit positions of n-grams' entries for one level, within the n-gram's slice."""
     own = mix(grams ^ _LEVELS[step])
     jump = own >> np.uint64(40) | np.uint64(1)
     for probe in range(PROBES):
-        yield first | (own + np.uint64(probe) * jump) & np.uint64((1 << SLICE_BITS) - 1)
+        yield (own + np.uint64(probe) * jump) & np.uint64((1 << SLICE_BITS) - 1)
 
 
-def build_filter(counts: DataFrame) -> CountFilter:
-    """Put the most frequent n-grams of ``counts`` into a filter, as many levels as fit."""
+def filter_slices(counts: DataFrame) -> tuple[int, DataFrame]:
+    """How many slices hold all n-grams of ``counts``, and (number, bits) of those that are not empty."""
     level = (F.floor(F.log2("times") + 1e-9) + 1).cast("int")
-    grams = counts.where("times > 1").select("gram", level.alias("level"))
-    sizes = {row.level: row["count"] for row in grams.groupBy("level").count().collect()}
-    lowest = next(
-        low
-        for low in range(2, 66)
-        if sum(n * (level - low + 1) for level, n in sizes.items() if level >= low) <= FILTER_BITS // BITS_PER_ENTRY
-    )
-    prefix = FILTER_BITS.bit_length() - 1 - SLICE_BITS
-    width = 1 << SLICE_BITS
+    grams = counts.select("gram", level.alias("level"))
+    entries = grams.agg(F.sum("level")).first()[0] or 0
+    count = (entries * BITS_PER_ENTRY >> SLICE_BITS) + 1
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         own = rows.gram.to_numpy().view(np.uint64)
-        number = int(own[0] >> np.uint64(64 - prefix))
-        held = np.zeros(width, dtype=bool)
-        depth = rows.level.to_numpy() - lowest + 1
+        held = np.zeros(1 << SLICE_BITS, dtype=bool)
+        depth = rows.level.to_numpy()
         for step in range(int(depth.max())):
             for place in _places(own[depth > step], step):
-                held[(place & np.uint64(width - 1)).astype(np.int64)] = True
+                held[place.astype(np.int64)] = True
+        number = int(_slice_of(own[:1], count)[0])
         return pd.DataFrame({"number": [number], "bits": [np.packbits(held, bitorder="little").tobytes()]})
 
-    number = F.shiftrightunsigned("gram", 64 - prefix)
-    bits = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
-    slices_ = grams.where(F.col("level") >= lowest).groupBy(number).applyInPandas(build, "number int, bits binary")
-    for row in slices_.toLocalIterator():
-        bits[row.number * width // 8 : (row.number + 1) * width // 8] = np.frombuffer(row.bits, dtype=np.uint8)
-    return CountFilter(bits, lowest)
+    number = F.shiftright(F.shiftrightunsigned("gram", 32) * F.lit(count).cast("long"), 32)
+    return count, grams.groupBy(number).applyInPandas(build, "number long, bits binary")
+
+
+def gathered_filter(count: int, parts: DataFrame) -> CountFilter:
+    """The whole filter from its slices."""
+    width = (1 << SLICE_BITS) // 8
+    bits = np.zeros(count * width, dtype=np.uint8)
+    for row in parts.toLocalIterator():
+        bits[row.number * width : (row.number + 1) * width] = np.frombuffer(row.bits, dtype=np.uint8)
+    return CountFilter(bits)
+
+
+def build_filter(counts: DataFrame) -> CountFilter:
+    """Put all n-grams of ``counts`` into a filter."""
+    return gathered_filter(*filter_slices(counts))
+
+
+def text_scores(first: np.ndarray, single: np.ndarray, both: np.ndarray, space: int) -> np.ndarray:
+    """Each text's log10 probability from the counts of its tokens and of their pairs with the one before."""
+    before = np.r_[0.0, single[:-1]]
+    before[first[:-1]] = single[first[1:] - 1]
+    chance = (single + 1) / space
+    both = np.minimum(1.0, both / np.maximum(before, 1.0))
+    chance = np.where(before > 0, (1 - PAIR_SHARE) * chance + PAIR_SHARE * both, chance)
+    row = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    return np.bincount(row, np.log10(chance), minlength=len(first) - 1)
+
+
+def _scores_by_slice(rows: DataFrame, count: int, parts: DataFrame, space: int) -> DataFrame:
+    """(doc_id, print, modelled) of all different ``rows``, under a filter that stays a table.
+
+    Texts are dealt into pieces of bounded size. A piece asks for each of its
+    n-grams once, so a frequent one does not crowd its slice, and gets their
+    counts back.
+    """
+    pieces = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SLICE_BYTES + 1
+    texts = rows.dropDuplicates(["doc_id", "print"]).withColumn("piece", F.pmod("print", F.lit(pieces).cast("long")))
+
+    def stream(piece: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return token_stream(pa.concat_arrays(piece.column("text").chunks))
+
+    def ask(piece: pa.Table) -> pa.Table:
+        tokens, _ = stream(piece)
+        grams = np.unique(np.r_[tokens, pairs(tokens)])
+        number = _slice_of(grams, count).view(np.int64)
+        return pa.table({"number": number, "piece": np.full(len(grams), piece.column("piece")[0].as_py()), "gram": grams.view(np.int64)})
+
+    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+        if not asked.num_rows or not held.num_rows:
+            none = pa.array(np.zeros(asked.num_rows))
+            return asked.select(["piece", "gram"]).append_column("times", none)
+        grams = asked.column("gram").to_numpy().view(np.uint64)
+        bits = np.frombuffer(held.column("bits")[0].as_py(), dtype=np.uint8)
+        times = level_counts(bits, grams, np.zeros(len(grams), np.uint64))
+        return asked.select(["piece", "gram"]).append_column("times", pa.array(times))
+
+    def score(piece: pa.Table, known: pa.Table) -> pa.Table:
+        grams, times = known.column("gram").to_numpy(), known.column("times").to_numpy()
+        order = np.argsort(grams)
+        grams, times = grams[order], times[order]
+        tokens, first = stream(piece)
+        single, both = (times[np.searchsorted(grams, own.view(np.int64))] for own in (tokens, pairs(tokens)))
+        return piece.select(["doc_id", "print"]).append_column("modelled", pa.array(text_scores(first, single, both, space)))
+
+    asked = texts.groupBy("piece").applyInArrow(ask, "number long, piece long, gram long")
+    known = asked.groupBy("number").cogroup(parts.groupBy("number")).applyInArrow(answer, "piece long, gram long, times double")
+    return texts.groupBy("piece").cogroup(known.groupBy("piece")).applyInArrow(score, "doc_id long, print long, modelled double")
 
 
 def score_texts(documents: DataFrame, learn_from: Column) -> DataFrame:
@@ -160,11 +229,12 @@ def score_texts(documents: DataFrame, learn_from: Column) -> DataFrame:
     equal scores, and count as often as they stand there in training.
     """
     spark = documents.sparkSession
-    counts = materialize(ngram_counts(documents.where(learn_from)).where("words = 1 or times > 1"), "ngram-counts")
+    counts = materialize(ngram_counts(documents.where(learn_from)), "ngram-counts")
     words = counts.where("words = 1").select("gram", "times")
     total, distinct = words.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count(F.lit(1))).first()
     top = words.orderBy(F.desc("times"), "gram").limit(FREQUENT_WORDS).toPandas().sort_values("gram")
-    model = build_filter(counts)
+    count, parts = filter_slices(counts)
+    model = gathered_filter(count, parts) if count << SLICE_BITS <= 8 * SHARED_FILTER_BYTES else None
     shared = spark.sparkContext.broadcast((top.gram.to_numpy(), top.times.to_numpy(), model))
     space = total + distinct + 1
 
@@ -180,13 +250,9 @@ def score_texts(documents: DataFrame, learn_from: Column) -> DataFrame:
             seen = np.bincount(row[known], minlength=n)
             exact = np.bincount(row[known], np.log10(times[place[known]] + 1.0), minlength=n)
 
-            single = model.counts(tokens)
-            before = np.r_[0.0, single[:-1]]
-            before[first[:-1]] = single[first[1:] - 1]
-            chance = (single + 1) / space
-            both = np.minimum(1.0, model.counts(pairs(tokens)) / np.maximum(before, 1.0))
-            chance = np.where(before > 0, (1 - PAIR_SHARE) * chance + PAIR_SHARE * both, chance)
-            modelled = np.bincount(row, np.log10(chance), minlength=n)
+            modelled = np.zeros(n)
+            if model is not None:
+                modelled = text_scores(first, model.counts(tokens), model.counts(pairs(tokens)), space)
 
             ids, prints = piece.column("doc_id"), piece.column("print")
             yield _rows(ids, prints, prints, np.ones(n, np.int64), np.diff(first), seen, exact, modelled)
@@ -198,21 +264,24 @@ def score_texts(documents: DataFrame, learn_from: Column) -> DataFrame:
 
     columns = "doc_id long, print long, gram long, copies long, n_tokens long, n_known long, exact double, modelled double"
     rows = documents.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("print"), "text")
-    rows = rows.mapInArrow(score, columns)
+    texts, rows = rows, rows.mapInArrow(score, columns)
     # A text's own row stands under a number that is no word; a rare word's row gets its count here.
     rest = words.join(F.broadcast(spark.createDataFrame(top[["gram"]])), "gram", "left_anti") if len(top) else words
     rows = rows.join(rest, "gram", "left")
+    if model is None:
+        none = {name: F.lit(0) for name in ("copies", "n_tokens", "n_known", "exact")}
+        rows = rows.unionByName(_scores_by_slice(texts, count, parts, space).withColumns(none), allowMissingColumns=True)
     met = (F.col("times").isNotNull() & (F.col("copies") == 0)).cast("long")
     rows = rows.groupBy("doc_id", "print").agg(
         F.sum("copies").alias("copies"),
         F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.col("n_known") + met).alias("n_known"),
         F.sum(F.col("exact") + met * F.log10(F.coalesce("times", F.lit(0)) + 1.0)).alias("exact"),
-        F.sum("modelled").alias("modelled"),
+        F.min("modelled").alias("modelled"),  # 0 in all rows but the text's own
     )
     rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    share = {name: (F.col(name) / F.col("copies")).alias(name) for name in ("n_tokens", "n_known", "exact", "modelled")}
-    rows = rows.select("doc_id", *share.values())
+    share = {name: (F.col(name) / F.col("copies")).alias(name) for name in ("n_tokens", "n_known", "exact")}
+    rows = rows.select("doc_id", "modelled", *share.values())
     return rows.select(
         "doc_id",
         F.col("n_tokens").cast("long").alias("n_tokens"),
