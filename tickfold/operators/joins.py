@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickfold.session import scratch_path
+from tickfold.session import free_shuffles, scratch_path
 
 # Largest derived table that is broadcast. Each executor and the driver hold one copy.
 BROADCAST_BYTE_LIMIT = 64 << 20
@@ -30,11 +30,13 @@ def materialize(df: DataFrame, name: str = "derived") -> DataFrame:
 
     A single write pass (``DataFrame.checkpoint`` would compute an unpersisted
     input twice). The read-back table has no lineage, so a lost executor
-    never recomputes the input, and Spark sees its real size.
+    never recomputes the input, and Spark sees its real size. The shuffle files
+    behind it are removed at once, so a job of many steps needs the disk of one.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
+    with free_shuffles(spark):
+        df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

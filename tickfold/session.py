@@ -30,9 +30,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Whether a query's shuffle files go as soon as it ends, rather than when the session notices that nothing uses them.
+FREE_SHUFFLES_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _SCOPES = threading.local()
 
 
+@contextmanager
+def free_shuffles(spark: SparkSession):
+    """Remove the shuffle files of each query in the block when it ends: for queries that write their result."""
+    before = spark.conf.get(FREE_SHUFFLES_KEY)
+    spark.conf.set(FREE_SHUFFLES_KEY, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(FREE_SHUFFLES_KEY, before)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name below the checkpoint root for one run's output."""
     path = f"{checkpoint_root(spark)}/tickfold/{name}-{uuid.uuid4().hex[:12]}"
