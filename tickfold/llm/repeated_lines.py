@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.llm.words import LOWER, codes, mix, slices, text_bytes
+from tickfold.llm.words import LOWER, codes, slices, span_hashes, text_bytes
 from tickfold.operators.joins import join_by_size, materialize
 
 LEAST_CHARACTERS = 20
@@ -42,12 +42,6 @@ _BLANK[[0x20, *range(0x09, 0x0E)]] = True
 _HALVES = [(codes(256, seed=61), 0x9E3779B97F4A7C15), (codes(256, seed=62), 0xD1342543DE82EF95)]
 
 
-def _powers(factor: int, n: int) -> np.ndarray:
-    steps = np.full(n, factor, dtype=np.uint64)
-    steps[:1] = 1
-    return np.multiply.accumulate(steps)
-
-
 def line_hashes(texts: pa.Array, least: int = LEAST_CHARACTERS) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Row, position in its text and two hashes of every line with ``least`` or more characters.
 
@@ -68,12 +62,8 @@ def line_hashes(texts: pa.Array, least: int = LEAST_CHARACTERS) -> tuple[np.ndar
     characters = np.r_[0, np.cumsum((data & 0xC0) != 0x80)]
     long = characters[ends] - characters[starts] >= least
     row, position, starts, ends = row[long], position[long], starts[long], ends[long]
-    low, hashes = LOWER[data], []
-    for table, factor in _HALVES:
-        # A line's part of the running sum, taken back to the power at which every line starts.
-        total = np.r_[np.zeros(1, np.uint64), np.cumsum(table[low] * _powers(factor, len(low)))]
-        back = _powers(pow(factor, -1, 2**64), len(low) + 1)
-        hashes.append(mix((total[ends] - total[starts]) * back[starts]))
+    low = LOWER[data]
+    hashes = [span_hashes(table[low], starts, ends, factor) for table, factor in _HALVES]
     return row, position, hashes
 
 

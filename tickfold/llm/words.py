@@ -87,6 +87,20 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0] : at[-1]], at - at[0]
 
 
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, factor: int) -> np.ndarray:
+    """A 64-bit hash of each span of ``values``, the codes of a slice's bytes; spans may overlap. ``factor`` is odd."""
+
+    def steps(base: int, n: int) -> np.ndarray:
+        found = np.full(n, base, dtype=np.uint64)
+        found[:1] = 1
+        return np.multiply.accumulate(found)
+
+    # A span's part of the running sum, taken back to the power at which every span starts.
+    total = np.r_[np.zeros(1, np.uint64), np.cumsum(values * steps(factor, len(values)))]
+    back = steps(pow(factor, -1, 2**64), len(values) + 1)
+    return mix((total[ends] - total[starts]) * back[starts])
+
+
 def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     """Lower-case A-Z, split each text into runs of ``word_bytes`` and hash every run."""
     data, offsets = text_bytes(texts)
