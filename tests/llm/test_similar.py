@@ -25,9 +25,10 @@ def brute(rows):
     return sorted(((i, len(s), label[i]) for i, s in sets), key=str)
 
 
-@pytest.mark.parametrize(("seed", "few"), [(1, 40), (2, 1)])
-def test_equals_comparison_of_all_pairs(spark, monkeypatch, seed, few):
+@pytest.mark.parametrize(("seed", "few", "block"), [(1, 40, 1000), (2, 1, 1000), (3, 1, 3)])
+def test_equals_comparison_of_all_pairs(spark, monkeypatch, seed, few, block):
     monkeypatch.setattr(similar, "FEW", few)
+    monkeypatch.setattr(similar, "BLOCK", block)
     random.seed(seed)
     vocabulary = [f"w{i}" for i in range(60)] + ["É", "ß,"]
     texts = [None, "", " \n", "one", "ONE", "one two three four", "One two  three\tfour", "a b c d e f"]
@@ -44,8 +45,13 @@ def test_equals_comparison_of_all_pairs(spark, monkeypatch, seed, few):
     rows = list(zip(ids, texts, strict=True))
     rows += [rows[9], (None, texts[9])]
     documents = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, component_id int")
-    found = sorted((tuple(r) for r in similar_documents(documents).collect()), key=str)
-    assert found == brute(rows)
+    found = similar_documents(documents).collect()
+    assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in found), key=str) == brute(rows)
+    for row in found:
+        assert (row.linked_to is None) == (len({r.doc_id for r in found if r.component_id == row.component_id}) == 1 or row.doc_id is None)
+        if row.linked_to is not None:
+            own, other = ([shingles(t) for i, t in rows if i == k] for k in (row.doc_id, row.linked_to))
+            assert any(100 * len(a & b) >= 80 * len(a | b) for a in own for b in other)
 
 
 def test_no_documents(spark):

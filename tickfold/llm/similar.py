@@ -58,9 +58,15 @@ FEW = 40
 # 64-bit words in the parity map of a shingle set.
 PARITY_WORDS = 8
 
-# Cells in which shingles are counted to tell rare from common ones.
+# Documents whose shingles tell common from rare ones. Any order finds all pairs; a good one compares fewer.
+ORDER_SAMPLE = 256
+
+# Cells in which their shingles are counted.
 LOAD_CELLS = 1 << 20
 
+# Sets with one rare shingle that a task compares to others at once.
+BLOCK = 1000
+
 
 @dataclass(frozen=True)
 class Band:
@@ -241,7 +247,12 @@ def similar_pairs(pairs: DataFrame, documents: DataFrame, size: int, percent: in
 
 
 def _shingle_loads(documents: DataFrame, size: int) -> np.ndarray:
-    """How many shingles of all ``documents`` fall into each of ``LOAD_CELLS`` cells."""
+    """How many shingles fall into each of ``LOAD_CELLS`` cells, in up to ``ORDER_SAMPLE`` of the ``documents``.
+
+    The sample is the same for the same ids. Ids are chosen first, so only its texts are sent.
+    """
+    ids = documents.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(ORDER_SAMPLE)
+    sample = join_by_size(documents, ids, "doc_id", how="left_semi")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loads = np.zeros(LOAD_CELLS, dtype=np.int64)
@@ -251,7 +262,7 @@ def _shingle_loads(documents: DataFrame, size: int) -> np.ndarray:
         cells = np.flatnonzero(loads)
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(loads[cells])], names=["cell", "held"])
 
-    cells = documents.select("text").mapInArrow(count, "cell long, held long").groupBy("cell").agg(F.sum("held").alias("held"))
+    cells = sample.select("text").mapInArrow(count, "cell long, held long").groupBy("cell").agg(F.sum("held").alias("held"))
     found = cells.toArrow()
     loads = np.zeros(LOAD_CELLS, dtype=np.int64)
     loads[found.column("cell").to_numpy()] = found.column("held").to_numpy()
@@ -263,9 +274,9 @@ def _rare_shingle_pairs(documents: DataFrame, labels: DataFrame, size: int, perc
 
     Of ``n`` shingles, a similar set holds all but a few. So the first few of
     both sets, in any order that is the same for all sets, have one in common.
-    Shingles of little used cells come first, so few unrelated sets meet. The
-    table of cells has a fixed size; where many shingles share each cell, more
-    sets meet, but none is missed.
+    Shingles that are rare in a sample come first, so few unrelated sets meet;
+    with a poor sample more sets meet, but none is missed. Sets that share a
+    common shingle all the same are cut into blocks, which meet in tasks of their own.
 
     Each set also has a parity map: a shingle flips one of its bits. Every bit in
     which two maps differ stands for at least one shingle that only one set
@@ -301,23 +312,34 @@ def _rare_shingle_pairs(documents: DataFrame, labels: DataFrame, size: int, perc
     share = f"(n + n_other) * {percent / (100 + percent)} - 1e-9"
     differ = " + ".join(f"bit_count(map[{i}] ^ map_other[{i}])" for i in range(PARITY_WORDS))
     similar = F.expr(f"label < label_other and {left} >= {share} and n + n_other - ({differ}) >= 2 * ({share})")
-    met = rows.join(other, "shingle").where(similar)
+    blocks = F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")
+    crowds = materialize(rows.groupBy("shingle").agg(blocks).where("blocks > 1"), "crowded-shingles")
+    rows = join_by_size(rows, crowds, "shingle", how="left", written=True)
+    other = join_by_size(other, crowds, "shingle", how="left", written=True)
+    rows = rows.withColumn("block", F.coalesce(F.pmod(F.xxhash64("doc_id"), "blocks"), F.lit(0))).drop("blocks")
+    every = F.expr("sequence(0L, coalesce(blocks, 1L) - 1)")
+    other = other.withColumn("block", F.explode(every)).drop("blocks")
+    met = rows.join(other, ["shingle", "block"]).where(similar)
     return met.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
 
 
 def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """(doc_id, n_shingles, component_id) of every row.
+    """(doc_id, n_shingles, component_id, linked_to) of every row.
 
     Two documents are linked when their sets of ``size``-word shingles have a
     Jaccard similarity of at least ``percent`` hundredths; ``component_id`` is
-    the smallest id that links lead to, the own one included. A text with fewer
+    the smallest id that links lead to, the own one included, and ``linked_to``
+    a document whose link with this one was checked on whole texts, null if it
+    has none. Not every link within a component is looked for. A text with fewer
     words is one shingle; null, empty and blank texts have none and no links.
     Rows with the same id are one document. A null id has no component.
     """
     prints = materialize(shingle_prints(documents, size), "shingle-prints")
     known = prints.where("doc_id is not null and n_shingles > 0")
-    classes = known.groupBy("print_a", "print_b").agg(F.min("doc_id").alias("class_id"))
-    members = known.select("doc_id", "print_a", "print_b").join(classes, ["print_a", "print_b"]).select("doc_id", "class_id")
+    classes = known.groupBy("print_a", "print_b").agg(F.min("doc_id").alias("class_id"), F.max("doc_id").alias("other_id"))
+    classes = classes.where("class_id < other_id").drop("other_id")
+    members = join_by_size(known.select("doc_id", "print_a", "print_b"), classes, ["print_a", "print_b"], how="left", spread="doc_id")
+    members = members.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
     members = materialize(members.distinct(), "shingle-classes")
     copies = members.groupBy("doc_id").agg(F.min("class_id").alias("least"), F.max("class_id").alias("most"))
     copies = copies.where("least < doc_id and most < doc_id").select("doc_id")
@@ -356,12 +378,15 @@ def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
     crowded = join_by_size(single, crowd.select("doc_id"), "doc_id", how="left_semi")
     met = met.unionByName(_rare_shingle_pairs(crowded, crowd, size, percent))
     open_pairs = materialize(met.join(stars, ["a", "b"], "left_anti"), "open-pairs")
-    more = similar_pairs(open_pairs, single, size, percent)
+    more = materialize(similar_pairs(open_pairs, single, size, percent), "open-links")
 
     same = members.where("class_id < doc_id").select(F.col("class_id").alias("a"), F.col("doc_id").alias("b"))
     labels = components(labels.toDF("a", "b").unionByName(more).unionByName(same))
+    found = links.unionByName(more).unionByName(same)
+    found = found.unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    labels = labels.join(found.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("linked_to")), "node")
     result = prints.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    return result.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return result.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "linked_to")
 
 
 def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
