@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickfold.session import free_shuffles, scratch_path
 
@@ -40,6 +41,14 @@ def materialize(df: DataFrame, name: str = "derived") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _fixed_bytes(kind: T.DataType) -> int | None:
+    """What a value of a fixed width takes inside an array; None where the width differs by value."""
+    if isinstance(kind, T.StructType):
+        fields = [_fixed_bytes(field.dataType) for field in kind]
+        return None if None in fields else 16 + sum(fields)
+    return 8 if isinstance(kind, (T.IntegralType, T.FractionalType, T.DatetimeType, T.BooleanType)) and not isinstance(kind, T.DecimalType) else None
+
+
 def table_bytes(df: DataFrame) -> int:
     """An upper estimate of a table's size in memory, from one pass over it."""
     fixed, measured = VALUE_BYTES, []
@@ -48,6 +57,8 @@ def table_bytes(df: DataFrame) -> int:
         fixed += VALUE_BYTES
         if kind in ("string", "binary"):
             measured.append(F.octet_length(column))
+        elif kind == "array" and _fixed_bytes(field.dataType.elementType):
+            measured.append(F.size(column).cast("long") * _fixed_bytes(field.dataType.elementType))
         elif kind in ("array", "map", "struct"):
             # Text of a nested value has at least one character for each value in it.
             measured.append(F.length(F.to_json(F.struct(column))) * F.lit(8))
