@@ -24,7 +24,7 @@ from tickfold.plans import barlog, charts, monitoring, running, shipped
 from tickfold.plans.feed import feed_as_ticks
 from tickfold.plans.feed import feed_ticks as decode_feed
 from tickfold.session import scratch_path, temporary_tables
-from tickfold.sources.sinks import append_new_rows, write_partitioned, write_records
+from tickfold.sources.sinks import append_new_rows, upsert_rows, write_partitioned, write_records
 from tickfold.sources.ticks import read_bar_records, read_bar_updates, read_feed_records, read_tick_log
 
 
@@ -272,9 +272,18 @@ def new_extreme_ticks(spark: SparkSession, base: str) -> DataFrame:
     return running.new_extreme_ticks(_ticks(spark, base))
 
 
-def running_bars_by_symbol(spark: SparkSession, base: str) -> DataFrame:
-    """The current bar per instrument and minute under the running rules."""
-    return running.latest_running_bars(_ticks(spark, base), by=("key",))
+def running_bars_by_symbol(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """The current bar per instrument and minute under the running rules, upserted into a table partitioned by UTC date.
+
+    Where ``output`` holds the table already, bars of windows that the tick log
+    has replace the stored ones, all others stay, and dates without a changed
+    bar are not written again.
+    """
+    out = output or scratch_path(spark, "running_bars_by_symbol")
+    with temporary_tables(spark):
+        bars = running.latest_running_bars(_ticks(spark, base), by=("key",), with_date=True)
+        upsert_rows(bars, out, ["series", "key"], "bar_date")
+    return spark.read.schema("series string, key string, value string").parquet(out)
 
 
 def latest_running_bars(spark: SparkSession, base: str) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickfold.functions.bars import MINUTE, encode_bar, window_label
+from tickfold.functions.bars import MINUTE, encode_bar, utc_date, window_label
 from tickfold.operators.clean import parsed_prices
 from tickfold.operators.fold import running_fold
 from tickfold.operators.lateness import WINDOW_START
@@ -54,17 +54,20 @@ def new_extreme_ticks(ticks: DataFrame, size_seconds: int = MINUTE) -> DataFrame
     )
 
 
-def latest_running_bars(ticks: DataFrame, by: Sequence[str] = (), size_seconds: int = MINUTE) -> DataFrame:
+def latest_running_bars(
+    ticks: DataFrame, by: Sequence[str] = (), size_seconds: int = MINUTE, with_date: bool = False
+) -> DataFrame:
     """The last update per series and window, which is the fold of all its kept ticks.
 
     The running job's final state per window needs no per-tick values: it is
     the same partial aggregation as the shipped job's bars, newest windows
-    included.
+    included. ``with_date`` adds ``bar_date``, the UTC date of the window, for a partitioned table.
     """
     r = running_rules(ticks, by, size_seconds)
     return r.bars.select(
         *series_output(by),
         window_label(WINDOW_START).alias("key"),
         encode_bar("open", "high", "low", "close").alias("value"),
+        *[utc_date(WINDOW_START).alias("bar_date")] * with_date,
     )
 

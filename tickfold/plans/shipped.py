@@ -118,20 +118,38 @@ def pending_bars(ticks: DataFrame, by: Sequence[str] = ("key",), size_seconds: i
     )
 
 
+def newest_candidate(ticks: DataFrame, reach_seconds: int = DAY_SECONDS) -> int | None:
+    """The time of the newest valid tick, in microseconds since 1970.
+
+    Searches backwards from the newest record: prices are parsed only within a
+    stretch of time, which is doubled as long as it holds no valid tick.
+    Of older ticks, no more than the record time is read.
+    """
+    newest = ticks.agg(F.unix_micros(F.max("ts"))).first()[0]
+    if newest is None:
+        return None
+    reach = reach_seconds * 1_000_000
+    while True:
+        recent = ticks.where(F.col("ts") >= F.timestamp_micros(F.lit(max(newest - reach, 0))))
+        found = positive_prices(recent).agg(F.unix_micros(F.max("ts"))).first()[0]
+        if found is not None or reach > newest:
+            return found
+        reach *= 2
+
+
 def retained_bars(
     ticks: DataFrame, retention_seconds: int = DAY_SECONDS, size_seconds: int = MINUTE
 ) -> DataFrame:
     """Bars whose window starts within the retention period before the newest kept tick.
 
-    The newest candidate is never late, so its time is known from the per-window
-    table. Only ticks after the cutoff are then read again and folded: the
-    cutoff is a plain value, which the scan uses to skip older row groups.
+    The newest candidate is never late, and whether a tick is late depends on
+    later windows only. So nothing older than the retention period is needed:
+    its end is a plain value, by which both passes over the ticks skip older row groups.
     """
-    closing = closing_table(candidates(ticks, (), size_seconds, positive_prices), [], size_seconds)
-    newest = closing.table.agg(F.unix_micros(F.max("max_ts"))).first()[0]
+    newest = newest_candidate(ticks, retention_seconds)
     cutoff = F.timestamp_micros(F.lit((newest or 0) - retention_seconds * 1_000_000))
     recent = candidates(ticks.where(F.col("ts") > cutoff), (), size_seconds, positive_prices)
-    kept = mark_late(recent, [], size_seconds, closing=closing).where(~F.col("late"))
+    kept = mark_late(recent, [], size_seconds).where(~F.col("late"))
     bars = fold_bars(kept, [WINDOW_START, "closed"])
     return bars.where(F.col(WINDOW_START) > cutoff).select(
         F.col(WINDOW_START), "open", "high", "low", "close", (~F.col("closed")).alias("is_open")

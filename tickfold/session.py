@@ -62,6 +62,13 @@ def _delete(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in a folder of any file system that Spark reads; none if there is no such folder."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def keep_newest(spark: SparkSession, made: list[str], path: str, keep: int = 2) -> None:
     """Note a folder that this run has just written, and remove its older ones beyond ``keep``.
 

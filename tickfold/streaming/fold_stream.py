@@ -16,8 +16,8 @@ that sorts before every new tick. Ticks must arrive in ascending seq across
 micro-batches; inside a batch the order is taken from seq.
 
 Exactly-once output: micro-batch ``n`` writes its bars to ``<output>/batch=n``
-and its state to ``<checkpoint>/fold_state/batch=n``, both by overwrite, and
-reads the state of batch ``n - 1``. A batch replayed after a failure reads the
+and the state it changed to ``<checkpoint>/fold_state/batch=n``, both by overwrite, and
+reads the state as of batch ``n - 1``. A batch replayed after a failure reads the
 same input and the same prior state, and overwrites the same folders.
 """
 
@@ -45,9 +45,9 @@ from tickfold.operators.lateness import (
     with_series,
     with_window,
 )
-from tickfold.session import keep_newest, temporary_tables
+from tickfold.session import remove_older, temporary_tables
 from tickfold.sources.ticks import FEED_RECORD_SCHEMA, RAW_TICK_SCHEMA, raw_ticks
-from tickfold.streaming.upserts import write_upserts
+from tickfold.streaming.upserts import read_upserts, write_upserts
 
 FINAL = "final"
 RUNNING = "running"
@@ -98,6 +98,31 @@ def read_batch_state(spark: SparkSession, state_root: str, batch_id: int, schema
     return spark.read.schema(schema).parquet(path)
 
 
+def read_series_state(
+    spark: SparkSession, state_root: str, batch_id: int, by: Sequence[str], ticks: DataFrame
+) -> DataFrame:
+    """The state of the series that a micro-batch has ``ticks`` of; others neither change nor emit anything."""
+    schema, seg = state_schema(by), series_columns(by)
+    before = read_batch_state(spark, state_root, batch_id, schema)
+    if not seg or batch_id == 0:
+        return before
+    state = read_upserts(spark, state_root, batch_id, seg, schema)
+    return state.join(with_series(ticks, by).select(*seg).distinct(), seg, "left_semi")
+
+
+def write_series_state(state: DataFrame, state_root: str, batch_id: int, by: Sequence[str], made: dict[int, str]) -> None:
+    """Write the state that a micro-batch has changed: of few series, however many there are.
+
+    ``made`` starts empty with each run of the stream and holds the folders it wrote.
+    """
+    if by:
+        write_upserts(materialize(state, "series-state"), state_root, batch_id, series_columns(by), "batch", made)
+        return
+    made[batch_id] = f"{state_root}/batch={batch_id}"
+    state.write.mode("overwrite").parquet(made[batch_id])
+    remove_older(state.sparkSession, made, batch_id - 1)
+
+
 def fold_micro_batch(
     ticks: DataFrame,
     state: DataFrame,
@@ -112,7 +137,8 @@ def fold_micro_batch(
     ticks summarised in ``state``. Final mode emits the windows that closed in
     this batch; running mode emits every window that received a kept tick.
     Emitted rows: optional series, window_start, open, high, low, close,
-    last_seq (highest folded seq of the window in this batch).
+    last_seq (highest folded seq of the window in this batch), closed_by (seq of
+    the tick that closed the window, null while it is open).
     """
     seg = series_columns(by)
     rule = positive_prices if mode == FINAL else parsed_prices
@@ -151,7 +177,7 @@ def fold_micro_batch(
         .groupBy(*seg, WINDOW_START)
         .agg(*merge_folds(), F.max("_touched").alias("_touched"))
     )
-    flags = closing.select(*seg, WINDOW_START, F.col("close_seq").isNotNull().alias("closed"))
+    flags = closing.select(*seg, WINDOW_START, F.col("close_seq").isNotNull().alias("closed"), F.col("close_seq").alias("closed_by"))
     merged = merged.join(flags, on=[*seg, WINDOW_START], how="left")
     merged = materialize(merged)
 
@@ -160,7 +186,7 @@ def fold_micro_batch(
     else:
         emit = merged.where("_touched")
     bars = finish_fold(emit).select(
-        *seg, WINDOW_START, "open", "high", "low", "close", F.col("close_seq_in_window").alias("last_seq")
+        *seg, WINDOW_START, "open", "high", "low", "close", F.col("close_seq_in_window").alias("last_seq"), "closed_by"
     )
 
     clock = closing.groupBy(*seg).agg(F.max("max_ts").alias("clock"))
@@ -226,7 +252,7 @@ def start_bar_stream(
     if mode not in (FINAL, RUNNING):
         raise ValueError(f"mode must be {FINAL!r} or {RUNNING!r}")
     state_root = f"{checkpoint}/fold_state"
-    made: list[str] = []
+    states: dict[int, str] = {}
     tables: dict[int, str] = {}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -234,13 +260,12 @@ def start_bar_stream(
         checked = raw_ticks(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             with temporary_tables(spark):
-                state = read_batch_state(spark, state_root, batch_id, state_schema(by))
+                state = read_series_state(spark, state_root, batch_id, by, checked)
                 bars, new_state = fold_micro_batch(checked, state, mode=mode, by=by, size_seconds=size_seconds)
                 written = write_bars(bar_records(bars, by), output, batch_id, mode, by, tables)
-                new_state.write.mode("overwrite").parquet(f"{state_root}/batch={batch_id}")
+                write_series_state(new_state, state_root, batch_id, by, states)
                 if publish is not None:
                     publish(written)
-            keep_newest(spark, made, f"{state_root}/batch={batch_id}")
         finally:
             checked.unpersist()
 

@@ -26,8 +26,9 @@ from tickfold.streaming.fold_stream import (
     fold_micro_batch,
     read_batch_state,
     read_final_bars,
-    state_schema,
+    read_series_state,
     write_bars,
+    write_series_state,
 )
 from tickfold.streaming.upserts import write_upserts
 
@@ -37,33 +38,44 @@ BY_PARTITION = ("topic", "partition", "key")
 # Offsets of one topic partition that are looked up together.
 OFFSET_STRETCH = 1 << 16
 
-SEEN_OFFSETS = "topic string, partition int, stretch long, first long, last long"
+SEEN_OFFSETS = "topic string, partition int, first long, last long"
 
 
-def _offsets(records: DataFrame) -> DataFrame:
-    """Each record's offset as a range of one."""
-    stretch = F.floor(F.col("offset") / OFFSET_STRETCH).alias("stretch")
-    return records.select("topic", "partition", stretch, F.col("offset").alias("first"), F.col("offset").alias("last"))
-
-
-def merge_offsets(ranges: DataFrame) -> DataFrame:
-    """Join offset ranges that overlap or follow each other, within each stretch of a topic partition."""
-    keys = ["topic", "partition", "stretch"]
+def _merged(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join ranges that overlap or follow each other."""
     order = Window.partitionBy(*keys).orderBy("first", "last")
     reach = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
     starts = F.coalesce(F.col("first") > reach + 1, F.lit(True)).cast("int")
     groups = ranges.withColumn("_starts", starts).withColumn("_group", F.sum("_starts").over(order))
-    merged = groups.groupBy(*keys, "_group").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    return merged.drop("_group")
+    return groups.groupBy(*keys, "_group").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("_group")
+
+
+def merge_offsets(seen: DataFrame, records: DataFrame, closed_after: int | None = None) -> DataFrame:
+    """The offsets ``seen`` and those of ``records``, as ranges per topic partition.
+
+    A partition that is read without gaps has one range, however long it is.
+    New offsets are merged within stretches first, so a busy partition is spread
+    over tasks. With ``closed_after``, gaps that far below a partition's newest
+    offset count as read: for topics written in transactions, whose markers leave one each.
+    """
+    stretch = F.floor(F.col("offset") / OFFSET_STRETCH).alias("stretch")
+    each = records.select("topic", "partition", stretch, F.col("offset").alias("first"), F.col("offset").alias("last"))
+    fresh = _merged(each, ["topic", "partition", "stretch"]).drop("stretch")
+    ranges = _merged(seen.unionByName(fresh), ["topic", "partition"])
+    if closed_after is None:
+        return ranges
+    newest = F.max("last").over(Window.partitionBy("topic", "partition"))
+    closed = ranges.withColumn("old", F.col("last") < newest - closed_after)
+    low = closed.where("old").groupBy("topic", "partition").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return _merged(closed.where("not old").drop("old").unionByName(low), ["topic", "partition"])
 
 
 def unseen_records(records: DataFrame, seen: DataFrame) -> DataFrame:
     """Records whose offset lies in none of the ``seen`` ranges of their topic partition."""
-    r = records.withColumn("stretch", F.floor(F.col("offset") / OFFSET_STRETCH)).alias("r")
-    s = seen.alias("s")
-    same = [F.col(f"r.{c}") == F.col(f"s.{c}") for c in ("topic", "partition", "stretch")]
+    r, s = records.alias("r"), seen.alias("s")
+    same = [F.col(f"r.{c}") == F.col(f"s.{c}") for c in ("topic", "partition")]
     inside = F.col("r.offset").between(F.col("s.first"), F.col("s.last"))
-    return r.join(s, [*same, inside], "left_anti").drop("stretch")
+    return r.join(s, [*same, inside], "left_anti")
 
 
 def start_feed_bar_stream(
@@ -78,6 +90,7 @@ def start_feed_bar_stream(
     trigger: dict | None = None,
     publish: Callable[[DataFrame], None] | None = None,
     publish_dead_letters: Callable[[DataFrame], None] | None = None,
+    closed_after: int | None = None,
 ) -> StreamingQuery:
     """A bar job over a stream of Kafka-shaped records.
 
@@ -90,7 +103,8 @@ def start_feed_bar_stream(
     A record is new unless its (topic, partition, offset) was read before;
     the offsets seen are kept as merged ranges. So a repeated capture is
     dropped whenever it arrives, and a record of a slow partition is kept even
-    if its time lies before those of earlier batches. Within a batch, records
+    if its time lies before those of earlier batches. (``closed_after``: see
+    :func:`merge_offsets`.) Within a batch, records
     count in ascending (timestamp, partition, offset).
 
     Dead letters are the blank records with all their columns unchanged.
@@ -110,7 +124,7 @@ def start_feed_bar_stream(
         raise ValueError("the running job drops blank records; it has no dead-letter destination")
     state_root = f"{checkpoint}/fold_state"
     seen_root = f"{checkpoint}/seen_offsets"
-    states: list[str] = []
+    states: dict[int, str] = {}
     offsets: list[str] = []
     tables: dict[int, str] = {}
 
@@ -121,16 +135,15 @@ def start_feed_bar_stream(
             # Read by several jobs below, and the arrival seq is numbered anew by each: both are written once.
             fresh = materialize(unseen_records(feed_records(batch), seen).distinct(), "feed_records")
             ordered = partition_ticks(fresh) if "partition" in by else materialize(feed_as_ticks(fresh), "feed_ticks")
-            state = read_batch_state(spark, state_root, batch_id, state_schema(by))
+            state = read_series_state(spark, state_root, batch_id, by, ordered)
             bars, new_state = fold_micro_batch(ordered, state, mode=mode, by=by, size_seconds=size_seconds)
             written = write_bars(bar_records(bars, by), output, batch_id, mode, by, tables)
             if dead_letters is not None:
                 blank = fresh.where(is_blank(F.col("value").cast("string")))
                 blank.write.mode("overwrite").parquet(f"{dead_letters}/batch={batch_id}")
-            new_state.write.mode("overwrite").parquet(f"{state_root}/batch={batch_id}")
-            merged = merge_offsets(seen.unionByName(_offsets(fresh)))
+            write_series_state(new_state, state_root, batch_id, by, states)
+            merged = merge_offsets(seen, fresh, closed_after)
             merged.write.mode("overwrite").parquet(f"{seen_root}/batch={batch_id}")
-            keep_newest(spark, states, f"{state_root}/batch={batch_id}")
             keep_newest(spark, offsets, f"{seen_root}/batch={batch_id}")
             if publish is not None:
                 publish(written)

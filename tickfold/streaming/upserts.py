@@ -11,14 +11,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickfold.session import remove_older
 
 COMPACT_EVERY = 20
 
 
+def last_whole_batch(batch_id: int, every: int = COMPACT_EVERY) -> int:
+    """The last batch before this one that wrote all keys; -1 if there is none."""
+    return batch_id // every * every - 1
+
+
+def read_upserts(
+    spark: SparkSession, output: str, batch_id: int, keys: Sequence[str], schema: T.StructType, every: int = COMPACT_EVERY
+) -> DataFrame:
+    """The latest row per key as of the batch before ``batch_id``."""
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.IntegerType())])).parquet(output)
+    rows = rows.where(F.col("batch").between(last_whole_batch(batch_id, every), batch_id - 1))
+    values = [name for name in schema.names if name not in keys]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("row"))
+    return newest.select(*keys, "row.*").select(*schema.names)
+
+
 def write_upserts(
     latest: DataFrame,
     output: str,
@@ -36,7 +53,7 @@ def write_upserts(
     that is delivered again cannot bring a key back.
     """
     spark = latest.sparkSession
-    whole = batch_id // every * every - 1  # the last batch before this one that wrote all keys
+    whole = last_whole_batch(batch_id, every)
     remove_older(spark, made, whole)
     if (batch_id + 1) % every == 0:
         held = spark.read.parquet(output).where(F.col("batch").between(whole, batch_id - 1))
