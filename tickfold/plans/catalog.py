@@ -20,8 +20,8 @@ from tickfold.operators.clean import parsed_prices, positive_prices
 from tickfold.operators.fold import fold_bars
 from tickfold.operators.joins import materialize
 from tickfold.operators.lateness import WINDOW_START, with_window
-from tickfold.plans import barlog, charts, monitoring, running, shipped
-from tickfold.plans.feed import feed_as_ticks
+from tickfold.plans import barlog, charts, instruments, monitoring, running, shipped
+from tickfold.plans.feed import feed_as_ticks, partition_ticks
 from tickfold.plans.feed import feed_ticks as decode_feed
 from tickfold.session import scratch_path, temporary_tables
 from tickfold.sources.sinks import append_new_rows, upsert_rows, write_partitioned, write_records
@@ -291,6 +291,25 @@ def latest_running_bars(spark: SparkSession, base: str) -> DataFrame:
     return running.latest_running_bars(_ticks(spark, base))
 
 
+def instrument_bars(spark: SparkSession, base: str, names: str | None = None) -> DataFrame:
+    """Final bars per instrument, whatever the spelling of its key; the instrument of each key is written to ``names``."""
+    ticks, path = _ticks(spark, base), names or scratch_path(spark, "instruments")
+    write_records(instruments.instrument_names(ticks), path)
+    return instruments.instrument_bars(ticks, spark.read.parquet(path))
+
+
+def late_tick_causes(spark: SparkSession, base: str) -> DataFrame:
+    """Ticks dated ahead that alone made others late, and how many each one cost."""
+    return monitoring.late_tick_causes(_ticks(spark, base))
+
+
+def feed_cross_check(spark: SparkSession, base: str) -> DataFrame:
+    """Each captured feed price beside the tick log's latest price of the same key at that time."""
+    feed = partition_ticks(_feed(spark, base).distinct())
+    feed = feed.withColumn("offset", F.col("seq"))
+    return instruments.feed_cross_check(feed, _ticks(spark, base))
+
+
 # -- Kafka-shaped capture -----------------------------------------------------
 
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tickfold.functions.bars import HOUR, MICROS_PER_SECOND, MINUTE, encode_bar, window_end, window_start
 from tickfold.operators.clean import positive_prices
 from tickfold.operators.fold import finish_fold, fold_aggregates, merge_folds
-from tickfold.operators.joins import join_by_size
+from tickfold.operators.joins import join_by_size, materialize
 from tickfold.operators.lateness import WINDOW_START, series_columns, with_series, with_stream_time, with_window
+from tickfold.operators.scan import SERIES_BLOCK_BITS, Running, running_extremes
 
 # Grace periods to compare, in seconds: none, up to a day.
 GRACE_SECONDS = (0, 1, 10, 60, 600, 3600, 86_400)
@@ -42,6 +43,27 @@ def late_ticks(
     return timed.where("late")
 
 
+def late_tick_causes(ticks: DataFrame, size_seconds: int = MINUTE) -> DataFrame:
+    """Ticks through which alone others are late on the pooled series, and how many.
+
+    A tick is late through the newest of the earlier ticks. That one alone is
+    the cause if neither the newest tick before it nor any tick since would
+    have closed the window too. Columns: seq, key, value, ts, ``previous_time`` (the newest
+    time before the tick came) and ``lost_ticks``.
+    """
+    cand = with_window(positive_prices(ticks), size_seconds).withColumn("_time", F.struct("ts", "seq"))
+    newest = [Running("_newest", "max", "_time")]
+    timed = materialize(running_extremes(cand, [], "seq", newest, exclusive=True).drop("_time"), "newest-ticks")
+    after = timed.where("_newest is not null").select("seq", "ts", WINDOW_START, "_newest", F.col("_newest.seq").alias("_cause"))
+    since = running_extremes(after, ["_cause"], "seq", [Running("_since", "max", "ts")], exclusive=True, block_bits=SERIES_BLOCK_BITS)
+    end = window_end(WINDOW_START, size_seconds)
+    alone = since.where((F.col("_newest.ts") >= end) & (F.col("_since").isNull() | (F.col("_since") < end)))
+    counts = alone.groupBy(F.col("_cause").alias("seq"), end.alias("_end")).agg(F.count(F.lit(1)).alias("_lost"))
+    causes = join_by_size(timed.drop(WINDOW_START), counts, "seq").withColumn("previous_time", F.col("_newest.ts"))
+    causes = causes.where(F.col("previous_time").isNull() | (F.col("previous_time") < F.col("_end")))
+    return causes.groupBy("seq", "key", "value", "ts", "previous_time").agg(F.sum("_lost").alias("lost_ticks"))
+
+
 def price_spikes(ticks: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
     """Valid ticks whose price is more than ``factor`` times off the median of their key and hour.
 
