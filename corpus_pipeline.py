@@ -23,14 +23,14 @@ LEAST_QUALITY = 0.5
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects; null and empty texts are scored like others."""
     model = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     scored = score_quality(docs.select(F.struct("*").alias("row"), "text"), model, ["row"])
     return scored.where(F.col("score") >= LEAST_QUALITY).select("row.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep the document with the smallest id of each group of near-duplicates; null and empty texts have no duplicates."""
     groups = similar_documents(docs)
     copies = groups.where("component_id < doc_id").select("doc_id").distinct()
     return join_by_size(docs, copies, "doc_id", how="left_anti").select(*docs.columns)
@@ -47,8 +47,9 @@ def masked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix takes, and how many ``copies`` of each."""
-    mixed = mix_sources(docs.select(F.struct("*").alias("row"), "doc_id", "text", "source"), ["row"])
+    """The documents that the mix takes, and how many ``copies`` of each; an input column of that name is replaced."""
+    rows = F.struct(*[name for name in docs.columns if name != "copies"]).alias("row")
+    mixed = mix_sources(docs.select(rows, "doc_id", "text", "source"), ["row"])
     return mixed.where("copies > 0").select("row.*", "copies")
 
 
