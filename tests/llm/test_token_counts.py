@@ -29,3 +29,14 @@ def test_totals_equal_a_recount(spark, tmp_path):
     assert {(r.source, r.lang): (r.documents, r.tokens) for r in totals(spark, ledger).collect()} == recount
     commit(changes(state(new), None), ledger, "third")
     assert totals(spark, ledger).count() == 0
+
+
+def test_name_of_a_batch_without_effect_is_taken(spark, tmp_path):
+    counts = "source string, lang string, tokenizer string, tokens long"
+    same, other = (spark.createDataFrame([("a", "en", "v1", n)], counts) for n in (5, 7))
+    commit(changes(None, same), f"{tmp_path}/ledger", "first")
+    commit(changes(same, same), f"{tmp_path}/ledger", "second")
+    commit(changes(same.limit(0), None), f"{tmp_path}/ledger", "third")
+    for name in ("second", "third"):
+        commit(changes(None, other), f"{tmp_path}/ledger", name)
+    assert [(r.documents, r.tokens) for r in totals(spark, f"{tmp_path}/ledger").collect()] == [(1, 5)]

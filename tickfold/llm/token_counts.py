@@ -71,9 +71,14 @@ def changes(before: DataFrame | None, after: DataFrame | None) -> DataFrame:
 
 
 def commit(changed: DataFrame, ledger: str, batch: str) -> None:
-    """Add one batch of signed counts to the ledger; a batch that is there already changes nothing."""
-    sums = changed.groupBy(*GROUP).agg(F.sum("tokens").alias("tokens"), F.sum("documents").alias("documents"))
-    sums = sums.where("tokens <> 0 or documents <> 0")
+    """Add one batch of signed counts to the ledger; a batch that is there already changes nothing.
+
+    A batch without changes, or whose changes cancel out, leaves a row of zeros, so its name is taken too.
+    """
+    nothing = [F.lit(None).cast("string").alias(name) for name in GROUP]
+    mark = changed.sparkSession.range(1).select(*nothing, F.lit(0).cast("long").alias("tokens"), F.lit(0).cast("long").alias("documents"))
+    rows = changed.select(*GROUP, "tokens", "documents").unionByName(mark)
+    sums = rows.groupBy(*GROUP).agg(F.sum("tokens").alias("tokens"), F.sum("documents").alias("documents"))
     stamped = sums.select(F.lit(batch).alias("batch"), F.current_timestamp().alias("at"), F.lit(uuid.uuid4().hex).alias("attempt"), "*")
     stamped.write.mode("append").parquet(ledger)
 
