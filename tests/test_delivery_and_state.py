@@ -100,6 +100,13 @@ def test_second_run_updates_changed_bars_only(spark, tmp_path):
     assert run("three") == (after, new)  # fewer ticks than stored: other windows stay
 
 
+def test_no_ticks_make_an_empty_table(spark, tmp_path):
+    ticks(spark, [("A", 5, "x")]).write.parquet(f"{tmp_path}/log/tick_log.parquet")
+    for _ in range(2):
+        found = catalog.running_bars_by_symbol(spark, f"{tmp_path}/log", f"{tmp_path}/bars")
+        assert found.count() == 0 and found.columns == ["series", "key", "value"]
+
+
 def test_upsert_takes_null_values(spark, tmp_path):
     schema = "id int, v string, w int, d int"
     upsert_rows(spark.createDataFrame([(1, "a", 1, 0), (None, "b", None, 0), (3, None, None, 1)], schema), f"{tmp_path}/t", ["id"], "d")

@@ -283,7 +283,7 @@ def running_bars_by_symbol(spark: SparkSession, base: str, output: str | None =
     with temporary_tables(spark):
         bars = running.latest_running_bars(_ticks(spark, base), by=("key",), with_date=True)
         upsert_rows(bars, out, ["series", "key"], "bar_date")
-    return spark.read.schema("series string, key string, value string").parquet(out)
+    return spark.read.schema("series string, key string, value string, bar_date date").parquet(out).drop("bar_date")
 
 
 def latest_running_bars(spark: SparkSession, base: str) -> DataFrame:

@@ -73,7 +73,8 @@ def upsert_rows(new: DataFrame, path: str, keys: list[str], partition_column: st
     new = materialize(new, "upserted-rows")
     values = F.struct(*[c for c in new.columns if c not in keys and c != partition_column])
     rows = new.select(partition_column, *keys, values.alias("row"), F.lit(True).alias("fresh"))
-    if _exists(spark, path):
+    exists = _exists(spark, path)
+    if exists:
         touched = [r[0] for r in new.select(partition_column).distinct().collect()]
         held = spark.read.schema(new.schema).parquet(path).where(F.col(partition_column).isin(touched))
         rows = rows.unionByName(held.select(partition_column, *keys, values.alias("row"), F.lit(False).alias("fresh")))
@@ -84,7 +85,7 @@ def upsert_rows(new: DataFrame, path: str, keys: list[str], partition_column: st
     merged = materialize(merged, "merged-rows")
     changed = merged.where("changed").select(partition_column).distinct()
     result = merged.join(F.broadcast(changed), partition_column, "left_semi").select(*keys, "row.*", partition_column)
-    if not changed.isEmpty():
+    if not exists or not changed.isEmpty():
         write_partitioned(result, path, partition_column)
 
 
