@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickfold.functions.bars import round6
@@ -50,18 +50,22 @@ def fold_aggregates(price: str = "price", order: str = "seq", prefix: str = "")
     return [column.alias(f"{prefix}{name}") for name, column in columns.items()]
 
 
-def merge_folds() -> list[Column]:
-    """Aggregate expressions that fold the parts of a window, made by :func:`fold_aggregates`, into one."""
-    return [
-        F.min_by("open", "open_seq").alias("open"),
-        F.max_by("close", "close_seq_in_window").alias("close"),
-        F.max("_hi").alias("_hi"),
-        F.min("_lo").alias("_lo"),
-        F.min_by("_zero", "zero_seq").alias("_zero"),
-        F.min("open_seq").alias("open_seq"),
-        F.max("close_seq_in_window").alias("close_seq_in_window"),
-        F.min("zero_seq").alias("zero_seq"),
-    ]
+def merge_folds(over: WindowSpec | None = None) -> list[Column]:
+    """Aggregate expressions that fold the parts of a window, made by :func:`fold_aggregates`, into one.
+
+    With ``over``, each row gets the fold of the parts in its frame.
+    """
+    columns = {
+        "open": F.min_by("open", "open_seq"),
+        "close": F.max_by("close", "close_seq_in_window"),
+        "_hi": F.max("_hi"),
+        "_lo": F.min("_lo"),
+        "_zero": F.min_by("_zero", "zero_seq"),
+        "open_seq": F.min("open_seq"),
+        "close_seq_in_window": F.max("close_seq_in_window"),
+        "zero_seq": F.min("zero_seq"),
+    }
+    return [(column.over(over) if over is not None else column).alias(name) for name, column in columns.items()]
 
 
 def _finish(open_: Column, extreme: Column, zero: Column) -> Column:

@@ -20,7 +20,7 @@ from tickfold.operators.clean import parsed_prices, positive_prices
 from tickfold.operators.fold import fold_bars
 from tickfold.operators.joins import materialize
 from tickfold.operators.lateness import WINDOW_START, with_window
-from tickfold.plans import barlog, charts, instruments, monitoring, running, shipped
+from tickfold.plans import barlog, charts, indicators, instruments, monitoring, returns, running, shipped, versions
 from tickfold.plans.feed import feed_as_ticks, partition_ticks
 from tickfold.plans.feed import feed_ticks as decode_feed
 from tickfold.session import scratch_path, temporary_tables
@@ -298,6 +298,32 @@ def instrument_bars(spark: SparkSession, base: str, names: str | None = None) ->
     return instruments.instrument_bars(ticks, spark.read.parquet(path))
 
 
+def return_correlations(spark: SparkSession, base: str) -> DataFrame:
+    """For every two instruments, how closely their one-minute returns move together."""
+    ticks = _ticks(spark, base)
+    named = instruments.instrument_ticks(ticks, instruments.instrument_names(ticks))
+    return returns.return_correlations(charts.closed_bars(named))
+
+
+def bar_indicators(spark: SparkSession, base: str) -> DataFrame:
+    """Moving averages, average true range and relative strength on each key's closed one-minute bars."""
+    return indicators.bar_indicators(charts.closed_bars(_ticks(spark, base)))
+
+
+def bar_versions(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Bars per instrument after each hourly load, with every earlier version, in a table partitioned by UTC date.
+
+    The loads are merged one day's after the other, each day into the table that
+    the days before left; where ``output`` holds a table already, into that one.
+    """
+    out = output or scratch_path(spark, "bar_versions")
+    with temporary_tables(spark):
+        loads = materialize(versions.loaded_bars(_ticks(spark, base)).withColumn("load_date", utc_date("load_hour")), "loads")
+        for (day,) in loads.select("load_date").distinct().orderBy("load_date").collect():
+            versions.merge_loads(loads.where(F.col("load_date") == F.lit(day)).drop("load_date"), out)
+    return versions.read_versions(spark, out)
+
+
 def late_tick_causes(spark: SparkSession, base: str) -> DataFrame:
     """Ticks dated ahead that alone made others late, and how many each one cost."""
     return monitoring.late_tick_causes(_ticks(spark, base))

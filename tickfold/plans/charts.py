@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickfold.functions.bars import HOUR, MICROS_PER_SECOND, MINUTE, encode_bar, window_index, window_start
@@ -14,6 +14,7 @@ from tickfold.operators.lateness import WINDOW_START
 from tickfold.plans.shipped import run_rules, series_value
 
 PRICES = ("open", "high", "low", "close")
+DAY_MINUTES = 1440
 TIMEFRAMES = MappingProxyType({"5m": 5 * MINUTE, "1h": HOUR, "1d": 24 * HOUR})
 
 
@@ -28,12 +29,16 @@ def continuous_bars(bars: DataFrame) -> DataFrame:
 
     A minute without a bar has the last close in all four prices, and ``filled``
     is true. Each bar fills the gap up to the next one, so only the bars
-    themselves are put in order.
+    themselves are put in order. A gap is cut into days first: one of many years
+    is never a single array.
     """
     minute = window_index(WINDOW_START)
     following = F.lead(minute).over(Window.partitionBy("series").orderBy(WINDOW_START))
     spans = bars.withColumn("_minute", minute).withColumn("_last", F.coalesce(following - 1, minute))
-    rows = spans.withColumn("_at", F.explode(F.sequence("_minute", "_last")))
+    days = F.sequence(F.floor(F.col("_minute") / DAY_MINUTES), F.floor(F.col("_last") / DAY_MINUTES))
+    start = F.col("_day") * DAY_MINUTES
+    minutes = F.sequence(F.greatest("_minute", start), F.least("_last", start + (DAY_MINUTES - 1)))
+    rows = spans.withColumn("_day", F.explode(days)).withColumn("_at", F.explode(minutes))
     filled = F.col("_at") > F.col("_minute")
     return rows.select(
         "series",
@@ -66,25 +71,28 @@ def timeframe_bars(bars: DataFrame, timeframes: Mapping[str, int] = TIMEFRAMES)
     return rolled.withColumnRenamed("_start", WINDOW_START).select("series", "timeframe", WINDOW_START, *PRICES, "minutes")
 
 
+def time_order() -> Column:
+    """Order by time, then arrival, as one number, which keeps a fold in that order a hash aggregation."""
+    return F.expr("cast(unix_micros(ts) as decimal(19, 0)) * cast('10000000000000000000' as decimal(20, 0)) + seq")
+
+
 def restated_bars(ticks: DataFrame) -> DataFrame:
     """Bars per key in order of time, late ticks included, beside those published first.
 
     ``late_ticks`` counts the late ones, ``published`` is the text of the bar
     that the shipped job gave out (null if none), and ``changed`` tells
     whether the restated bar reads differently. One aggregation folds each
-    window both ways. The order by time, then arrival, is one number, which
-    keeps it a hash aggregation.
+    window both ways.
     """
     r = run_rules(ticks, by=("key",))
     on_time = ~F.col("late")
-    by_time = F.expr("cast(unix_micros(ts) as decimal(19, 0)) * cast('10000000000000000000' as decimal(20, 0)) + seq")
     rows = r.marked.select(
         *r.seg,
         WINDOW_START,
         "closed",
         "late",
         "price",
-        by_time.alias("_by_time"),
+        time_order().alias("_by_time"),
         F.when(on_time, F.col("price")).alias("_kept_price"),
         F.when(on_time, F.col("seq")).alias("_kept_seq"),
     )

@@ -32,7 +32,7 @@ def write_partitioned(df: DataFrame, path: str, partition_column: str) -> None:
     )
 
 
-def _exists(spark, path: str) -> bool:
+def table_exists(spark, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
@@ -48,7 +48,7 @@ def append_new_rows(df: DataFrame, path: str, keys: list[str], partition_column:
     """
     spark = df.sparkSession
     new = df
-    if _exists(spark, path):
+    if table_exists(spark, path):
         held = spark.read.parquet(path).select(*keys)
         new = df.join(held, on=keys, how="left_anti")
     new = new.persist()
@@ -73,7 +73,7 @@ def upsert_rows(new: DataFrame, path: str, keys: list[str], partition_column: st
     new = materialize(new, "upserted-rows")
     values = F.struct(*[c for c in new.columns if c not in keys and c != partition_column])
     rows = new.select(partition_column, *keys, values.alias("row"), F.lit(True).alias("fresh"))
-    exists = _exists(spark, path)
+    exists = table_exists(spark, path)
     if exists:
         touched = [r[0] for r in new.select(partition_column).distinct().collect()]
         held = spark.read.schema(new.schema).parquet(path).where(F.col(partition_column).isin(touched))
