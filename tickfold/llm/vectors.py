@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickfold.llm.graph import components
 from tickfold.operators.joins import materialize
@@ -101,7 +102,10 @@ def similar_vectors(vectors: DataFrame, least: float = LEAST_COSINE, block: int
     component, and rows with a null id have no links. Only vectors of the same
     length are compared.
     """
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    # Single precision travels as it is; cosines are taken in double precision either way.
+    single = vectors.schema["embedding"].dataType == T.ArrayType(T.FloatType(), vectors.schema["embedding"].dataType.containsNull)
+    kind = "array<float>" if single else "array<double>"
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False)) & F.col("vec_id").isNotNull()
     keys = [F.xxhash64("embedding").alias("key_a"), F.xxhash64(F.lit(5), "embedding").alias("key_b")]
@@ -109,12 +113,16 @@ def similar_vectors(vectors: DataFrame, least: float = LEAST_COSINE, block: int
     points = rows.where("usable").groupBy(*keys).agg(
         F.min("vec_id").alias("point"), F.count(F.lit(1)).alias("weight"), F.first("embedding").alias("embedding")
     )
-    schema = "key_a long, key_b long, point long, weight long, embedding array<double>, cells array<long>"
+    schema = f"key_a long, key_b long, point long, weight long, embedding {kind}, cells array<long>"
     points = materialize(points.mapInPandas(_with_cells, schema), "vector-cells")
 
-    in_cell = points.select("point", "weight", "embedding", "cells", F.posexplode("cells").alias("table", "cell"))
+    # Ids find out which cells hold others; a vector then goes to those cells only.
+    in_cell = points.select("point", F.posexplode("cells").alias("table", "cell"))
     crowds = in_cell.groupBy("table", "cell").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"), F.count(F.lit(1)).alias("n"))
-    met = in_cell.join(crowds.where("n > 1").drop("n"), ["table", "cell"])
+    shared = in_cell.join(crowds.where("n > 1").drop("n"), ["table", "cell"])
+    shared = shared.groupBy("point").agg(F.collect_list(F.struct("table", "cell", "blocks")).alias("shared"))
+    met = points.select("point", "weight", "embedding", "cells").join(shared, "point")
+    met = met.select("point", "weight", "embedding", "cells", F.inline("shared"))
     met = met.withColumn("block", F.pmod(F.xxhash64("point"), "blocks").cast("int"))
     met = met.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     met = met.withColumn("own", F.least("block", "with")).withColumn("other", F.greatest("block", "with"))
