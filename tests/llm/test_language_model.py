@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickfold.llm import language_model
-from tickfold.llm.language_model import build_filter, score_texts
+from tickfold.llm.language_model import build_filter, frequent_words, score_texts
 
 
 def tokens(text):
@@ -72,3 +72,15 @@ def test_same_scores_where_the_filter_stays_a_table(spark, monkeypatch):
     for one, other in zip(shared, by_slice, strict=True):
         assert one[:4] == other[:4]
         assert np.allclose(one[4:], other[4:])
+
+
+def test_no_probability_above_one(spark):
+    documents = spark.createDataFrame([(i, "") for i in range(4)], "doc_id long, text string")
+    assert all(r.score <= 0 for r in score_texts(documents, F.lit(True)).collect())
+
+
+def test_frequent_words_are_the_most_frequent_and_never_too_many(spark):
+    words = spark.range(2000).select(F.col("id").alias("gram"), (F.lit(10**6) / (F.col("id") + 1)).cast("long").alias("times"))
+    for most in (0, 1, 50, 5000):
+        found = sorted(r.gram for r in frequent_words(words, most).collect())
+        assert found == list(range(len(found))) and most * 0.8 - 1 <= len(found) <= most or len(found) == 2000 < most

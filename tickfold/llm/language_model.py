@@ -172,13 +172,30 @@ def text_scores(first: np.ndarray, single: np.ndarray, both: np.ndarray, space:
     """Each text's log10 probability from the counts of its tokens and of their pairs with the one before."""
     before = np.r_[0.0, single[:-1]]
     before[first[:-1]] = single[first[1:] - 1]
-    chance = (single + 1) / space
+    chance = np.minimum(1.0, (single + 1) / space)  # a count's level may lie above all tokens of a tiny corpus
     both = np.minimum(1.0, both / np.maximum(before, 1.0))
     chance = np.where(before > 0, (1 - PAIR_SHARE) * chance + PAIR_SHARE * both, chance)
     row = np.repeat(np.arange(len(first) - 1), np.diff(first))
     return np.bincount(row, np.log10(chance), minlength=len(first) - 1)
 
 
+def frequent_words(words: DataFrame, most: int | None = None) -> DataFrame:
+    """The words of ``words`` (gram, times) counted most often: at most ``most``, whole steps of frequency only.
+
+    A few hundred step sizes tell where to stop, so no task sends words that are not taken.
+    """
+    most = FREQUENT_WORDS if most is None else most
+    step = F.floor(F.log2("times") * 8)
+    sizes = words.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("words")).collect()
+    least, taken = None, 0
+    for row in sorted(sizes, key=lambda r: -r.step):
+        taken += row.words
+        if taken > most:
+            break
+        least = row.step
+    return words.where(step >= F.lit(least)) if least is not None else words.limit(0)
+
+
 def _scores_by_slice(rows: DataFrame, count: int, parts: DataFrame, space: int) -> DataFrame:
     """(doc_id, print, modelled) of all different ``rows``, under a filter that stays a table.
 
@@ -232,7 +249,7 @@ def score_texts(documents: DataFrame, learn_from: Column) -> DataFrame:
     counts = materialize(ngram_counts(documents.where(learn_from)), "ngram-counts")
     words = counts.where("words = 1").select("gram", "times")
     total, distinct = words.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count(F.lit(1))).first()
-    top = words.orderBy(F.desc("times"), "gram").limit(FREQUENT_WORDS).toPandas().sort_values("gram")
+    top = frequent_words(words).toPandas().sort_values("gram")
     count, parts = filter_slices(counts)
     model = gathered_filter(count, parts) if count << SLICE_BITS <= 8 * SHARED_FILTER_BYTES else None
     shared = spark.sparkContext.broadcast((top.gram.to_numpy(), top.times.to_numpy(), model))
