@@ -33,11 +33,13 @@ NAMES = re.compile(r"""(?:^|\s)(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'
 LABEL = re.compile(r"""data-main="([01])\"""")
 
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br img".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br img "
+    # Formulas stand in sentences.
+    "math semantics mrow mi mn mo ms mtext msub msup msubsup mfrac msqrt mroot mover munder munderover mfenced mstyle mspace".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # What stands in these is never text of the page.
-UNREAD = frozenset("script style template noscript title textarea select option svg math iframe object canvas button".split())
+UNREAD = frozenset("script style template noscript title textarea select option svg annotation iframe object canvas button".split())
 # A new block ends an open element of the same kind; any block ends an open paragraph.
 ENDS_ITSELF = frozenset("li dt dd tr td th option p".split())
 
@@ -47,6 +49,7 @@ SIDE_NAMES = frozenset(
     "login search form cookie cookies consent notice alert popup modal toolbar pagination pager tags".split()
 )
 MAIN_NAMES = frozenset("article articlebody content main post entry story text body maincontent".split())
+STORY_NAMES = frozenset("article entry story".split())
 
 # Made-up pages with the usual parts of a site. data-main marks what is content, down to the next mark.
 LABELLED = (
@@ -150,7 +153,13 @@ def zones(page: Page) -> list[str]:
     for i in range(1, len(page.tag)):
         names = {page.tag[i]}
         for groups in NAMES.findall(page.attributes[i]) if page.attributes[i] else ():
-            names.update(re.split(r"[^a-z]+", "".join(groups).lower()))
+            for name in "".join(groups).lower().split():
+                parts = set(re.split(r"[^a-z]+", name))
+                # The header of a story holds its title, so it says no more than the blocks around it.
+                if parts & SIDE_NAMES == {"header"} and parts & STORY_NAMES:
+                    names -= {"header"}
+                else:
+                    names |= parts
         found.append("side" if names & SIDE_NAMES else "main" if names & MAIN_NAMES else found[page.parent[i]])
     return found
 
@@ -240,9 +249,13 @@ class ContentModel:
 
 def fit_content_model(pages: DataFrame, most: int = TRAINING_PAGES) -> ContentModel:
     """Learn from the labelled pages kept here and at most ``most`` pages that mark their article."""
-    marked = pages.where(F.lower("html").contains("<article"))
-    chosen = marked.select("html", F.xxhash64("page_id", "url").alias("order")).orderBy("order", F.length("html"))
-    own = [parse(row.html) for row in chosen.limit(most).collect()]
+    marked = pages.select("html", F.xxhash64("page_id", "url").alias("order")).where(F.lower("html").contains("<article"))
+    # Only about as many pages as are used may leave the tasks, so the hash is cut off first.
+    share = (most + 8 * most**0.5 + 8) / max(1, marked.count())
+    if share < 1:
+        marked = marked.where(F.col("order") < F.lit(int(2**64 * share) - 2**63))
+    chosen = marked.orderBy("order", F.length("html")).limit(most)
+    own = [parse(row.html) for row in chosen.collect()]
     return ContentModel.learn([*map(parse, LABELLED * max(1, len(own) // 20)), *own])
 
 
