@@ -57,7 +57,9 @@ def test_many_frequent_ngrams_leave_room_for_rare_ones(spark):
     assert (build_filter(counts).counts(rare.view(np.uint64)) > 0).all()
 
 
-def test_same_scores_where_the_filter_stays_a_table(spark, monkeypatch):
+@pytest.mark.parametrize("asked", [2_000_000, 20_000])
+def test_same_scores_where_the_filter_stays_a_table(spark, monkeypatch, asked):
+    monkeypatch.setattr(language_model, "ASKED", asked)  # the smaller number makes copies of all slices
     random.seed(4)
     vocabulary = [f"w{i}" for i in range(300_000)] + ["w1", "w2"] * 50_000
     texts = [" ".join(random.choices(vocabulary, k=random.randint(0, 4000))) for _ in range(200)] + [None, "unseen words"]

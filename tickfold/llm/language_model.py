@@ -26,8 +26,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.llm.words import NOT_SPACE, SLICE_BYTES, codes, mix, slices, split_words
-from tickfold.operators.joins import materialize
+from tickfold.llm.words import NOT_SPACE, SLICE_BYTES, codes, mix, slices, split_words, text_bytes
+from tickfold.operators.joins import join_by_size, materialize
 
 # Each slice of the filter has 2 to this power bits.
 SLICE_BITS = 22
@@ -37,6 +37,9 @@ BITS_PER_ENTRY = 16
 # The largest filter that travels to the workers, each of which holds a copy.
 SHARED_FILTER_BYTES = 128 << 20
 
+# About so many questions for n-grams of one slice meet in a task; a slice that is asked for more is copied.
+ASKED = 2_000_000
+
 # How much of a probability comes from the word before, where the model knows it.
 PAIR_SHARE = 0.6
 
@@ -101,12 +104,12 @@ class CountFilter:
     def counts(self, grams: np.ndarray) -> np.ndarray:
         """The middle of each n-gram's count level, 0 for those not held."""
         number = _slice_of(grams, len(self.bits) * 8 >> SLICE_BITS)
-        return level_counts(self.bits, grams, number << np.uint64(SLICE_BITS))
+        return middle_counts(count_levels(self.bits, grams, number << np.uint64(SLICE_BITS)))
 
 
-def level_counts(bits: np.ndarray, grams: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The middle of each n-gram's count level, whose slice begins at bit ``first`` of ``bits``."""
-    level = np.zeros(len(grams), dtype=np.int64)
+def count_levels(bits: np.ndarray, grams: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Each n-gram's count level, one byte each. Its slice begins at bit ``first`` of ``bits``."""
+    level = np.zeros(len(grams), dtype=np.uint8)
     left = np.arange(len(grams))
     for step in range(64):
         held = np.ones(len(left), dtype=bool)
@@ -117,7 +120,12 @@ def level_counts(bits: np.ndarray, grams: np.ndarray, first: np.ndarray) -> np.n
         if not len(left):
             break
         level[left] += 1
-    return np.where(level > 1, 1.5 * 2.0 ** (level - 1), level)
+    return level
+
+
+def middle_counts(levels: np.ndarray) -> np.ndarray:
+    """The count in the middle of each level; 0 for none."""
+    return np.where(levels > 1, 1.5 * 2.0 ** (levels - 1.0), levels)
 
 
 def _slice_of(grams: np.ndarray, count: int) -> np.ndarray:
@@ -125,6 +133,11 @@ def _slice_of(grams: np.ndarray, count: int) -> np.ndarray:
     return (grams >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
 
 
+def _slice_number(count: int) -> Column:
+    """The same number for a column ``gram``."""
+    return F.shiftright(F.shiftrightunsigned("gram", 32) * F.lit(count).cast("long"), 32)
+
+
 def _places(grams: np.ndarray, step: int) -> Iterator[np.ndarray]:
     """The bit positions of n-grams' entries for one level, within the n-gram's slice."""
     own = mix(grams ^ _LEVELS[step])
@@ -150,8 +163,7 @@ def filter_slices(counts: DataFrame) -> tuple[int, DataFrame]:
         number = int(_slice_of(own[:1], count)[0])
         return pd.DataFrame({"number": [number], "bits": [np.packbits(held, bitorder="little").tobytes()]})
 
-    number = F.shiftright(F.shiftrightunsigned("gram", 32) * F.lit(count).cast("long"), 32)
-    return count, grams.groupBy(number).applyInPandas(build, "number long, bits binary")
+    return count, grams.groupBy(_slice_number(count)).applyInPandas(build, "number long, bits binary")
 
 
 def gathered_filter(count: int, parts: DataFrame) -> CountFilter:
@@ -196,15 +208,35 @@ def frequent_words(words: DataFrame, most: int | None = None) -> DataFrame:
     return words.where(step >= F.lit(least)) if least is not None else words.limit(0)
 
 
-def _scores_by_slice(rows: DataFrame, count: int, parts: DataFrame, space: int) -> DataFrame:
+def crowded_slices(counts: DataFrame, count: int, pieces: int, share: float) -> DataFrame:
+    """(number, copies) of the slices that texts in ``pieces`` pieces will ask for more than ``ASKED`` n-grams.
+
+    A piece asks for an n-gram once. ``share`` of all texts are in ``counts``, so
+    one counted ``times`` there is expected in ``times / share`` pieces at most.
+    """
+    asked = F.sum(F.least(F.col("times") / F.lit(share), F.lit(float(pieces))))
+    slices_asked = counts.groupBy(_slice_number(count).alias("number")).agg(F.ceil(asked / ASKED).alias("copies"))
+    return slices_asked.where("copies > 1")
+
+
+def _with_values(rows: pa.Table, name: str, values: np.ndarray, ends: np.ndarray) -> pa.Table:
+    """``rows`` with a binary column: row ``i`` gets ``values[ends[i]:ends[i + 1]]``."""
+    offsets = (ends * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
+    return rows.append_column(name, pa.Array.from_buffers(pa.binary(), len(ends) - 1, buffers))
+
+
+def _scores_by_slice(rows: DataFrame, counts: DataFrame, count: int, parts: DataFrame, space: int, share: float) -> DataFrame:
     """(doc_id, print, modelled) of all different ``rows``, under a filter that stays a table.
 
     Texts are dealt into pieces of bounded size. A piece asks for each of its
-    n-grams once, so a frequent one does not crowd its slice, and gets their
-    counts back.
+    n-grams once, so a frequent one does not crowd its slice. N-grams ascend with
+    the numbers of their slices. So the answers, one byte each, need no n-grams
+    beside them: put together by slice, they are in the order of the piece's own.
     """
     pieces = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SLICE_BYTES + 1
-    texts = rows.dropDuplicates(["doc_id", "print"]).withColumn("piece", F.pmod("print", F.lit(pieces).cast("long")))
+    texts = rows.withColumn("piece", F.pmod("print", F.lit(pieces).cast("long")))
+    texts = texts.repartition("piece").dropDuplicates(["piece", "doc_id", "print"])
 
     def stream(piece: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         return token_stream(pa.concat_arrays(piece.column("text").chunks))
@@ -212,28 +244,38 @@ def _scores_by_slice(rows: DataFrame, count: int, parts: DataFrame, space: int)
     def ask(piece: pa.Table) -> pa.Table:
         tokens, _ = stream(piece)
         grams = np.unique(np.r_[tokens, pairs(tokens)])
-        number = _slice_of(grams, count).view(np.int64)
-        return pa.table({"number": number, "piece": np.full(len(grams), piece.column("piece")[0].as_py()), "gram": grams.view(np.int64)})
+        number, first = np.unique(_slice_of(grams, count), return_index=True)
+        asked = pa.table({"number": number.view(np.int64), "piece": np.full(len(number), piece.column("piece")[0].as_py())})
+        return _with_values(asked, "grams", grams, np.r_[first, len(grams)])
 
     def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
-        if not asked.num_rows or not held.num_rows:
-            none = pa.array(np.zeros(asked.num_rows))
-            return asked.select(["piece", "gram"]).append_column("times", none)
-        grams = asked.column("gram").to_numpy().view(np.uint64)
-        bits = np.frombuffer(held.column("bits")[0].as_py(), dtype=np.uint8)
-        times = level_counts(bits, grams, np.zeros(len(grams), np.uint64))
-        return asked.select(["piece", "gram"]).append_column("times", pa.array(times))
+        if not asked.num_rows:
+            return pa.table({"piece": pa.array([], pa.int64()), "number": pa.array([], pa.int64()), "levels": pa.array([], pa.binary())})
+        data, ends = text_bytes(pa.concat_arrays(asked.column("grams").chunks))
+        grams = data.view(np.uint64)
+        levels = np.zeros(len(grams), np.uint8)
+        if held.num_rows:
+            bits = np.frombuffer(held.column("bits")[0].as_py(), dtype=np.uint8)
+            levels = count_levels(bits, grams, np.zeros(len(grams), np.uint64))
+        return _with_values(asked.select(["piece", "number"]), "levels", levels, ends // grams.itemsize)
 
     def score(piece: pa.Table, known: pa.Table) -> pa.Table:
-        grams, times = known.column("gram").to_numpy(), known.column("times").to_numpy()
-        order = np.argsort(grams)
-        grams, times = grams[order], times[order]
         tokens, first = stream(piece)
-        single, both = (times[np.searchsorted(grams, own.view(np.int64))] for own in (tokens, pairs(tokens)))
+        both = pairs(tokens)
+        grams = np.unique(np.r_[tokens, both])
+        levels, _ = text_bytes(pa.concat_arrays(known.sort_by("number").column("levels").chunks))
+        times = middle_counts(levels)
+        single, both = (times[np.searchsorted(grams, own)] for own in (tokens, both))
         return piece.select(["doc_id", "print"]).append_column("modelled", pa.array(text_scores(first, single, both, space)))
 
-    asked = texts.groupBy("piece").applyInArrow(ask, "number long, piece long, gram long")
-    known = asked.groupBy("number").cogroup(parts.groupBy("number")).applyInArrow(answer, "piece long, gram long, times double")
+    crowded = materialize(crowded_slices(counts, count, pieces, share), "crowded-slices")
+    asked = texts.groupBy("piece").applyInArrow(ask, "number long, piece long, grams binary")
+    asked = join_by_size(asked, crowded, "number", how="left", written=True)
+    asked = asked.withColumn("copy", F.coalesce(F.pmod("piece", "copies"), F.lit(0))).drop("copies")
+    every = F.explode(F.expr("sequence(0L, coalesce(copies, 1L) - 1)"))
+    parts = join_by_size(parts, crowded, "number", how="left", written=True).withColumn("copy", every).drop("copies")
+    slice_copy = ["number", "copy"]
+    known = asked.groupBy(slice_copy).cogroup(parts.groupBy(slice_copy)).applyInArrow(answer, "piece long, number long, levels binary")
     return texts.groupBy("piece").cogroup(known.groupBy("piece")).applyInArrow(score, "doc_id long, print long, modelled double")
 
 
@@ -287,7 +329,11 @@ def score_texts(documents: DataFrame, learn_from: Column) -> DataFrame:
     rows = rows.join(rest, "gram", "left")
     if model is None:
         none = {name: F.lit(0) for name in ("copies", "n_tokens", "n_known", "exact")}
-        rows = rows.unionByName(_scores_by_slice(texts, count, parts, space).withColumns(none), allowMissingColumns=True)
+        size = F.octet_length("text")
+        size, learned = documents.agg(F.sum(size), F.sum(F.when(learn_from, size))).first()
+        share = (learned or 1) / (size or 1)
+        scored = _scores_by_slice(texts, counts, count, parts, space, share)
+        rows = rows.unionByName(scored.withColumns(none), allowMissingColumns=True)
     met = (F.col("times").isNotNull() & (F.col("copies") == 0)).cast("long")
     rows = rows.groupBy("doc_id", "print").agg(
         F.sum("copies").alias("copies"),
