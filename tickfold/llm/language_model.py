@@ -50,6 +50,7 @@ FREQUENT_WORDS = 2**18
 GATHERED = 3_000_000
 
 END = np.uint64(0x1F83D9ABFB41BD6B)
+LOWER_BITS = np.uint64(2**32 - 1)
 _PAIR = codes(2, seed=31)
 _LEVELS = codes(64, seed=32)
 
@@ -139,8 +140,11 @@ def _slice_number(count: int) -> Column:
 
 
 def _places(grams: np.ndarray, step: int) -> Iterator[np.ndarray]:
-    """The bit positions of n-grams' entries for one level, within the n-gram's slice."""
-    own = mix(grams ^ _LEVELS[step])
+    """The bit positions of n-grams' entries for one level, within the n-gram's slice.
+
+    Only the lower 32 bits count: with so few n-grams in a slice, they tell them apart.
+    """
+    own = mix((grams & LOWER_BITS) ^ _LEVELS[step])
     jump = own >> np.uint64(40) | np.uint64(1)
     for probe in range(PROBES):
         yield (own + np.uint64(probe) * jump) & np.uint64((1 << SLICE_BITS) - 1)
@@ -148,22 +152,23 @@ def _places(grams: np.ndarray, step: int) -> Iterator[np.ndarray]:
 
 def filter_slices(counts: DataFrame) -> tuple[int, DataFrame]:
     """How many slices hold all n-grams of ``counts``, and (number, bits) of those that are not empty."""
-    level = (F.floor(F.log2("times") + 1e-9) + 1).cast("int")
+    level = (F.floor(F.log2("times") + 1e-9) + 1).cast("byte")
     grams = counts.select("gram", level.alias("level"))
     entries = grams.agg(F.sum("level")).first()[0] or 0
     count = (entries * BITS_PER_ENTRY >> SLICE_BITS) + 1
 
-    def build(rows: pd.DataFrame) -> pd.DataFrame:
+    def build(number: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
         own = rows.gram.to_numpy().view(np.uint64)
         held = np.zeros(1 << SLICE_BITS, dtype=bool)
         depth = rows.level.to_numpy()
         for step in range(int(depth.max())):
             for place in _places(own[depth > step], step):
                 held[place.astype(np.int64)] = True
-        number = int(_slice_of(own[:1], count)[0])
-        return pd.DataFrame({"number": [number], "bits": [np.packbits(held, bitorder="little").tobytes()]})
+        return pd.DataFrame({"number": [number[0]], "bits": [np.packbits(held, bitorder="little").tobytes()]})
 
-    return count, grams.groupBy(_slice_number(count)).applyInPandas(build, "number long, bits binary")
+    lower = F.col("gram").bitwiseAND(F.lit(int(LOWER_BITS)))
+    grams = grams.select(_slice_number(count).alias("number"), lower.alias("gram"), "level")
+    return count, grams.groupBy("number").applyInPandas(build, "number long, bits binary")
 
 
 def gathered_filter(count: int, parts: DataFrame) -> CountFilter:
@@ -246,17 +251,17 @@ def _scores_by_slice(rows: DataFrame, counts: DataFrame, count: int, parts: Data
         grams = np.unique(np.r_[tokens, pairs(tokens)])
         number, first = np.unique(_slice_of(grams, count), return_index=True)
         asked = pa.table({"number": number.view(np.int64), "piece": np.full(len(number), piece.column("piece")[0].as_py())})
-        return _with_values(asked, "grams", grams, np.r_[first, len(grams)])
+        return _with_values(asked, "grams", (grams & LOWER_BITS).astype(np.uint32), np.r_[first, len(grams)])
 
     def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
         if not asked.num_rows:
             return pa.table({"piece": pa.array([], pa.int64()), "number": pa.array([], pa.int64()), "levels": pa.array([], pa.binary())})
         data, ends = text_bytes(pa.concat_arrays(asked.column("grams").chunks))
-        grams = data.view(np.uint64)
+        grams = data.view(np.uint32)
         levels = np.zeros(len(grams), np.uint8)
         if held.num_rows:
             bits = np.frombuffer(held.column("bits")[0].as_py(), dtype=np.uint8)
-            levels = count_levels(bits, grams, np.zeros(len(grams), np.uint64))
+            levels = count_levels(bits, grams.astype(np.uint64), np.zeros(len(grams), np.uint64))
         return _with_values(asked.select(["piece", "number"]), "levels", levels, ends // grams.itemsize)
 
     def score(piece: pa.Table, known: pa.Table) -> pa.Table:
@@ -273,9 +278,10 @@ def _scores_by_slice(rows: DataFrame, counts: DataFrame, count: int, parts: Data
     asked = join_by_size(asked, crowded, "number", how="left", written=True)
     asked = asked.withColumn("copy", F.coalesce(F.pmod("piece", "copies"), F.lit(0))).drop("copies")
     every = F.explode(F.expr("sequence(0L, coalesce(copies, 1L) - 1)"))
-    parts = join_by_size(parts, crowded, "number", how="left", written=True).withColumn("copy", every).drop("copies")
+    parts = join_by_size(materialize(parts, "filter-slices"), crowded, "number", how="left", written=True).withColumn("copy", every).drop("copies")
     slice_copy = ["number", "copy"]
     known = asked.groupBy(slice_copy).cogroup(parts.groupBy(slice_copy)).applyInArrow(answer, "piece long, number long, levels binary")
+    known = materialize(known, "ngram-levels")  # the questions' shuffle files go before texts are sent again
     return texts.groupBy("piece").cogroup(known.groupBy("piece")).applyInArrow(score, "doc_id long, print long, modelled double")
 
 
