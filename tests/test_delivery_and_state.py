@@ -151,6 +151,21 @@ def test_offsets_read_without_gaps_are_one_range(spark):
     assert sorted((r.first, r.last) for r in closed.select("first", "last").collect()) == [(65_500, 65_699), (70_000, 70_000)]
 
 
+def test_offsets_of_a_compacted_topic_are_not_compared_in_pairs(spark):
+    def records(items):
+        rows = spark.createDataFrame(items, "partition int, offset long")
+        return rows.selectExpr("cast('K' as binary) key", "cast('1' as binary) value", "'t' topic", "*", "timestamp_seconds(0) timestamp", "0 timestampType")
+
+    # Offsets with gaps, beyond the end of one block of positions, and one long range.
+    old = [(p, 128 * i) for p in (0, 1) for i in range(3000)] + [(2, i) for i in range(100, 400)]
+    seen = merge_offsets(spark.createDataFrame([], "topic string, partition int, first long, last long"), records(old))
+    new = [(0, 1), (0, 127), (0, 383_999), (1, 400_000), (2, 99), (2, 400), (2, 900_000), (3, 128)]
+    found = unseen_records(records(old[::7] + new + new), seen)
+    assert sorted((r.partition, r.offset) for r in found.collect()) == new
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert not [line for line in joins if "<=" in line or ">=" in line]
+
+
 def test_state_of_other_series_is_not_written_again(spark, tmp_path):
     many = ticks(spark, [(f"S{i}", 5, "1") for i in range(500)])
     chunks = [many] + [ticks(spark, [("S7", 65 + 60 * k, "2"), (None, 5, "3")], 1000 + 10 * k) for k in range(3)]

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickfold.functions.bars import MINUTE
 from tickfold.functions.prices import is_blank
 from tickfold.operators.joins import materialize
+from tickfold.operators.scan import SERIES_BLOCK_BITS, Running, running_extremes
 from tickfold.plans.feed import feed_as_ticks, partition_ticks
 from tickfold.session import keep_newest, temporary_tables
 from tickfold.sources.ticks import feed_records
@@ -71,11 +72,24 @@ def merge_offsets(seen: DataFrame, records: DataFrame, closed_after: int | None
 
 
 def unseen_records(records: DataFrame, seen: DataFrame) -> DataFrame:
-    """Records whose offset lies in none of the ``seen`` ranges of their topic partition."""
-    r, s = records.alias("r"), seen.alias("s")
-    same = [F.col(f"r.{c}") == F.col(f"s.{c}") for c in ("topic", "partition")]
-    inside = F.col("r.offset").between(F.col("s.first"), F.col("s.last"))
-    return r.join(s, [*same, inside], "left_anti")
+    """Distinct records whose offset lies in none of the ``seen`` ranges of their topic partition.
+
+    Records and ranges are put in one order. A record was seen if a range that
+    starts at or before it reaches it. So the work grows with the number of
+    both and not with their product: topics that were compacted have a range per record.
+    """
+    rows = records.distinct()
+    order = F.col("offset") * 2 + 1
+    placed = rows.withColumn("_order", order).withColumn("_last", F.lit(None).cast("long"))
+    starts = seen.dropna(subset=["topic", "partition"]).select(
+        "topic", "partition", (F.col("first") * 2).alias("_order"), F.col("last").alias("_last")
+    )
+    both = placed.unionByName(starts, allowMissingColumns=True)
+    reached = running_extremes(
+        both, ["topic", "partition"], "_order", [Running("_reach", "max", "_last")], exclusive=False, block_bits=SERIES_BLOCK_BITS
+    )
+    new = F.col("_last").isNull() & F.coalesce(F.col("_reach") < F.col("offset"), F.lit(True))
+    return reached.where(new).select(*records.columns)
 
 
 def start_feed_bar_stream(
@@ -133,7 +147,7 @@ def start_feed_bar_stream(
         with temporary_tables(spark):
             seen = read_batch_state(spark, seen_root, batch_id, SEEN_OFFSETS)
             # Read by several jobs below, and the arrival seq is numbered anew by each: both are written once.
-            fresh = materialize(unseen_records(feed_records(batch), seen).distinct(), "feed_records")
+            fresh = materialize(unseen_records(feed_records(batch), seen), "feed_records")
             ordered = partition_ticks(fresh) if "partition" in by else materialize(feed_as_ticks(fresh), "feed_ticks")
             state = read_series_state(spark, state_root, batch_id, by, ordered)
             bars, new_state = fold_micro_batch(ordered, state, mode=mode, by=by, size_seconds=size_seconds)
