@@ -56,3 +56,12 @@ def test_equals_comparison_of_all_pairs(spark, monkeypatch, seed, few, block):
 
 def test_no_documents(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_crowds_with_one_label_do_not_meet(spark):
+    # Under one common shingle: many sets with label 1, and three others, of which one shares it soon enough for a partner.
+    rows = spark.range(2000).selectExpr("7L shingle", "id doc_id", "100L n", "1L label", "if(id < 5, 110D, 90D) reach")
+    others = spark.createDataFrame([(7, 9001, 100, 2, 101.0), (7, 9002, 100, 3, 99.0), (7, 9003, 300, 4, 310.0)], rows.schema)
+    alone = spark.createDataFrame([(8, 1, 100, 1, 110.0), (8, 2, 100, 1, 110.0), (9, 3, 100, 1, 110.0)], rows.schema)
+    able = similar._able_rows(rows.unionByName(others).unionByName(alone))
+    assert {r.doc_id for r in able.collect()} == {0, 1, 2, 3, 4, 9001}

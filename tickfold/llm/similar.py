@@ -31,7 +31,7 @@ from math import exp, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickfold.llm.graph import components
@@ -269,14 +269,39 @@ def _shingle_loads(documents: DataFrame, size: int) -> np.ndarray:
     return loads
 
 
+def _able_rows(rows: DataFrame) -> DataFrame:
+    """The ``rows`` (shingle, label, n, reach, ...) that may have a partner under their shingle.
+
+    ``reach`` is the size of the largest set that a set can be similar to if this
+    is the first shingle they share. A partner has another label, is within reach,
+    and reaches as far as this set. Most sets that share a common shingle have the
+    same label or share it too late, so few are left however many there are.
+    """
+    parts = rows.groupBy("shingle", "label").agg(F.min("n").alias("least"), F.max("reach").alias("farthest"))
+
+    def best_other(column: str, order: Column) -> Column:
+        """The best value among the shingle's other labels: the first in order or, for the first one, the second."""
+        ordered = Window.partitionBy("shingle").orderBy(order)
+        best = F.first(column).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+        return F.coalesce(best, F.lead(column).over(ordered))
+
+    parts = parts.select(
+        "*", best_other("least", F.asc("least")).alias("other_least"), best_other("farthest", F.desc("farthest")).alias("other_farthest")
+    )
+    able = parts.where("other_least <= farthest and other_farthest >= least").drop("least", "farthest")
+    met = join_by_size(rows, able, ["shingle", "label"]).where("other_least <= reach and other_farthest >= n")
+    return met.select(*rows.columns)
+
+
 def _rare_shingle_pairs(documents: DataFrame, labels: DataFrame, size: int, percent: int) -> DataFrame:
     """All pairs (a, b) of ``documents`` with different labels that may be similar, by their rarest shingles.
 
     Of ``n`` shingles, a similar set holds all but a few. So the first few of
     both sets, in any order that is the same for all sets, have one in common.
     Shingles that are rare in a sample come first, so few unrelated sets meet;
-    with a poor sample more sets meet, but none is missed. Sets that share a
-    common shingle all the same are cut into blocks, which meet in tasks of their own.
+    with a poor sample more sets meet, but none is missed. Under each shingle, only
+    sets that may have a partner with another label are compared (:func:`_able_rows`).
+    If they are still a crowd, they are cut into blocks, which meet in tasks of their own.
 
     Each set also has a parity map: a shingle flips one of its bits. Every bit in
     which two maps differ stands for at least one shingle that only one set
@@ -305,22 +330,27 @@ def _rare_shingle_pairs(documents: DataFrame, labels: DataFrame, size: int, perc
             )
 
     rows = documents.select("doc_id", "text").mapInArrow(read, "shingle long, doc_id long, n long, place long, map array<long>")
-    rows = materialize(rows.join(labels, "doc_id").select("shingle", "doc_id", "n", "place", "label", "map"), "rare-shingles")
-    other = rows.toDF("shingle", "other", "n_other", "place_other", "label_other", "map_other")
     # From the first shingle that two sets share, enough of each must be left for what they have to share.
-    left = "least(n - place, n_other - place_other) + 1"
+    reach = F.expr(f"(n - place + 1) * {(100 + percent) / percent} - n + 1e-6").alias("reach")
+    rows = materialize(rows.join(labels, "doc_id").select("shingle", "doc_id", "n", "label", "map", reach), "rare-shingles")
+    rows = materialize(_able_rows(rows), "open-shingles")
     share = f"(n + n_other) * {percent / (100 + percent)} - 1e-9"
     differ = " + ".join(f"bit_count(map[{i}] ^ map_other[{i}])" for i in range(PARITY_WORDS))
-    similar = F.expr(f"label < label_other and {left} >= {share} and n + n_other - ({differ}) >= 2 * ({share})")
+    near = "n_other <= reach and n <= reach_other"
+    similar = F.expr(f"label < label_other and {near} and n + n_other - ({differ}) >= 2 * ({share})")
+
+    def meet(rows: DataFrame, others: DataFrame, on: list[str]) -> DataFrame:
+        others = others.withColumnsRenamed({name: f"{name}_other" for name in ("doc_id", "n", "label", "map", "reach")})
+        a, b = F.least("doc_id", "doc_id_other").alias("a"), F.greatest("doc_id", "doc_id_other").alias("b")
+        return rows.join(others, on).where(similar).select(a, b)
+
     blocks = F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")
     crowds = materialize(rows.groupBy("shingle").agg(blocks).where("blocks > 1"), "crowded-shingles")
-    rows = join_by_size(rows, crowds, "shingle", how="left", written=True)
-    other = join_by_size(other, crowds, "shingle", how="left", written=True)
-    rows = rows.withColumn("block", F.coalesce(F.pmod(F.xxhash64("doc_id"), "blocks"), F.lit(0))).drop("blocks")
-    every = F.expr("sequence(0L, coalesce(blocks, 1L) - 1)")
-    other = other.withColumn("block", F.explode(every)).drop("blocks")
-    met = rows.join(other, ["shingle", "block"]).where(similar)
-    return met.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+    few = join_by_size(rows, crowds, "shingle", how="left_anti", written=True)
+    many = join_by_size(rows, crowds, "shingle", written=True)
+    own = many.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")).drop("blocks")
+    every = many.withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)"))).drop("blocks")
+    return meet(few, few, ["shingle"]).unionByName(meet(own, every, ["shingle", "block"])).distinct()
 
 
 def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
