@@ -15,7 +15,14 @@ from tickfold.plans import catalog, shipped
 from tickfold.sources.sinks import upsert_rows
 from tickfold.sources.ticks import FEED_RECORD_SCHEMA, RAW_TICK_SCHEMA, read_tick_log
 from tickfold.streaming import delivery, fold_stream
-from tickfold.streaming.record_streams import merge_offsets, unseen_records
+from tickfold.streaming.record_streams import (
+    merge_offsets,
+    read_seen_offsets,
+    record_stream,
+    start_feed_bar_stream,
+    unseen_records,
+    write_seen_offsets,
+)
 
 T0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
@@ -166,6 +173,29 @@ def test_offsets_of_a_compacted_topic_are_not_compared_in_pairs(spark):
     assert not [line for line in joins if "<=" in line or ">=" in line]
 
 
+def test_offsets_read_before_are_not_written_again(spark, tmp_path):
+    def records(offsets):
+        return spark.createDataFrame([(b"K", b" ", "t", 0, o, T0, 0) for o in offsets], FEED_RECORD_SCHEMA)
+
+    for k, offsets in enumerate([range(0, 600, 2), [*range(0, 600, 6), 601, 602], [602, 3, 601]]):
+        records(offsets).write.parquet(f"{tmp_path}/in/part={k}")
+        source = record_stream(spark, f"{tmp_path}/in", FEED_RECORD_SCHEMA)
+        start_feed_bar_stream(source, checkpoint=f"{tmp_path}/ck", output=f"{tmp_path}/out", dead_letters=f"{tmp_path}/dead").awaitTermination()
+    sizes = [spark.read.parquet(f"{tmp_path}/ck/seen_offsets/batch={k}").count() for k in range(3)]
+    assert sizes == [300, 1, 1]
+    dead = [r.offset for r in spark.read.parquet(f"{tmp_path}/dead").collect()]
+    assert sorted(dead) == sorted([*range(0, 600, 2), 601, 602, 3])
+
+
+def test_offsets_are_merged_now_and_then(spark, tmp_path):
+    made = {}
+    for batch in range(21):
+        offsets = spark.range(10 * batch, 10 * batch + 10).selectExpr("'t' topic", "0 partition", "id offset")
+        write_seen_offsets(read_seen_offsets(spark, str(tmp_path), batch), offsets, str(tmp_path), batch, made)
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/batch=19").collect()] == [("t", 0, 0, 199)]
+    assert sorted(r.last for r in read_seen_offsets(spark, str(tmp_path), 21).collect()) == [199, 209]
+
+
 def test_state_of_other_series_is_not_written_again(spark, tmp_path):
     many = ticks(spark, [(f"S{i}", 5, "1") for i in range(500)])
     chunks = [many] + [ticks(spark, [("S7", 65 + 60 * k, "2"), (None, 5, "3")], 1000 + 10 * k) for k in range(3)]

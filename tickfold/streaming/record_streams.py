@@ -16,9 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tickfold.functions.bars import MINUTE
 from tickfold.functions.prices import is_blank
 from tickfold.operators.joins import materialize
-from tickfold.operators.scan import SERIES_BLOCK_BITS, Running, running_extremes
 from tickfold.plans.feed import feed_as_ticks, partition_ticks
-from tickfold.session import keep_newest, temporary_tables
+from tickfold.session import remove_older, temporary_tables
 from tickfold.sources.ticks import feed_records
 from tickfold.streaming.fold_stream import (
     FINAL,
@@ -31,7 +30,7 @@ from tickfold.streaming.fold_stream import (
     write_bars,
     write_series_state,
 )
-from tickfold.streaming.upserts import write_upserts
+from tickfold.streaming.upserts import last_whole_batch, write_upserts
 
 # Series that keep their partition's own order.
 BY_PARTITION = ("topic", "partition", "key")
@@ -51,18 +50,43 @@ def _merged(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     return groups.groupBy(*keys, "_group").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("_group")
 
 
-def merge_offsets(seen: DataFrame, records: DataFrame, closed_after: int | None = None) -> DataFrame:
-    """The offsets ``seen`` and those of ``records``, as ranges per topic partition.
+def _by_stretch(ranges: DataFrame) -> DataFrame:
+    """Ranges cut where a stretch ends, with the number of their ``stretch``."""
+    stretches = F.sequence(F.floor(F.col("first") / OFFSET_STRETCH), F.floor(F.col("last") / OFFSET_STRETCH))
+    start = F.col("stretch") * OFFSET_STRETCH
+    cut = ranges.select("topic", "partition", "first", "last", F.explode(stretches).alias("stretch"))
+    return cut.select(
+        "topic",
+        "partition",
+        "stretch",
+        F.greatest("first", start).alias("first"),
+        F.least("last", start + (OFFSET_STRETCH - 1)).alias("last"),
+    )
+
+
+def offset_ranges(records: DataFrame) -> DataFrame:
+    """The offsets of ``records`` as ranges per topic partition that end where a stretch ends."""
+    keys = ["topic", "partition", "stretch"]
+    stretch = F.floor(F.col("offset") / OFFSET_STRETCH).alias("stretch")
+    each = records.where("offset is not null").select("topic", "partition", stretch, "offset")
+    # Offsets that follow each other are all as far from their rank.
+    run = (F.col("offset") - F.dense_rank().over(Window.partitionBy(*keys).orderBy("offset"))).alias("run")
+    runs = each.select("*", run).groupBy(*keys, "run").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
+    return runs.select("topic", "partition", "first", "last")
+
+
+def merge_ranges(ranges: DataFrame, closed_after: int | None = None) -> DataFrame:
+    """The same offsets in as few ranges as possible.
 
     A partition that is read without gaps has one range, however long it is.
-    New offsets are merged within stretches first, so a busy partition is spread
-    over tasks. With ``closed_after``, gaps that far below a partition's newest
-    offset count as read: for topics written in transactions, whose markers leave one each.
+    Ranges are merged within stretches first, so a busy partition is spread over
+    tasks; only those that touch the end of a stretch can go on in the next one.
+    With ``closed_after``, gaps that far below a partition's newest offset count
+    as read: for topics written in transactions, whose markers leave one each.
     """
-    stretch = F.floor(F.col("offset") / OFFSET_STRETCH).alias("stretch")
-    each = records.select("topic", "partition", stretch, F.col("offset").alias("first"), F.col("offset").alias("last"))
-    fresh = _merged(each, ["topic", "partition", "stretch"]).drop("stretch")
-    ranges = _merged(seen.unionByName(fresh), ["topic", "partition"])
+    within = _merged(_by_stretch(ranges), ["topic", "partition", "stretch"]).drop("stretch")
+    open_end = (F.pmod("first", F.lit(OFFSET_STRETCH)) == 0) | (F.pmod("last", F.lit(OFFSET_STRETCH)) == OFFSET_STRETCH - 1)
+    ranges = _merged(within.where(open_end), ["topic", "partition"]).unionByName(within.where(~open_end))
     if closed_after is None:
         return ranges
     newest = F.max("last").over(Window.partitionBy("topic", "partition"))
@@ -71,23 +95,60 @@ def merge_offsets(seen: DataFrame, records: DataFrame, closed_after: int | None
     return _merged(closed.where("not old").drop("old").unionByName(low), ["topic", "partition"])
 
 
+def merge_offsets(seen: DataFrame, records: DataFrame, closed_after: int | None = None) -> DataFrame:
+    """The offsets ``seen`` and those of ``records``, as ranges per topic partition (see :func:`merge_ranges`)."""
+    return merge_ranges(seen.unionByName(offset_ranges(records)), closed_after)
+
+
+def read_seen_offsets(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """The ranges that the batches before this one have read."""
+    newest = read_batch_state(spark, root, batch_id, SEEN_OFFSETS)
+    if batch_id == 0:
+        return newest
+    ranges = spark.read.schema(f"{SEEN_OFFSETS}, batch int").parquet(root)
+    return ranges.where(F.col("batch").between(last_whole_batch(batch_id), batch_id - 1)).drop("batch")
+
+
+def write_seen_offsets(
+    seen: DataFrame, records: DataFrame, root: str, batch_id: int, made: dict[int, str], closed_after: int | None = None
+) -> None:
+    """Write the ranges of a micro-batch's new ``records``, now and then merged with all ``seen`` before.
+
+    So a batch writes as much as it has read, not the whole past. ``made`` starts
+    empty with each run of the stream and holds the folders it wrote.
+    """
+    whole = last_whole_batch(batch_id)
+    remove_older(records.sparkSession, made, whole)
+    ranges = offset_ranges(records)
+    if closed_after is not None or last_whole_batch(batch_id + 1) == batch_id:
+        ranges = merge_ranges(seen.unionByName(ranges), closed_after)
+    made[batch_id] = f"{root}/batch={batch_id}"
+    ranges.write.mode("overwrite").parquet(made[batch_id])
+
+
 def unseen_records(records: DataFrame, seen: DataFrame) -> DataFrame:
     """Distinct records whose offset lies in none of the ``seen`` ranges of their topic partition.
 
-    Records and ranges are put in one order. A record was seen if a range that
+    Only ranges between the lowest and the highest offset of the records can hold
+    one; mostly there are none, as a topic is read forwards. Else records and
+    ranges are put in one order within each stretch of offsets. A record was seen if a range that
     starts at or before it reaches it. So the work grows with the number of
     both and not with their product: topics that were compacted have a range per record.
     """
     rows = records.distinct()
-    order = F.col("offset") * 2 + 1
-    placed = rows.withColumn("_order", order).withColumn("_last", F.lit(None).cast("long"))
-    starts = seen.dropna(subset=["topic", "partition"]).select(
-        "topic", "partition", (F.col("first") * 2).alias("_order"), F.col("last").alias("_last")
-    )
+    if seen.isEmpty():
+        return rows
+    bounds = records.groupBy("topic", "partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
+    near = seen.join(F.broadcast(bounds), ["topic", "partition"]).where("first <= high and last >= low")
+    near = near.select("topic", "partition", F.greatest("first", "low").alias("first"), F.least("last", "high").alias("last"))
+    near = materialize(_by_stretch(near), "near-offsets")
+    if near.isEmpty():
+        return rows
+    placed = rows.withColumn("stretch", F.floor(F.col("offset") / OFFSET_STRETCH)).withColumn("_last", F.lit(None).cast("long"))
+    starts = near.select("topic", "partition", "stretch", F.col("first").alias("offset"), F.col("last").alias("_last"))
     both = placed.unionByName(starts, allowMissingColumns=True)
-    reached = running_extremes(
-        both, ["topic", "partition"], "_order", [Running("_reach", "max", "_last")], exclusive=False, block_bits=SERIES_BLOCK_BITS
-    )
+    order = Window.partitionBy("topic", "partition", "stretch").orderBy("offset")
+    reached = both.withColumn("_reach", F.max("_last").over(order))
     new = F.col("_last").isNull() & F.coalesce(F.col("_reach") < F.col("offset"), F.lit(True))
     return reached.where(new).select(*records.columns)
 
@@ -118,7 +179,7 @@ def start_feed_bar_stream(
     the offsets seen are kept as merged ranges. So a repeated capture is
     dropped whenever it arrives, and a record of a slow partition is kept even
     if its time lies before those of earlier batches. (``closed_after``: see
-    :func:`merge_offsets`.) Within a batch, records
+    :func:`merge_ranges`.) Within a batch, records
     count in ascending (timestamp, partition, offset).
 
     Dead letters are the blank records with all their columns unchanged.
@@ -139,13 +200,13 @@ def start_feed_bar_stream(
     state_root = f"{checkpoint}/fold_state"
     seen_root = f"{checkpoint}/seen_offsets"
     states: dict[int, str] = {}
-    offsets: list[str] = []
+    offsets: dict[int, str] = {}
     tables: dict[int, str] = {}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         with temporary_tables(spark):
-            seen = read_batch_state(spark, seen_root, batch_id, SEEN_OFFSETS)
+            seen = read_seen_offsets(spark, seen_root, batch_id)
             # Read by several jobs below, and the arrival seq is numbered anew by each: both are written once.
             fresh = materialize(unseen_records(feed_records(batch), seen), "feed_records")
             ordered = partition_ticks(fresh) if "partition" in by else materialize(feed_as_ticks(fresh), "feed_ticks")
@@ -156,9 +217,7 @@ def start_feed_bar_stream(
                 blank = fresh.where(is_blank(F.col("value").cast("string")))
                 blank.write.mode("overwrite").parquet(f"{dead_letters}/batch={batch_id}")
             write_series_state(new_state, state_root, batch_id, by, states)
-            merged = merge_offsets(seen, fresh, closed_after)
-            merged.write.mode("overwrite").parquet(f"{seen_root}/batch={batch_id}")
-            keep_newest(spark, offsets, f"{seen_root}/batch={batch_id}")
+            write_seen_offsets(seen, fresh, seen_root, batch_id, offsets, closed_after)
             if publish is not None:
                 publish(written)
             if publish_dead_letters is not None and dead_letters is not None:
