@@ -17,6 +17,20 @@ from tickfold.sources.ticks import RAW_TICK_COLUMNS
 ARRIVAL_ORDER = ("timestamp", "partition", "offset", "topic")
 
 
+def _in_arrival_order(distinct: DataFrame) -> DataFrame:
+    """Distinct records decoded to text, numbered by one range shuffle on the arrival order."""
+    ordered = distinct.repartitionByRange(*ARRIVAL_ORDER).sortWithinPartitions(*ARRIVAL_ORDER)
+    return ordered.select(
+        "topic",
+        "partition",
+        "offset",
+        F.monotonically_increasing_id().alias("seq"),
+        F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"),
+        F.col("timestamp").alias("ts"),
+    )
+
+
 def feed_ticks(records: DataFrame) -> DataFrame:
     """Distinct records decoded to text, with a unique ascending ``seq``.
 
@@ -34,17 +48,7 @@ def feed_ticks(records: DataFrame) -> DataFrame:
     """
     # Copies are identical in every column, so distinct rows are distinct
     # records; grouping on the whole row keeps this a hash aggregation.
-    distinct = records.distinct()
-    ordered = distinct.repartitionByRange(*ARRIVAL_ORDER).sortWithinPartitions(*ARRIVAL_ORDER)
-    return ordered.select(
-        "topic",
-        "partition",
-        "offset",
-        F.monotonically_increasing_id().alias("seq"),
-        F.col("key").cast("string").alias("key"),
-        F.col("value").cast("string").alias("value"),
-        F.col("timestamp").alias("ts"),
-    )
+    return _in_arrival_order(records.distinct())
 
 
 def feed_as_ticks(records: DataFrame) -> DataFrame:
@@ -52,6 +56,11 @@ def feed_as_ticks(records: DataFrame) -> DataFrame:
     return feed_ticks(records).select(*RAW_TICK_COLUMNS)
 
 
+def arrival_ticks(distinct: DataFrame) -> DataFrame:
+    """Like :func:`feed_as_ticks`, for records without copies: saves the search for them."""
+    return _in_arrival_order(distinct).select(*RAW_TICK_COLUMNS)
+
+
 def partition_ticks(records: DataFrame) -> DataFrame:
     """Distinct records as ticks of their topic partition, whose offsets are their arrival order."""
     return records.select(

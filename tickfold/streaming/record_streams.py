@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickfold.functions.bars import MINUTE
 from tickfold.functions.prices import is_blank
 from tickfold.operators.joins import materialize
-from tickfold.plans.feed import feed_as_ticks, partition_ticks
+from tickfold.plans.feed import arrival_ticks, partition_ticks
 from tickfold.session import remove_older, temporary_tables
 from tickfold.sources.ticks import feed_records
 from tickfold.streaming.fold_stream import (
@@ -209,7 +209,7 @@ def start_feed_bar_stream(
             seen = read_seen_offsets(spark, seen_root, batch_id)
             # Read by several jobs below, and the arrival seq is numbered anew by each: both are written once.
             fresh = materialize(unseen_records(feed_records(batch), seen), "feed_records")
-            ordered = partition_ticks(fresh) if "partition" in by else materialize(feed_as_ticks(fresh), "feed_ticks")
+            ordered = partition_ticks(fresh) if "partition" in by else materialize(arrival_ticks(fresh), "feed_ticks")
             state = read_series_state(spark, state_root, batch_id, by, ordered)
             bars, new_state = fold_micro_batch(ordered, state, mode=mode, by=by, size_seconds=size_seconds)
             written = write_bars(bar_records(bars, by), output, batch_id, mode, by, tables)
