@@ -91,7 +91,8 @@ def read_batch_state(spark: SparkSession, state_root: str, batch_id: int, schema
     would be wrong without a sign. So missing state is an error.
     """
     if batch_id == 0:
-        return spark.createDataFrame([], schema)
+        # An empty relation that the optimizer sees, so that no job looks for rows in it.
+        return spark.range(1).where("false").select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*")
     path = f"{state_root}/batch={batch_id - 1}"
     if not _path_exists(spark, path):
         raise FileNotFoundError(f"the stream's state is missing: {path}")
